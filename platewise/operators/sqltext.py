@@ -60,15 +60,15 @@ def elapsed_minutes(a: str, b: str) -> str:
 # Per user: first delivered order by (time, id), next strictly later delivered time,
 # and the second order by (time, id).  Needs the ``cur`` CTE.
 FIRSTS = (
-    "dl AS (SELECT user_id, order_id, order_timestamp AS at, market_id, "
+    "dl AS (SELECT user_id, order_id, order_timestamp AS ts, market_id, "
     "actual_delivery_timestamp > promised_delivery_timestamp AS is_late "
     f"FROM cur WHERE {DELIVERED} AND user_id IS NOT NULL), "
-    "fo AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY at, order_id) AS rn "
+    "fo AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, order_id) AS rn "
     "FROM dl) WHERE rn <= 2), "
-    "firsts AS (SELECT f.user_id, f.order_id AS first_order_id, f.at AS first_at, "
+    "firsts AS (SELECT f.user_id, f.order_id AS first_order_id, f.ts AS first_at, "
     "f.market_id AS first_market_id, f.is_late AS first_is_late, "
-    "(SELECT min(d.at) FROM dl d WHERE d.user_id = f.user_id AND d.at > f.at) AS next_at, "
-    "s.at AS second_at "
+    "(SELECT min(d.ts) FROM dl d WHERE d.user_id = f.user_id AND d.ts > f.ts) AS next_at, "
+    "s.ts AS second_at "
     "FROM fo f LEFT JOIN fo s ON s.user_id = f.user_id AND s.rn = 2 WHERE f.rn = 1)"
 )
 
