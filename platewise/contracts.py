@@ -155,6 +155,21 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[table])
 
 
+def column_names(table: str) -> list[str]:
+    """Declared column names of a raw export, in order (no Spark session needed)."""
+    names, depth, start = [], 0, 0
+    ddl = TABLE_DDL[table]
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
+
+
 def key_of(table: str) -> str:
     """The key column of a raw export: its first declared column."""
-    return schema_of(table).fieldNames()[0]
+    return column_names(table)[0]
