@@ -1,0 +1,118 @@
+"""A table kept at one row per key and updated by merging batches (an upsert).
+
+Rows are stored as Parquet under ``<path>/data``, split into partitions by a
+stable function of the row (for orders, the order month; for others a hash
+bucket of the key).  A merge rewrites only the partitions its batch touches and
+then commits a new manifest listing, per partition, the folder that holds its
+current rows.  Readers use the latest manifest, so a merge that fails half way
+leaves the previous version intact, and a retried merge writes to a fresh
+folder.  Manifests also record the last applied stream epoch, which makes a
+replayed micro-batch a no-op: merges are exactly-once under restarts.
+
+Nothing is ever deleted or overwritten; superseded folders can be removed by
+the table's owner after its readers have moved on.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_MANIFEST_SCHEMA = "version BIGINT, part STRING, folder STRING, epoch BIGINT"
+
+
+def hash_buckets(*keys: str, buckets: int = 64) -> Column:
+    """A partition label from a hash of the key columns."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+
+
+class KeyedTable:
+    """One row per key, maintained by :meth:`merge`.
+
+    ``reduce`` turns any union of stored rows and new rows into one row per key
+    (for example, keep the latest version, or combine partial aggregates); it
+    must be associative and idempotent on repeated input for merges to be
+    order-insensitive.  ``partition`` labels each row; a key must always get the
+    same label.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        reduce: Callable[[DataFrame], DataFrame],
+        partition: Callable[[DataFrame], Column],
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.reduce = reduce
+        self.partition = partition
+
+    def _manifest(self) -> tuple[int, dict[str, str], int | None]:
+        try:
+            m = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self.path}/manifest")
+            latest = m.agg(F.max("version")).first()[0]
+        except AnalysisException:
+            return 0, {}, None
+        if latest is None:
+            return 0, {}, None
+        rows = m.where(F.col("version") == latest).collect()
+        folders = {r["part"]: r["folder"] for r in rows if r["part"] is not None}
+        epochs = [r["epoch"] for r in rows if r["epoch"] is not None]
+        return int(latest), folders, (max(epochs) if epochs else None)
+
+    def version(self) -> int:
+        """The latest committed version (0 when the table is empty)."""
+        return self._manifest()[0]
+
+    def read(self) -> DataFrame:
+        """The current table: one row per key."""
+        _, folders, _ = self._manifest()
+        return self._read_parts(folders, folders.keys())
+
+    def _read_parts(self, folders: dict[str, str], parts) -> DataFrame:
+        paths = [f"{self.path}/data/{folders[p]}/_part={p}" for p in sorted(parts) if p in folders]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, batch: DataFrame, epoch: int | None = None) -> int:
+        """Upsert ``batch``; returns the committed version.
+
+        With ``epoch`` set, a batch whose epoch is not newer than the last
+        committed one has already been applied and is skipped.
+        """
+        version, folders, last_epoch = self._manifest()
+        if epoch is not None and last_epoch is not None and epoch <= last_epoch:
+            return version
+        rows = batch.select(*self.schema.fieldNames())
+        labelled = rows.withColumn("_part", self.partition(rows))
+        touched = [r[0] for r in labelled.select("_part").distinct().collect()]
+        if not touched:
+            return version
+        old = self._read_parts(folders, touched)
+        merged = self.reduce(old.unionByName(rows)).select(*self.schema.fieldNames())
+        folder = f"v={version + 1:010d}-{uuid.uuid4().hex}"
+        (
+            merged.withColumn("_part", self.partition(merged))
+            .write.partitionBy("_part")
+            .parquet(f"{self.path}/data/{folder}")
+        )
+        entries = dict(folders)
+        for p in touched:
+            entries[p] = folder
+        applied = epoch if epoch is not None else last_epoch
+        manifest = [(version + 1, p, f, applied) for p, f in sorted(entries.items())]
+        (
+            self.spark.createDataFrame(manifest, _MANIFEST_SCHEMA)
+            .coalesce(1)
+            .write.json(f"{self.path}/manifest/v={version + 1:010d}-{uuid.uuid4().hex}")
+        )
+        return version + 1
