@@ -345,17 +345,19 @@ def market_scorecard(
     )
 
 
-def approx_active_users(orders: DataFrame, cities: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_users(orders: DataFrame, cities: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per market and month: exact order count and approximate distinct ordering diners.
 
-    Uses HyperLogLog++ sketches (``approx_count_distinct``), which merge map-side
-    and keep a few kilobytes per group however long the history is.
+    Uses HyperLogLog sketches (``hll_sketch_agg``, 2^``lg_k`` buckets, about 1%
+    error).  The sketch keeps small groups as an exact list of hashed ids, merges
+    map-side, and stays a few kilobytes per group however long the history is;
+    sketches of days or months can be stored and unioned later.
     """
     return (
         orders.groupBy("market_id", F.trunc(F.to_date("order_timestamp"), "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.approx_count_distinct("user_id", rsd).alias("active_users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("active_users"),
         )
         .join(market_names(cities), "market_id")
         .select("country", "month", "orders", "active_users")

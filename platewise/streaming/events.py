@@ -192,9 +192,9 @@ def late_order_windows(first_deliveries: DataFrame, orders: DataFrame) -> DataFr
 
 # Reference results of the three streams once the whole log has arrived.
 DELIVERY_EVENTS_STREAM_SQL = """
-SELECT event_id, arg_min(order_id, received_at) AS order_id, arg_min(partner_id, received_at) AS partner_id,
-       arg_min(event_type, received_at) AS event_type, arg_min(event_timestamp, received_at) AS event_timestamp,
-       arg_min(latitude, received_at) AS latitude, arg_min(longitude, received_at) AS longitude,
+SELECT event_id, arg_min_null(order_id, received_at) AS order_id, arg_min_null(partner_id, received_at) AS partner_id,
+       arg_min_null(event_type, received_at) AS event_type, arg_min_null(event_timestamp, received_at) AS event_timestamp,
+       arg_min_null(latitude, received_at) AS latitude, arg_min_null(longitude, received_at) AS longitude,
        min(received_at) AS received_at, count(*) AS copies
 FROM delivery_events GROUP BY event_id
 """
