@@ -351,3 +351,9 @@ def event_sequence_check(events: DataFrame, orders: DataFrame) -> DataFrame:
     for name in flags:
         any_flag = F.col(name) if any_flag is None else any_flag | F.col(name)
     return out.where(any_flag)
+
+
+# The stage-time summary under its root-cause column names.
+BOTTLENECK_ROOT_CAUSE_SQL = LIFECYCLE_STAGE_TIMES_SQL.replace(
+    "AS average_prep_minutes", "AS average_preparation_minutes"
+)

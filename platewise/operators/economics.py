@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from platewise.functions import demand_window, exact_mean, pct, ratio, round2, value_band
 from platewise.operators import derive
 from platewise.operators import sqltext as q
+from platewise.operators import marketplace as mk_sql
 from platewise.operators.marketplace import market_margin
 
 
@@ -173,3 +174,7 @@ def market_unit_economics(
     return market_margin(orders, financials, cities).orderBy(
         F.desc("contribution_margin_per_order"), "country"
     )
+
+
+# Market unit economics has the rows of market margin.
+MARKET_UNIT_ECONOMICS_SQL = mk_sql.MARKET_MARGIN_SQL

@@ -336,3 +336,7 @@ SELECT count_if(o.order_id IS NULL OR p.promotion_id IS NULL
                 OR coalesce(red.discount_amount > o.discount_amount + 0.011, false)) AS invalid_promotion_redemptions
 FROM red LEFT JOIN cur o USING (order_id) LEFT JOIN promotions p USING (promotion_id)
 """
+
+# The same comparison read as promotion margin impact and as a root cause.
+PROMOTION_MARGIN_IMPACT_SQL = PROMOTED_MARGIN_SQL
+PROMOTION_ROOT_CAUSE_SQL = PROMOTED_MARGIN_SQL

@@ -159,3 +159,13 @@ def partner_cost_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 def market_unit_economics(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return eco.market_unit_economics(m.current_orders, m.financials, m.cities)
+
+
+def promotion_margin_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The promoted-against-organic margin view, as read in unit-economics reviews."""
+    return promoted_margin(spark, folder)
+
+
+def promotion_root_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """The promoted-against-organic margin view, as read in root-cause reviews."""
+    return promoted_margin(spark, folder)

@@ -1,5 +1,21 @@
 """Sources and sinks: typed reads of the exports, ingestion with quarantine, publishing."""
 
-from platewise.sources.tables import Marketplace, read_table, table_path
+from platewise.sources.tables import (
+    Marketplace,
+    read_csv_export,
+    read_table,
+    register_views,
+    table_path,
+    write_csv_export,
+    write_parquet_export,
+)
 
-__all__ = ["Marketplace", "read_table", "table_path"]
+__all__ = [
+    "Marketplace",
+    "read_csv_export",
+    "read_table",
+    "register_views",
+    "table_path",
+    "write_csv_export",
+    "write_parquet_export",
+]

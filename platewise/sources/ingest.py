@@ -117,12 +117,16 @@ def publish_tables(
     published.  Publishing is all or nothing.
     """
     per_table = report.groupBy("table_name").agg(F.sum("violations").cast("bigint").alias("violations"))
-    total = report.agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0]
-    clean = total == 0
+    # The report is a few hundred counts at most; evaluate it once and decide here.
+    counts = per_table.collect()
+    clean = sum(r.violations or 0 for r in counts) == 0
     if clean:
         for t in TABLE_NAMES:
             read_table(spark, folder, t).write.parquet(f"{out.rstrip('/')}/{t}")
-    return per_table.withColumn("published", F.lit(clean))
+    return spark.createDataFrame(
+        [(r.table_name, r.violations, clean) for r in counts],
+        "table_name string, violations bigint, published boolean",
+    )
 
 
 def _quarantine_predicate_sql(table: str) -> str:

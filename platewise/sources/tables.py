@@ -70,3 +70,76 @@ class Marketplace:
             self.table("refunds"),
             self.table("order_issues"),
         )
+
+
+# Zoneless times inside JSON text keep their microseconds.
+_JSON_TIME = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def _csv_schema(table: str):
+    """CSV holds flat text: a nested column travels as JSON text."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    return StructType(
+        [
+            StructField(f.name, StringType()) if f.name == "addresses" else f
+            for f in schema_of(table).fields
+        ]
+    )
+
+
+def read_csv_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read a headered CSV export with its declared schema; an empty field is null.
+
+    Padding inside values is kept, and quoted values may span lines.
+    The header must name the declared columns; a value that does not parse as
+    its declared type fails the read.  Diner addresses arrive as JSON text and
+    are parsed back into their nested type.
+    """
+    df = (
+        spark.read.schema(_csv_schema(table))
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .csv(f"{folder.rstrip('/')}/{table}")
+    )
+    if table == "diners":
+        from pyspark.sql import functions as F
+
+        addresses = [f for f in schema_of(table).fields if f.name == "addresses"][0].dataType
+        df = df.withColumn("addresses", F.from_json("addresses", addresses, _JSON_TIME))
+    return df
+
+
+def write_csv_export(df: DataFrame, folder: str, table: str) -> None:
+    """Write one table as headered CSV under ``<folder>/<table>`` (nested columns as JSON)."""
+    from pyspark.sql import functions as F
+
+    out = df.withColumn("addresses", F.to_json("addresses", _JSON_TIME)) if table == "diners" else df
+    (
+        out.write.option("header", True)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{folder.rstrip('/')}/{table}")
+    )
+
+
+def write_parquet_export(df: DataFrame, folder: str, table: str) -> None:
+    """Write one table as typed Parquet at ``<folder>/<table>.parquet``."""
+    df.write.parquet(table_path(folder, table))
+
+
+def register_views(market: Marketplace) -> list[str]:
+    """Register the exports and the current orders as temporary views for ad-hoc SQL."""
+    names = []
+    for t in TABLE_NAMES:
+        market.table(t).createOrReplaceTempView(t)
+        names.append(t)
+    market.current_orders.createOrReplaceTempView("current_orders")
+    names.append("current_orders")
+    return names

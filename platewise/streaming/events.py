@@ -68,7 +68,7 @@ def combine_event_copies(df: DataFrame) -> DataFrame:
 def event_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(
         spark, path, EVENT_TABLE_SCHEMA, combine_event_copies,
-        lambda df: F.coalesce(F.date_format("event_timestamp", "yyyy-MM-dd"), F.lit("unknown")),
+        lambda df: F.coalesce(F.date_format("event_timestamp", "yyyy-MM"), F.lit("unknown")),
     )
 
 

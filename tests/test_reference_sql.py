@@ -78,6 +78,9 @@ CASES = [
     (po.promotion_matched_comparison, promotions.PROMOTION_MATCHED_COMPARISON_SQL),
     (po.redemption_audit, promotions.REDEMPTION_AUDIT_SQL),
     (po.margin_by_segment, economics.MARGIN_BY_SEGMENT_SQL),
+    (po.market_unit_economics, economics.MARKET_UNIT_ECONOMICS_SQL),
+    (po.promotion_margin_impact, promotions.PROMOTION_MARGIN_IMPACT_SQL),
+    (po.bottleneck_root_cause, delivery.BOTTLENECK_ROOT_CAUSE_SQL),
     (po.margin_components, economics.MARGIN_COMPONENTS_SQL),
     (po.partner_cost_by_segment, economics.PARTNER_COST_BY_SEGMENT_SQL),
     (pq.dq_row_counts, checks.DQ_ROW_COUNTS_SQL),

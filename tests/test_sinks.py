@@ -123,3 +123,23 @@ def test_late_order_windows_are_aligned_to_the_hour(spark):
     ])
     got = {(r.window_start, r.delivered_orders, r.late_orders) for r in ev.late_order_windows(first, orders).collect()}
     assert got == {(dt.datetime(2025, 3, 3, 12, 15), 2, 2)}
+
+
+@pytest.mark.parametrize("name", ["food_orders", "diners", "delivery_events", "restaurants"])
+def test_csv_exports_round_trip_exactly(spark, odd, tmp_path, name):
+    from platewise.sources import read_csv_export, write_csv_export
+
+    original = read_table(spark, odd, name)
+    write_csv_export(original, str(tmp_path), name)
+    back = read_csv_export(spark, str(tmp_path), name)
+    assert back.schema == original.schema
+    assert rows_of_spark(back) == rows_of_spark(original)
+
+
+def test_views_answer_ad_hoc_sql(spark, odd):
+    from platewise.sources import Marketplace, register_views
+
+    names = register_views(Marketplace(spark, odd))
+    assert "current_orders" in names
+    n = spark.sql("SELECT count(*) FROM current_orders").first()[0]
+    assert n == spark.sql("SELECT count(DISTINCT order_id) FROM food_orders").first()[0]
