@@ -78,15 +78,15 @@ def first_delivered_orders(orders: DataFrame) -> DataFrame:
     """Per user, the first delivered order and the time of the next strictly later one.
 
     Columns: ``user_id``, ``first_order_id``, ``first_at``, ``first_market_id``,
-    ``first_is_late``, ``first_ordinal`` (a struct of (time, id) for ordering),
-    ``next_at`` (earliest delivered order strictly after ``first_at``, or null)
+    ``first_is_late``, ``next_at`` (earliest delivered order strictly after ``first_at``, or null)
     and ``second_at`` (the time of the second order by (time, id), which may
     equal ``first_at``).
 
     Both steps are aggregations with map-side partial aggregation, so a user
     holding a large share of orders never lands whole in one task's memory:
     the first pass takes the minimum (time, id) struct, the second joins that
-    single row per user back and takes conditional minimums.
+    single row per user back to the user's orders and takes conditional
+    minimums in the same partitioning as the join.
     """
     d = orders.where(delivered() & F.col("user_id").isNotNull()).select(
         "user_id",
@@ -98,25 +98,23 @@ def first_delivered_orders(orders: DataFrame) -> DataFrame:
     firsts = d.groupBy("user_id").agg(
         F.min(F.struct("at", "order_id", "market_id", "is_late")).alias("f")
     )
-    anchors = firsts.select(
-        "user_id",
-        F.col("f.at").alias("_first_at"),
-        F.col("f.order_id").alias("_first_id"),
-    )
-    later = (
-        d.join(anchors, "user_id")
+    # Every user with a first order has at least that order in ``d``, so the inner
+    # join keeps every user and the first order's row travels with the group.
+    per_user = (
+        d.join(firsts, "user_id")
         .groupBy("user_id")
         .agg(
-            F.min(F.when(F.col("at") > F.col("_first_at"), F.col("at"))).alias("next_at"),
+            F.min("f").alias("f"),
+            F.min(F.when(F.col("at") > F.col("f.at"), F.col("at"))).alias("next_at"),
             F.min(
                 F.when(
-                    F.struct("at", "order_id") > F.struct("_first_at", "_first_id"),
+                    F.struct("at", "order_id") > F.struct(F.col("f.at"), F.col("f.order_id")),
                     F.struct("at", "order_id"),
                 )
             ).alias("_second"),
         )
     )
-    return firsts.join(later, "user_id", "left").select(
+    return per_user.select(
         "user_id",
         F.col("f.order_id").alias("first_order_id"),
         F.col("f.at").alias("first_at"),
