@@ -352,8 +352,13 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
         )
     )
     frames.append(_count(orders.select("order_id").join(financials.select("order_id"), "order_id", "left_anti"), "order_financials", "one_per_order"))
-    for name, child, col, parent, pcol, nullable in c.foreign_key_pairs(tables):
-        frames.append(_count(c.orphans(child, col, parent, pcol, nullable), name.split(".")[0], f"foreign_key:{name}"))
+    frames.append(
+        c.foreign_key_orphans(tables).select(
+            F.split("relationship", "\\.").getItem(0).alias("table_name"),
+            F.concat(F.lit("foreign_key:"), "relationship").alias("rule"),
+            F.col("orphan_count").alias("violations"),
+        )
+    )
     return _union([f.select("table_name", "rule", F.col("violations").cast("bigint")) for f in frames])
 
 

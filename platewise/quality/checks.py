@@ -106,16 +106,44 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     return c.join(keys, column, "left_anti")
 
 
+def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
+    """``relationship, orphan_count`` for every link, zero when clean.
+
+    Child references are counted per key value before any join, so a key held by
+    a third of a table reaches the exchange as one partial count per task.  The
+    counted references of every child of one parent key set are unioned and meet
+    that key set in a single anti join: orders are joined once for lines, events,
+    ratings, tickets and refunds together, not five times.
+    """
+    pairs = foreign_key_pairs(tables)
+    by_parent: dict[str, tuple[DataFrame, str, list]] = {}
+    for name, child, col, parent, pcol, nullable in pairs:
+        target = name.split(" -> ")[1]
+        by_parent.setdefault(target, (parent, pcol, []))[2].append((name, child, col, nullable))
+    counted = []
+    for parent, pcol, children in by_parent.values():
+        refs = _union(
+            [
+                (child.where(F.col(col).isNotNull()) if nullable else child).select(
+                    F.lit(name).alias("relationship"), F.col(col).alias("_key")
+                )
+                for name, child, col, nullable in children
+            ]
+        ).groupBy("relationship", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+        keys = parent.select(F.col(pcol).alias("_key")).distinct()
+        counted.append(refs.join(keys, "_key", "left_anti").select("relationship", "_rows"))
+    found = _union(counted).groupBy("relationship").agg(F.sum("_rows").alias("_orphans"))
+    spark = tables["food_orders"].sparkSession
+    # One label row per declared link (a fixed list of about twenty), so clean links report 0.
+    names = spark.createDataFrame([(p[0],) for p in pairs], "relationship string")
+    return names.join(found, "relationship", "left").select(
+        "relationship", F.coalesce(F.col("_orphans"), F.lit(0)).cast("bigint").alias("orphan_count")
+    )
+
+
 def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan child rows per relationship (raw rows, all versions)."""
-    return _union(
-        [
-            orphans(child, col, parent, pcol, nullable)
-            .agg(F.count(F.lit(1)).alias("orphan_count"))
-            .select(F.lit(name).alias("relationship"), "orphan_count")
-            for name, child, col, parent, pcol, nullable in foreign_key_pairs(tables)
-        ]
-    )
+    return foreign_key_orphans(tables)
 
 
 REQUIRED_ORDER_FIELDS = (
