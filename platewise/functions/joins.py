@@ -1,0 +1,23 @@
+"""Broadcasting a join side only when its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count marked for broadcast.  Sides passed here are narrow
+# projections (a few ids, names and dates), so this bound keeps a broadcast
+# well under a hundred megabytes per executor.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else ``df`` as is.
+
+    The check reads at most ``max_rows + 1`` rows, so it is one short job however
+    large the input grows.  Beyond the bound the join is planned normally: a
+    shuffle join on the key, which adaptive execution may still turn into a
+    broadcast from measured sizes, and whose hot partitions it splits.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.contracts import TAX_RATES
-from platewise.functions import delivered, elapsed_minutes, midnight
+from platewise.functions import broadcast_if_small, delivered, elapsed_minutes, midnight
 from platewise.operators import sqltext as q
 from platewise.operators.orders import order_issue_counts, order_refunds
 
@@ -83,8 +83,9 @@ def promotion_days(promotions: DataFrame) -> DataFrame:
     """Each promotion repeated once per calendar day of its validity, start to end inclusive.
 
     Turns the interval test into an equi-join on the order date; each order then
-    meets only the promotions live on its day.  The catalogue is a small fixed
-    table and a day list per promotion is bounded by its validity.
+    meets only the promotions live on its day.  The day list is broadcast when
+    its row count is within the broadcast bound; past it the join shuffles on
+    the day and adaptive execution splits the busiest days.
     """
     return promotions.where(F.col("start_date") <= F.col("end_date")).select(
         "*", F.explode(F.sequence("start_date", "end_date")).alias("_day")
@@ -107,7 +108,7 @@ def eligible_promotions(orders: DataFrame, promotions: DataFrame, keep_columns:
         F.to_date("order_timestamp").alias("_day"),
     )
     p = promotion_days(promotions)
-    pairs = o.join(F.broadcast(p), "_day").where(
+    pairs = o.join(broadcast_if_small(p), "_day").where(
         (F.col("order_timestamp") >= midnight("start_date"))
         & (F.col("order_timestamp") <= midnight("end_date"))
         & F.col("minimum_order_value").isNotNull()
@@ -389,7 +390,7 @@ def assign_zones(diners: DataFrame, cities: DataFrame, cell_degrees: str = "0.02
     unknown city give a null zone; ``matches_stored`` compares with the stored zone.
     """
     a = diner_addresses(diners)
-    c = F.broadcast(
+    c = broadcast_if_small(
         cities.select(
             "city_id", F.col("latitude").alias("_clat"), F.col("longitude").alias("_clon")
         )

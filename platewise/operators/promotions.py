@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import (
+    broadcast_if_small,
     delivered,
     exact_mean,
     midnight,
@@ -35,7 +36,7 @@ def _with_group(orders: DataFrame, redemptions: DataFrame) -> DataFrame:
 def redemption_mix(redemptions: DataFrame, promotions: DataFrame) -> DataFrame:
     """Redemptions by promotion type and discount type: rows, distinct orders, share of
     all redemptions and total discount."""
-    p = F.broadcast(promotions.select("promotion_id", "promotion_type", "discount_type"))
+    p = broadcast_if_small(promotions.select("promotion_id", "promotion_type", "discount_type"))
     g = (
         redemptions.join(p, "promotion_id")
         .groupBy("promotion_type", "discount_type")
@@ -300,7 +301,7 @@ def redemption_audit(
         "subtotal",
         F.col("discount_amount").alias("_order_discount"),
     )
-    p = F.broadcast(
+    p = broadcast_if_small(
         promotions.select(
             "promotion_id",
             F.lit(True).alias("_promo"),

@@ -27,6 +27,7 @@ from platewise.contracts import (
     key_of,
     schema_of,
 )
+from platewise.functions import broadcast_if_small
 from platewise.operators.delivery import event_sequence_check
 from platewise.operators.derive import diner_addresses
 from platewise.quality import checks as c
@@ -164,7 +165,7 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
                 .select(F.lit(t).alias("table_name"), F.lit("unique_key").alias("rule"), "violations")
             )
 
-    city_dims = F.broadcast(
+    city_dims = broadcast_if_small(
         cities.select(
             F.col("city_id").alias("_city"),
             F.col("market_id").alias("_city_market"),
