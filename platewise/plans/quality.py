@@ -111,6 +111,27 @@ def check_rating_links(spark: SparkSession, folder: str) -> DataFrame:
     return c.check_rating_links(m.ratings, m.current_orders, m.diners)
 
 
+def dq_redemption_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated (order, promotion) pairs among the redemptions attributed to orders."""
+    return c.dq_redemption_pairs(Marketplace(spark, folder).redemptions)
+
+
+def dq_financial_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-order financial rows with a negative component."""
+    return c.dq_financial_values(Marketplace(spark, folder).financials)
+
+
+def dq_margin_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-order financial rows whose margin does not add up."""
+    return c.dq_margin_reconciliation(Marketplace(spark, folder).financials)
+
+
+def dq_missing_financials(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders with no financial row."""
+    m = Marketplace(spark, folder)
+    return c.dq_missing_financials(m.current_orders, m.financials)
+
+
 def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return audit.data_quality_audit(_tables(m), m.current_orders)

@@ -332,23 +332,13 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
             },
         )
     )
-    components = [
-        "restaurant_commission", "delivery_revenue", "service_fee", "advertising_revenue",
-        "promotion_cost", "delivery_partner_cost", "payment_processing_cost", "support_cost",
-    ]
-    negative = None
-    for col in components:
-        r = F.col(col) < 0
-        negative = r if negative is None else negative | r
-    revenue = F.col("restaurant_commission") + F.col("delivery_revenue") + F.col("service_fee") + F.col("advertising_revenue")
-    cost = F.col("promotion_cost") + F.col("delivery_partner_cost") + F.col("payment_processing_cost") + F.col("support_cost")
     frames.append(
         rule_counts(
             financials,
             "order_financials",
             {
-                "negative_component": negative,
-                "margin_reconciles": F.abs(F.col("contribution_margin") - (revenue - cost)) > 0.011,
+                "negative_component": c.financial_values_rule(),
+                "margin_reconciles": c.margin_reconciliation_rule(),
             },
         )
     )

@@ -550,3 +550,88 @@ SELECT count_if(coalesce(r.rating NOT BETWEEN 1 AND 5, false) OR coalesce(upper(
              OR coalesce(d.market_id <> o.market_id, false)) AS violations
 FROM (SELECT DISTINCT * FROM ratings) r JOIN cur o USING (order_id) LEFT JOIN diners d ON d.user_id = r.user_id
 """
+
+
+# Checks on the derived layers: redemptions attributed to orders and per-order financials.
+
+FINANCIAL_COMPONENTS = (
+    "restaurant_commission",
+    "delivery_revenue",
+    "service_fee",
+    "advertising_revenue",
+    "promotion_cost",
+    "delivery_partner_cost",
+    "payment_processing_cost",
+    "support_cost",
+)
+
+
+def financial_values_rule() -> Column:
+    """Any of the eight financial components below zero."""
+    bad = None
+    for col in FINANCIAL_COMPONENTS:
+        r = F.col(col) < 0
+        bad = r if bad is None else bad | r
+    return bad
+
+
+def margin_reconciliation_rule(tolerance: str = "0.011") -> Column:
+    """Margin differs from the four revenues minus the four costs by more than ``tolerance``."""
+    revenue = F.col("restaurant_commission") + F.col("delivery_revenue") + F.col("service_fee") + F.col("advertising_revenue")
+    cost = F.col("promotion_cost") + F.col("delivery_partner_cost") + F.col("payment_processing_cost") + F.col("support_cost")
+    return F.abs(F.col("contribution_margin") - (revenue - cost)) > F.lit(Decimal(tolerance))
+
+
+def dq_redemption_pairs(redemptions: DataFrame) -> DataFrame:
+    """(order, promotion) pairs redeemed more than once, with their row count."""
+    return (
+        redemptions.groupBy("order_id", "promotion_id")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .where(F.col("row_count") > 1)
+    )
+
+
+def dq_financial_values(financials: DataFrame) -> DataFrame:
+    """Financial rows with a negative component."""
+    return financials.agg(F.count_if(flag(financial_values_rule())).alias("invalid_financial_values"))
+
+
+def dq_margin_reconciliation(financials: DataFrame, tolerance: str = "0.011") -> DataFrame:
+    """Financial rows whose margin does not reconcile with its components."""
+    return financials.agg(
+        F.count_if(flag(margin_reconciliation_rule(tolerance))).alias("financial_margin_mismatches")
+    )
+
+
+def dq_missing_financials(orders: DataFrame, financials: DataFrame) -> DataFrame:
+    """Current orders without a financial row (both sides are keyed by order, so the
+    anti join reuses the order partitioning)."""
+    return (
+        orders.select("order_id")
+        .join(financials.select("order_id"), "order_id", "left_anti")
+        .agg(F.count(F.lit(1)).alias("missing_financial_orders"))
+    )
+
+
+def _derived_sql(select: str) -> str:
+    from platewise.operators.derive import FINANCIALS, REDEMPTIONS
+
+    return f"WITH {q.CUR}, {REDEMPTIONS}, {FINANCIALS} {select}"
+
+
+DQ_REDEMPTION_PAIRS_SQL = _derived_sql(
+    "SELECT order_id, promotion_id, count(*) AS row_count FROM red GROUP BY order_id, promotion_id HAVING count(*) > 1"
+)
+DQ_FINANCIAL_VALUES_SQL = _derived_sql(
+    "SELECT count_if("
+    + " OR ".join(f"coalesce({c} < 0, false)" for c in FINANCIAL_COMPONENTS)
+    + ") AS invalid_financial_values FROM fin"
+)
+DQ_MARGIN_RECONCILIATION_SQL = _derived_sql(
+    "SELECT count_if(coalesce(abs(contribution_margin - (restaurant_commission + delivery_revenue + service_fee"
+    " + advertising_revenue - promotion_cost - delivery_partner_cost - payment_processing_cost - support_cost))"
+    " > 0.011, false)) AS financial_margin_mismatches FROM fin"
+)
+DQ_MISSING_FINANCIALS_SQL = _derived_sql(
+    "SELECT count(*) AS missing_financial_orders FROM cur WHERE NOT EXISTS (SELECT 1 FROM fin WHERE fin.order_id = cur.order_id)"
+)

@@ -104,6 +104,10 @@ CASES = [
     (pq.check_refund_links, checks.CHECK_REFUND_LINKS_SQL),
     (pq.check_issue_times, checks.CHECK_ISSUE_TIMES_SQL),
     (pq.check_rating_links, checks.CHECK_RATING_LINKS_SQL),
+    (pq.dq_redemption_pairs, checks.DQ_REDEMPTION_PAIRS_SQL),
+    (pq.dq_financial_values, checks.DQ_FINANCIAL_VALUES_SQL),
+    (pq.dq_margin_reconciliation, checks.DQ_MARGIN_RECONCILIATION_SQL),
+    (pq.dq_missing_financials, checks.DQ_MISSING_FINANCIALS_SQL),
     (ps.ingest_raw_tables, ingest.INGEST_RAW_TABLES_SQL),
     (ps.current_orders, upserts.CURRENT_ORDERS_TABLE_SQL),
     (ps.delivery_events_stream, events.DELIVERY_EVENTS_STREAM_SQL),

@@ -166,3 +166,30 @@ def test_volume_tiers_give_equal_counts_the_same_tier(spark):
     tiers = {r.restaurant_id: r.volume_tier for r in restaurants.volume_tiers(metrics).collect()}
     assert tiers[1] == tiers[2]
     assert tiers[3] == tiers[4] == "LOW_VOLUME"
+
+
+def test_derived_layer_checks_flag_hand_made_faults(spark):
+    from platewise.quality import checks
+
+    cols = ["order_id", *checks.FINANCIAL_COMPONENTS, "contribution_margin"]
+    d = Decimal
+    rows = [
+        # clean: 4 revenues of 1 minus 4 costs of 0.5 gives 2
+        (1, d("1"), d("1"), d("1"), d("1"), d("0.5"), d("0.5"), d("0.5"), d("0.5"), d("2.00")),
+        # a negative cost, margin consistent with it
+        (2, d("1"), d("1"), d("1"), d("1"), d("-0.5"), d("0.5"), d("0.5"), d("0.5"), d("3.00")),
+        # margin off by 0.02
+        (3, d("1"), d("1"), d("1"), d("1"), d("0.5"), d("0.5"), d("0.5"), d("0.5"), d("2.02")),
+        # margin off by exactly the tolerance: not flagged
+        (4, d("1"), d("1"), d("1"), d("1"), d("0.5"), d("0.5"), d("0.5"), d("0.5"), d("2.011")),
+        # a null component: neither rule fires
+        (5, None, d("1"), d("1"), d("1"), d("0.5"), d("0.5"), d("0.5"), d("0.5"), d("9.00")),
+    ]
+    fin = spark.createDataFrame(rows, ", ".join(f"{c} decimal(10,3)" if c != "order_id" else "order_id bigint" for c in cols))
+    assert checks.dq_financial_values(fin).first()[0] == 1
+    assert checks.dq_margin_reconciliation(fin).first()[0] == 1
+    orders = table(spark, "food_orders", [dict(order_id=i) for i in (1, 2, 6, 7)] + [dict(order_id=None)])
+    assert checks.dq_missing_financials(orders, fin).first()[0] == 3
+    red = spark.createDataFrame([(1, 5, d("1.00")), (1, 5, d("2.00")), (1, 6, d("1.00")), (2, 5, d("1.00"))],
+                                "order_id bigint, promotion_id bigint, discount_amount decimal(10,2)")
+    assert [tuple(r) for r in checks.dq_redemption_pairs(red).collect()] == [(1, 5, 2)]
