@@ -215,44 +215,77 @@ SELECT {q.pct('coalesce((SELECT sum(n) FROM t), 0)', '(SELECT sum(n) FROM c)')}
 """
 
 
-def market_concentration(orders: DataFrame, cities: DataFrame, top: int = 20) -> DataFrame:
-    """Per market: orders, ordering restaurants, the share of its ``top`` busiest
-    restaurants, and the Herfindahl index of restaurant order shares.
+def restaurant_concentration(orders: DataFrame, key: str, top: int = 20) -> DataFrame:
+    """Per value of ``key``: orders, ordering restaurants, orders of the ``top`` busiest
+    restaurants (``_top``, ties to the lower id) and the Herfindahl index of restaurant
+    order shares (``hhi``).
 
     The index is computed as Σn² / N², which equals Σ(n/N)² exactly in integers.
-    The top-k per market is a rank filter, which Spark evaluates with a partial
-    per-partition limit before the exchange, so a market never ships all its
+    The top-k per group is a rank filter, which Spark evaluates with a partial
+    per-partition limit before the exchange, so a group never ships all its
     restaurants to one task.
     """
-    counts = orders.groupBy("market_id", "restaurant_id").agg(F.count(F.lit(1)).alias("n"))
-    per_market = counts.groupBy("market_id").agg(
+    counts = orders.groupBy(key, "restaurant_id").agg(F.count(F.lit(1)).alias("n"))
+    per_group = counts.groupBy(key).agg(
         F.sum("n").alias("orders"),
         F.count(F.lit(1)).alias("restaurants"),
         F.sum(F.col("n") * F.col("n")).alias("_sq"),
     )
-    rank = Window.partitionBy("market_id").orderBy(F.desc("n"), "restaurant_id")
+    rank = Window.partitionBy(key).orderBy(F.desc("n"), "restaurant_id")
     leaders = (
         counts.withColumn("_rank", F.row_number().over(rank))
         .where(F.col("_rank") <= top)
-        .groupBy("market_id")
+        .groupBy(key)
         .agg(F.sum("n").alias("_top"))
     )
+    return per_group.join(leaders, key).select(
+        key,
+        "orders",
+        "restaurants",
+        "_top",
+        F.try_divide(
+            F.col("_sq").cast("double"), (F.col("orders") * F.col("orders")).cast("double")
+        ).alias("hhi"),
+    )
+
+
+def market_concentration(orders: DataFrame, cities: DataFrame, top: int = 20) -> DataFrame:
+    """Per market: orders, ordering restaurants, the share of its ``top`` busiest
+    restaurants, and the Herfindahl index of restaurant order shares."""
     return (
-        per_market.join(leaders, "market_id")
+        restaurant_concentration(orders, "market_id", top)
         .join(market_names(cities), "market_id")
         .select(
             "country",
             "orders",
             "restaurants",
             pct("_top", "orders").alias("top_20_share_pct"),
-            F.try_divide(
-                F.col("_sq").cast("double"), (F.col("orders") * F.col("orders")).cast("double")
-            ).alias("hhi"),
+            "hhi",
         )
         .orderBy(F.desc("hhi"), "country")
     )
 
 
+def city_concentration(orders: DataFrame, cities: DataFrame, top: int = 20) -> DataFrame:
+    """Per city: orders, ordering restaurants, the share of its ``top`` busiest
+    restaurants and the Herfindahl index of restaurant order shares — how far a
+    city's demand depends on a few kitchens.  Sorted by index, highest first."""
+    return (
+        restaurant_concentration(orders, "city_id", top)
+        .join(city_names(cities), "city_id", "left")
+        .select(
+            "city_id",
+            "city_name",
+            "country",
+            "orders",
+            "restaurants",
+            pct("_top", "orders").alias("top_20_share_pct"),
+            "hhi",
+        )
+        .orderBy(F.desc("hhi"), "city_id")
+    )
+
+
 MARKET_CONCENTRATION_SQL = f"""
 WITH {q.CUR}, {q.MARKETS},
 c AS (SELECT market_id, restaurant_id, count(*) AS n FROM cur GROUP BY ALL),
@@ -390,3 +423,16 @@ SELECT mk.country, orders, {q.ratio2('orders', 'active_users')} AS orders_per_ac
        restaurants, g.cm AS contribution_margin_per_order, g.neg AS negative_margin_share_pct
 FROM h JOIN r USING (market_id) LEFT JOIN g USING (market_id) JOIN mk USING (market_id)
 """
+
+
+CITY_CONCENTRATION_SQL = f"""
+WITH {q.CUR},
+c AS (SELECT city_id, restaurant_id, count(*) AS n FROM cur GROUP BY ALL),
+p AS (SELECT city_id, sum(n)::BIGINT AS orders, count(*) AS restaurants, sum(n * n) AS sq FROM c GROUP BY city_id),
+t AS (SELECT city_id, sum(n) AS top FROM (
+        SELECT city_id, n, row_number() OVER (PARTITION BY city_id ORDER BY n DESC, restaurant_id) AS rk FROM c)
+      WHERE rk <= 20 GROUP BY city_id)
+SELECT p.city_id, ci.city_name, ci.country, orders, restaurants, {q.pct('top', 'orders')} AS top_20_share_pct,
+       sq::DOUBLE / (orders * orders)::DOUBLE AS hhi
+FROM p JOIN t USING (city_id) LEFT JOIN cities ci USING (city_id)
+"""

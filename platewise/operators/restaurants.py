@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions import delivered, minutes_crossed, pct, ratio, round2
+from platewise.functions import delivered, demand_window, minutes_crossed, pct, ratio, round2
 from platewise.operators import sqltext as q
+from platewise.operators.marketplace import city_names
 from platewise.operators.orders import order_milestones
 
 # Per restaurant metrics as a named CTE; needs ``cur``.
@@ -353,29 +354,31 @@ FROM restaurant_status s JOIN restaurants r USING (restaurant_id) GROUP BY 1, 2
 """
 
 
-def prep_time_percentiles(
-    orders: DataFrame, restaurants: DataFrame, events: DataFrame
-) -> DataFrame:
-    """Restaurant preparation time (acceptance to pick-up, minute boundaries) per cuisine:
-    mean, interpolated p75 and p90, and sample variance.
-
-    The variance is computed from exact integer sums, (nΣx² − (Σx)²) / (n(n − 1)),
-    so it does not depend on how partitions are combined.
-    """
+def prep_minutes(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Delivered orders with both an acceptance and a pick-up event, and their
+    preparation time in minute boundaries crossed (``prep``), keeping every order column."""
     ms = order_milestones(
         events, {"accepted_at": "RESTAURANT_ACCEPTED", "picked_up_at": "ORDER_PICKED_UP"}
     )
-    d = (
+    return (
         orders.where(delivered())
-        .select("order_id", "restaurant_id")
         .join(ms, "order_id")
         .where(F.col("accepted_at").isNotNull() & F.col("picked_up_at").isNotNull())
-        .select("restaurant_id", minutes_crossed("accepted_at", "picked_up_at").alias("prep"))
-        .join(restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id", "left")
+        .withColumn("prep", minutes_crossed("accepted_at", "picked_up_at"))
     )
+
+
+def prep_time_stats(prep: DataFrame, *keys: str) -> DataFrame:
+    """Per group of ``keys``: orders, mean, interpolated p75 and p90, and sample variance of ``prep``.
+
+    The percentiles keep one counter per distinct minute value, so a group holding
+    a large share of orders still aggregates partially on every task.  The
+    variance is computed from exact integer sums, (nΣx² − (Σx)²) / (n(n − 1)),
+    so it does not depend on how partitions are combined.
+    """
     x = F.col("prep").cast("decimal(38,0)")
     n = F.count(F.lit(1)).cast("decimal(38,0)")
-    return d.groupBy("cuisine_type").agg(
+    return prep.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"),
         round2(F.try_divide(F.sum("prep").cast("double"), F.count("prep"))).alias(
             "average_prep_minutes"
@@ -389,6 +392,48 @@ def prep_time_percentiles(
     )
 
 
+def prep_time_percentiles(
+    orders: DataFrame, restaurants: DataFrame, events: DataFrame
+) -> DataFrame:
+    """Restaurant preparation time (acceptance to pick-up, minute boundaries) per cuisine:
+    mean, interpolated p75 and p90, and sample variance."""
+    d = (
+        prep_minutes(orders.select("order_id", "restaurant_id", "order_status"), events)
+        .select("restaurant_id", "prep")
+        .join(restaurants.select("restaurant_id", "cuisine_type"), "restaurant_id", "left")
+    )
+    return prep_time_stats(d, "cuisine_type")
+
+
+def prep_time_by_city_and_peak(orders: DataFrame, events: DataFrame, cities: DataFrame) -> DataFrame:
+    """Preparation time per city and demand window (``PEAK`` order hours 11–14 and
+    18–21, else ``NON_PEAK``): orders, mean, p75, p90 and variance of minutes from
+    acceptance to pick-up, to locate kitchen bottlenecks by place and hour.
+
+    Statistics are aggregated by city id first; names join the few result rows.
+    Sorted by city name, then window.
+    """
+    d = prep_minutes(
+        orders.select("order_id", "city_id", "order_timestamp", "order_status"), events
+    ).select("city_id", demand_window().alias("demand_window"), "prep")
+    return (
+        prep_time_stats(d, "city_id", "demand_window")
+        .join(city_names(cities), "city_id", "left")
+        .select(
+            "city_id",
+            "city_name",
+            "country",
+            "demand_window",
+            "orders",
+            "average_prep_minutes",
+            "p75_prep_minutes",
+            "p90_prep_minutes",
+            "variance_prep_minutes",
+        )
+        .orderBy("city_name", "city_id", "demand_window")
+    )
+
+
 PREP_TIME_PERCENTILES_SQL = f"""
 WITH {q.CUR},
 ms AS (SELECT order_id, min(event_timestamp) FILTER (WHERE event_type = 'RESTAURANT_ACCEPTED') AS a,
@@ -403,3 +448,25 @@ SELECT cuisine_type, count(*) AS orders, {q.mean2('prep')} AS average_prep_minut
          / nullif((count(*)::HUGEINT * (count(*) - 1))::DOUBLE, 0)) AS variance_prep_minutes
 FROM d GROUP BY cuisine_type
 """
+
+
+PREP_TIME_BY_CITY_AND_PEAK_SQL = f"""
+WITH {q.CUR},
+ms AS (SELECT order_id, min(event_timestamp) FILTER (WHERE event_type = 'RESTAURANT_ACCEPTED') AS a,
+              min(event_timestamp) FILTER (WHERE event_type = 'ORDER_PICKED_UP') AS p
+       FROM delivery_events GROUP BY order_id),
+d AS (SELECT cur.city_id,
+             CASE WHEN hour(order_timestamp) BETWEEN 11 AND 14 OR hour(order_timestamp) BETWEEN 18 AND 21
+                  THEN 'PEAK' ELSE 'NON_PEAK' END AS demand_window,
+             {q.minutes_crossed('ms.a', 'ms.p')} AS prep
+      FROM cur JOIN ms USING (order_id)
+      WHERE {q.DELIVERED} AND ms.a IS NOT NULL AND ms.p IS NOT NULL),
+s AS (SELECT city_id, demand_window, count(*) AS orders, {q.mean2('prep')} AS average_prep_minutes,
+             quantile_cont(prep, 0.75)::DOUBLE AS p75_prep_minutes, quantile_cont(prep, 0.9)::DOUBLE AS p90_prep_minutes,
+             ((count(*)::HUGEINT * sum(prep::HUGEINT * prep) - sum(prep)::HUGEINT * sum(prep))::DOUBLE
+               / nullif((count(*)::HUGEINT * (count(*) - 1))::DOUBLE, 0)) AS variance_prep_minutes
+      FROM d GROUP BY city_id, demand_window)
+SELECT s.city_id, c.city_name, c.country, demand_window, orders, average_prep_minutes,
+       p75_prep_minutes, p90_prep_minutes, variance_prep_minutes
+FROM s LEFT JOIN cities c USING (city_id)
+"""

@@ -42,6 +42,11 @@ def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return ops.market_concentration(m.current_orders, m.cities)
 
 
+def city_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return ops.city_concentration(m.current_orders, m.cities)
+
+
 def market_margin(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return ops.market_margin(m.current_orders, m.financials, m.cities)

@@ -24,6 +24,7 @@ CASES = [
     (pm.city_supply_demand, mk.CITY_SUPPLY_DEMAND_SQL),
     (pm.demand_concentration, mk.DEMAND_CONCENTRATION_SQL),
     (pm.market_concentration, mk.MARKET_CONCENTRATION_SQL),
+    (pm.city_concentration, mk.CITY_CONCENTRATION_SQL),
     (pm.market_margin, mk.MARKET_MARGIN_SQL),
     (pm.market_scorecard, mk.MARKET_SCORECARD_SQL),
     (pm.price_orders, derive.PRICE_ORDERS_SQL),
@@ -54,6 +55,7 @@ CASES = [
     (pc.volume_tiers, restaurants.VOLUME_TIERS_SQL),
     (pc.city_liquidity, restaurants.CITY_LIQUIDITY_SQL),
     (pc.prep_time_percentiles, restaurants.PREP_TIME_PERCENTILES_SQL),
+    (pc.prep_time_by_city_and_peak, restaurants.PREP_TIME_BY_CITY_AND_PEAK_SQL),
     (po.delivery_timeliness, delivery.DELIVERY_TIMELINESS_SQL),
     (po.peak_comparison, delivery.PEAK_COMPARISON_SQL),
     (po.milestone_coverage, delivery.MILESTONE_COVERAGE_SQL),
