@@ -11,7 +11,10 @@ from platewise.functions.columns import (
     demand_window,
     elapsed_minutes,
     exact_mean,
+    LATENESS_BANDS,
     is_late,
+    lateness_band,
+    lateness_band_order,
     midnight,
     minutes_crossed,
     pct,
@@ -32,7 +35,10 @@ __all__ = [
     "demand_window",
     "elapsed_minutes",
     "exact_mean",
+    "LATENESS_BANDS",
     "is_late",
+    "lateness_band",
+    "lateness_band_order",
     "midnight",
     "minutes_crossed",
     "pct",

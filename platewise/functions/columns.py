@@ -106,3 +106,27 @@ def value_band(paid: ColumnLike = "total_paid") -> Column:
     return (
         F.when(p < 20, "LOW_VALUE").when(p <= 40, "MEDIUM_VALUE").otherwise("HIGH_VALUE")
     )
+
+
+# Minutes-late bands of a delivered order, in report order.
+LATENESS_BANDS = ("ON_TIME", "LATE_1_10", "LATE_11_20", "LATE_OVER_20")
+
+
+def lateness_band(
+    promised: ColumnLike = "promised_delivery_timestamp",
+    actual: ColumnLike = "actual_delivery_timestamp",
+) -> Column:
+    """Band of minute boundaries crossed from promise to delivery: on time (≤ 0),
+    1–10, 11–20 or over 20 minutes late; null when either time is missing."""
+    late = minutes_crossed(promised, actual)
+    return (
+        F.when(late <= 0, LATENESS_BANDS[0])
+        .when(late <= 10, LATENESS_BANDS[1])
+        .when(late <= 20, LATENESS_BANDS[2])
+        .when(late.isNotNull(), LATENESS_BANDS[3])
+    )
+
+
+def lateness_band_order(band: ColumnLike = "lateness_band") -> Column:
+    """Position of a lateness band in report order (null bands last)."""
+    return F.array_position(F.array(*[F.lit(b) for b in LATENESS_BANDS]), _col(band))

@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions import delivered, is_late, minutes_crossed, pct, ratio, round2
+from platewise.functions import (
+    LATENESS_BANDS,
+    delivered,
+    is_late,
+    lateness_band,
+    lateness_band_order,
+    pct,
+    ratio,
+    round2,
+)
 from platewise.operators import sqltext as q
 from platewise.operators.orders import order_ratings, order_refunds, repeated_within
 
@@ -253,9 +262,6 @@ SELECT CASE WHEN l THEN 'LATE' ELSE 'ON_TIME_OR_EARLY' END AS delivery_group, ra
 FROM a JOIN b USING (l)
 """
 
-LATENESS_BANDS = ("ON_TIME", "LATE_1_10", "LATE_11_20", "LATE_OVER_20")
-
-
 def rating_by_lateness_degree(
     orders: DataFrame, ratings: DataFrame, firsts: DataFrame
 ) -> DataFrame:
@@ -264,13 +270,8 @@ def rating_by_lateness_degree(
     Lateness is minute boundaries crossed from promise to delivery.  Repeat is
     measured on orders that were their user's first delivered order.
     """
-    late = minutes_crossed("promised_delivery_timestamp", "actual_delivery_timestamp")
-    band = (
-        F.when(late <= 0, LATENESS_BANDS[0])
-        .when(late <= 10, LATENESS_BANDS[1])
-        .when(late <= 20, LATENESS_BANDS[2])
-        .otherwise(LATENESS_BANDS[3])
-    )
+    # An order without a promise time falls in the last band.
+    band = F.coalesce(lateness_band(), F.lit(LATENESS_BANDS[-1]))
     f = firsts.select(
         F.col("first_order_id").alias("order_id"),
         F.lit(True).alias("_first"),
@@ -292,7 +293,7 @@ def rating_by_lateness_degree(
             F.count_if(first).alias("first_orders"),
             pct(F.count_if(first & F.col("_kept")), F.count_if(first)).alias("repeat_90d_rate_pct"),
         )
-        .orderBy(F.array_position(F.array(*[F.lit(b) for b in LATENESS_BANDS]), F.col("lateness_band")))
+        .orderBy(lateness_band_order())
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions import delivered, pct
+from platewise.functions import delivered, lateness_band, lateness_band_order, pct
 from platewise.operators import sqltext as q
 from platewise.operators.marketplace import market_names
 from platewise.operators.orders import repeated_within
@@ -142,3 +142,45 @@ SELECT first_experience, count(*) AS first_order_users,
        {q.pct(f"count_if({q.repeated(14)})", 'count(*)')} AS retention_14d_pct
 FROM g GROUP BY 1
 """
+
+
+def retention_by_lateness_degree(firsts: DataFrame, orders: DataFrame) -> DataFrame:
+    """7- and 14-day repeat of first-time diners by how late their first delivered
+    order was (bands of minutes past the promise), to size what each extra late
+    minute costs in repeat business.  A first order without a delivery or promise
+    time forms a null band.
+
+    The first orders are one row per user; they meet the current orders on
+    ``order_id`` to read the two timestamps, then aggregate into a few bands.
+    """
+    times = orders.select(
+        F.col("order_id").alias("first_order_id"),
+        lateness_band().alias("lateness_band"),
+    )
+    n = F.count(F.lit(1))
+    return (
+        firsts.join(times, "first_order_id", "left")
+        .groupBy("lateness_band")
+        .agg(
+            n.alias("first_order_users"),
+            pct(F.count_if(repeated_within("first_at", "next_at", 7)), n).alias("retention_7d_pct"),
+            pct(F.count_if(repeated_within("first_at", "next_at", 14)), n).alias("retention_14d_pct"),
+        )
+        .orderBy(F.asc_nulls_last(lateness_band_order()))
+    )
+
+
+_BAND = (
+    "CASE WHEN {m} <= 0 THEN 'ON_TIME' WHEN {m} <= 10 THEN 'LATE_1_10' "
+    "WHEN {m} <= 20 THEN 'LATE_11_20' WHEN {m} IS NOT NULL THEN 'LATE_OVER_20' END"
+).format(m=q.minutes_crossed("o.promised_delivery_timestamp", "o.actual_delivery_timestamp"))
+
+RETENTION_BY_LATENESS_DEGREE_SQL = f"""
+WITH {q.CUR}, {q.FIRSTS},
+g AS (SELECT {_BAND} AS lateness_band, firsts.*
+      FROM firsts LEFT JOIN cur o ON o.order_id = firsts.first_order_id)
+SELECT lateness_band, count(*) AS first_order_users,
+       {q.pct(f"count_if({q.repeated(7)})", 'count(*)')} AS retention_7d_pct,
+       {q.pct(f"count_if({q.repeated(14)})", 'count(*)')} AS retention_14d_pct
+FROM g GROUP BY 1
+"""

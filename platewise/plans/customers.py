@@ -74,6 +74,11 @@ def short_horizon_retention(spark: SparkSession, folder: str) -> DataFrame:
     return ret.short_horizon_retention(_firsts(m), m.order_issues)
 
 
+def retention_by_lateness_degree(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return ret.retention_by_lateness_degree(_firsts(m), m.current_orders)
+
+
 def restaurant_demand(spark: SparkSession, folder: str) -> DataFrame:
     return rest.restaurant_demand(_metrics(Marketplace(spark, folder)))
 

@@ -46,6 +46,7 @@ CASES = [
     (pc.repeat_retention, retention.REPEAT_RETENTION_SQL),
     (pc.cohort_retention, retention.COHORT_RETENTION_SQL),
     (pc.short_horizon_retention, retention.SHORT_HORIZON_RETENTION_SQL),
+    (pc.retention_by_lateness_degree, retention.RETENTION_BY_LATENESS_DEGREE_SQL),
     (pc.restaurant_demand, restaurants.RESTAURANT_DEMAND_SQL),
     (pc.restaurant_reliability, restaurants.RESTAURANT_RELIABILITY_SQL),
     (pc.restaurant_ratings, restaurants.RESTAURANT_RATINGS_SQL),
