@@ -3,12 +3,26 @@ and publishing the conformed tables once validation is clean."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from platewise.contracts import REQUIRED_COLUMNS, TABLE_NAMES, key_of, schema_of
-from platewise.sources.tables import read_table, table_path
+from platewise.sources.tables import read_table, table_path, write_csv_export
+
+# Table writes submitted at once.  Each write is its own distributed job; running
+# a few together keeps executors busy while a large table's last tasks finish.
+PARALLEL_WRITES = 4
+
+
+def run_writes(writes: list[Callable[[], None]], parallel: int = PARALLEL_WRITES) -> None:
+    """Run independent Spark writes from a few driver threads; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
 
 
 class MissingColumnError(ValueError):
@@ -102,27 +116,37 @@ def ingest_report(spark: SparkSession, out: str) -> DataFrame:
 
 def ingest_raw_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Ingest all twelve exports from ``folder`` into ``out`` and return the counts."""
-    for t in TABLE_NAMES:
-        ingest_table(spark, folder, t, out)
+    run_writes([lambda t=t: ingest_table(spark, folder, t, out) for t in TABLE_NAMES])
     return ingest_report(spark, out)
 
 
 def publish_tables(
-    spark: SparkSession, folder: str, out: str, report: DataFrame
+    spark: SparkSession, folder: str, out: str, report: DataFrame, fmt: str = "parquet"
 ) -> DataFrame:
     """Write the conformed exports to ``<out>/<table>`` only if ``report`` (a validation
     report with a ``violations`` column) sums to zero.
 
-    Returns per table the violations found against it and whether it was
-    published.  Publishing is all or nothing.
+    ``fmt`` is ``parquet`` (typed) or ``csv`` (headered text, nested columns as
+    JSON, readable with :func:`platewise.sources.read_csv_export`).  Returns per
+    table the violations found against it and whether it was published.
+    Publishing is all or nothing.
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported publish format: {fmt}")
     per_table = report.groupBy("table_name").agg(F.sum("violations").cast("bigint").alias("violations"))
     # The report is a few hundred counts at most; evaluate it once and decide here.
     counts = per_table.collect()
     clean = sum(r.violations or 0 for r in counts) == 0
     if clean:
-        for t in TABLE_NAMES:
-            read_table(spark, folder, t).write.parquet(f"{out.rstrip('/')}/{t}")
+
+        def write(t: str) -> None:
+            df = read_table(spark, folder, t)
+            if fmt == "csv":
+                write_csv_export(df, out, t)
+            else:
+                df.write.parquet(f"{out.rstrip('/')}/{t}")
+
+        run_writes([lambda t=t: write(t) for t in TABLE_NAMES])
     return spark.createDataFrame(
         [(r.table_name, r.violations, clean) for r in counts],
         "table_name string, violations bigint, published boolean",

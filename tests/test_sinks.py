@@ -112,6 +112,21 @@ def test_publishing_writes_every_table_when_clean(spark, odd, tmp_path):
     assert spark.read.parquet(f"{out}/food_orders").count() == read_table(spark, odd, "food_orders").count()
 
 
+def test_publishing_as_csv_round_trips_and_withholds_on_violations(spark, odd, tmp_path):
+    from platewise.sources import read_csv_export
+
+    clean = spark.createDataFrame([("food_orders", "order_totals", 0)], "table_name string, rule string, violations bigint")
+    out = str(tmp_path / "csv")
+    assert all(r.published for r in ingest.publish_tables(spark, odd, out, clean, fmt="csv").collect())
+    for name in ("diners", "order_lines"):
+        assert rows_of_spark(read_csv_export(spark, out, name)) == rows_of_spark(read_table(spark, odd, name))
+    dirty = spark.createDataFrame([("food_orders", "order_totals", 2)], "table_name string, rule string, violations bigint")
+    held = str(tmp_path / "held")
+    rows = ingest.publish_tables(spark, odd, held, dirty, fmt="csv").collect()
+    assert [(r.table_name, r.violations, r.published) for r in rows] == [("food_orders", 2, False)]
+    assert not os.path.exists(held)
+
+
 def test_late_order_windows_are_aligned_to_the_hour(spark):
     first = spark.createDataFrame(
         [(1, T0, 1, dt.datetime(2025, 3, 3, 12, 40)), (2, T0, 2, dt.datetime(2025, 3, 3, 12, 20))],
