@@ -1,9 +1,9 @@
 """Recommended Spark settings for running the jobs.
 
 The jobs run on any session; these settings are what they are tuned for:
-adaptive execution (runtime partition coalescing, broadcast conversion of
-small join sides and skewed-partition splitting), UTC session time, and
-Arrow transfer for the few pandas boundaries.
+adaptive execution (runtime partition coalescing by size, broadcast conversion
+of small join sides and skewed-partition splitting), streaming state in RocksDB,
+UTC session time, and Arrow transfer for the few pandas boundaries.
 """
 
 from __future__ import annotations
@@ -17,6 +17,17 @@ RECOMMENDED_CONF: dict[str, str] = {
     # Split a hot join partition even when that adds an exchange afterwards:
     # one key may hold a large share of the orders or events.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let adaptive execution size partitions by bytes rather than keep the
+    # configured count: set spark.sql.shuffle.partitions high on a cluster (a few
+    # thousand for tens of terabytes) and small stages are coalesced at runtime.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Streaming state (the event ids a stream has seen) lives in RocksDB on local
+    # disk with checkpointed changelogs, not on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
