@@ -9,7 +9,7 @@ no per-restaurant row is ever joined to a global table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewise.functions import delivered, demand_window, minutes_crossed, pct, ratio, round2
@@ -223,7 +223,25 @@ SEGMENTS = (
 )
 
 
-def restaurant_segments(metrics: DataFrame) -> DataFrame:
+def restaurant_thresholds(metrics: DataFrame, accuracy: int | None = None, **specs) -> Row:
+    """Several percentiles over the restaurant rows, computed in one pass and
+    returned as constants (``name=(column, fraction)``).
+
+    Exact interpolated percentiles by default; their buffer keeps one counter per
+    distinct value, which is small for order counts but grows with the number of
+    restaurants for mean values.  With ``accuracy`` set, fixed-size mergeable
+    sketches (``percentile_approx``) are used instead.
+    """
+
+    def one(c, fraction):
+        if accuracy is None:
+            return F.percentile(c, fraction)
+        return F.percentile_approx(c, fraction, accuracy)
+
+    return metrics.agg(*[one(c, f).alias(name) for name, (c, f) in specs.items()]).first()
+
+
+def restaurant_segments(metrics: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Restaurants in six operating segments; the first matching rule wins.
 
     ZERO_ORDER_SUPPLY: no orders.  HIGH_VOLUME_STABLE: orders ≥ p90 and
@@ -231,7 +249,7 @@ def restaurant_segments(metrics: DataFrame) -> DataFrame:
     LOW_VOLUME: 1 to the median orders.  HIGH_VALUE_RELIABLE: ≥ 50 orders,
     completion ≥ 96% and mean value ≥ the median mean value of restaurants with
     ≥ 50 orders.  CORE_MID_TIER: the rest.  Percentiles are interpolated over all
-    restaurants, zeros included.
+    restaurants, zeros included (approximate when ``accuracy`` is set).
     """
     value = _mean_value()
     m = metrics.select(
@@ -241,11 +259,14 @@ def restaurant_segments(metrics: DataFrame) -> DataFrame:
         F.try_divide(F.col("delivered_orders").cast("double"), F.col("orders")).alias("_complete"),
         value.alias("_value"),
     )
-    p90 = metrics.select(F.percentile("orders", 0.9)).scalar()
-    median = metrics.select(F.percentile("orders", 0.5)).scalar()
-    value_median = metrics.select(
-        F.percentile(F.when(F.col("orders") >= 50, value), 0.5)
-    ).scalar()
+    t = restaurant_thresholds(
+        metrics,
+        accuracy,
+        p90=("orders", 0.9),
+        median=("orders", 0.5),
+        value_median=(F.when(F.col("orders") >= 50, value), 0.5),
+    )
+    p90, median, value_median = t["p90"], t["median"], t["value_median"]
     orders = F.col("orders")
     segment = (
         F.when(orders == 0, SEGMENTS[0])
@@ -297,12 +318,12 @@ FROM g GROUP BY 1
 """
 
 
-def volume_tiers(metrics: DataFrame) -> DataFrame:
+def volume_tiers(metrics: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Every listed restaurant tiered by its order count: LOW_VOLUME up to the
     interpolated p75, MEDIUM_VOLUME up to p95, else HIGH_VOLUME.  Equal counts
     always share a tier."""
-    p75 = metrics.select(F.percentile("orders", 0.75)).scalar()
-    p95 = metrics.select(F.percentile("orders", 0.95)).scalar()
+    t = restaurant_thresholds(metrics, accuracy, p75=("orders", 0.75), p95=("orders", 0.95))
+    p75, p95 = t["p75"], t["p95"]
     o = F.col("orders")
     return metrics.select(
         "restaurant_id",

@@ -168,6 +168,25 @@ def test_volume_tiers_give_equal_counts_the_same_tier(spark):
     assert tiers[3] == tiers[4] == "LOW_VOLUME"
 
 
+def test_approximate_thresholds_keep_segments_whole(spark, sf001):
+    from platewise.sources import Marketplace
+
+    m = Marketplace(spark, sf001)
+    metrics = restaurant_order_metrics(m.restaurants, m.current_orders)
+    exact = restaurants.restaurant_thresholds(metrics, None, p90=("orders", 0.9), median=("orders", 0.5))
+    approx = restaurants.restaurant_thresholds(metrics, 10000, p90=("orders", 0.9), median=("orders", 0.5))
+    counts = sorted(r.orders for r in metrics.select("orders").collect())
+    # a sketch returns an observed value next to the interpolated one
+    for name in ("p90", "median"):
+        assert approx[name] in counts
+        assert abs(approx[name] - exact[name]) <= max(1.0, 0.01 * counts[-1])
+    seg = restaurants.restaurant_segments(metrics, accuracy=10000).collect()
+    assert sum(r.restaurants for r in seg) == len(counts)
+    assert sum(r.orders for r in seg) == sum(counts)
+    tiers = restaurants.volume_tiers(metrics, accuracy=10000).collect()
+    assert len(tiers) == len(counts)
+
+
 def test_derived_layer_checks_flag_hand_made_faults(spark):
     from platewise.quality import checks
 
