@@ -226,6 +226,15 @@ def restaurant_concentration(orders: DataFrame, key: str, top: int = 20) -> Data
     restaurants to one task.
     """
     counts = orders.groupBy(key, "restaurant_id").agg(F.count(F.lit(1)).alias("n"))
+    return concentration_of(counts, key, top)
+
+
+def concentration_of(counts: DataFrame, key: str, top: int = 20, null_group: bool = False) -> DataFrame:
+    """:func:`restaurant_concentration` from per-restaurant order counts ``key, restaurant_id, n``.
+
+    With ``null_group`` a null ``key`` is reported as a group of its own;
+    otherwise it is left out.
+    """
     per_group = counts.groupBy(key).agg(
         F.sum("n").alias("orders"),
         F.count(F.lit(1)).alias("restaurants"),
@@ -235,10 +244,11 @@ def restaurant_concentration(orders: DataFrame, key: str, top: int = 20) -> Data
     leaders = (
         counts.withColumn("_rank", F.row_number().over(rank))
         .where(F.col("_rank") <= top)
-        .groupBy(key)
+        .groupBy(F.col(key).alias("_key"))
         .agg(F.sum("n").alias("_top"))
     )
-    return per_group.join(leaders, key).select(
+    same = per_group[key].eqNullSafe(leaders["_key"]) if null_group else per_group[key] == leaders["_key"]
+    return per_group.join(leaders, same).select(
         key,
         "orders",
         "restaurants",
@@ -286,6 +296,32 @@ def city_concentration(orders: DataFrame, cities: DataFrame, top: int = 20) -> D
     )
 
 
+def cuisine_concentration(orders: DataFrame, restaurants: DataFrame, top: int = 20) -> DataFrame:
+    """Per cuisine (as stored; restaurants without one form a null group): orders,
+    ordering restaurants, the share of the ``top`` busiest restaurants and the
+    Herfindahl index of restaurant order shares.
+
+    Orders are counted per restaurant before the cuisine is attached, so the
+    join sees one row per restaurant however busy it is.  Sorted by index,
+    highest first.
+    """
+    per_restaurant = orders.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("n"))
+    # One cuisine per restaurant id, even if the export repeats an id.
+    cuisines = restaurants.groupBy("restaurant_id").agg(F.min("cuisine_type").alias("cuisine_type"))
+    counts = per_restaurant.join(cuisines, "restaurant_id", "left")
+    return (
+        concentration_of(counts, "cuisine_type", top, null_group=True)
+        .select(
+            "cuisine_type",
+            "orders",
+            "restaurants",
+            pct("_top", "orders").alias("top_20_share_pct"),
+            "hhi",
+        )
+        .orderBy(F.desc("hhi"), F.asc_nulls_last("cuisine_type"))
+    )
+
+
 MARKET_CONCENTRATION_SQL = f"""
 WITH {q.CUR}, {q.MARKETS},
 c AS (SELECT market_id, restaurant_id, count(*) AS n FROM cur GROUP BY ALL),
@@ -436,3 +472,17 @@ SELECT p.city_id, ci.city_name, ci.country, orders, restaurants, {q.pct('top', '
        sq::DOUBLE / (orders * orders)::DOUBLE AS hhi
 FROM p JOIN t USING (city_id) LEFT JOIN cities ci USING (city_id)
 """
+
+
+CUISINE_CONCENTRATION_SQL = f"""
+WITH {q.CUR},
+rc AS (SELECT restaurant_id, min(cuisine_type) AS cuisine_type FROM restaurants GROUP BY restaurant_id),
+c AS (SELECT rc.cuisine_type, cur.restaurant_id, count(*) AS n FROM cur LEFT JOIN rc USING (restaurant_id) GROUP BY ALL),
+p AS (SELECT cuisine_type, sum(n)::BIGINT AS orders, count(*) AS restaurants, sum(n * n) AS sq FROM c GROUP BY cuisine_type),
+t AS (SELECT cuisine_type, sum(n) AS top FROM (
+        SELECT cuisine_type, n, row_number() OVER (PARTITION BY cuisine_type ORDER BY n DESC, restaurant_id) AS rk FROM c)
+      WHERE rk <= 20 GROUP BY cuisine_type)
+SELECT p.cuisine_type, orders, restaurants, {q.pct('top', 'orders')} AS top_20_share_pct,
+       sq::DOUBLE / (orders * orders)::DOUBLE AS hhi
+FROM p JOIN t ON p.cuisine_type IS NOT DISTINCT FROM t.cuisine_type
+"""

@@ -47,6 +47,11 @@ def city_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return ops.city_concentration(m.current_orders, m.cities)
 
 
+def cuisine_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return ops.cuisine_concentration(m.current_orders, m.restaurants)
+
+
 def market_margin(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return ops.market_margin(m.current_orders, m.financials, m.cities)

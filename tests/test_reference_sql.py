@@ -25,6 +25,7 @@ CASES = [
     (pm.demand_concentration, mk.DEMAND_CONCENTRATION_SQL),
     (pm.market_concentration, mk.MARKET_CONCENTRATION_SQL),
     (pm.city_concentration, mk.CITY_CONCENTRATION_SQL),
+    (pm.cuisine_concentration, mk.CUISINE_CONCENTRATION_SQL),
     (pm.market_margin, mk.MARKET_MARGIN_SQL),
     (pm.market_scorecard, mk.MARKET_SCORECARD_SQL),
     (pm.price_orders, derive.PRICE_ORDERS_SQL),
