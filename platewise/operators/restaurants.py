@@ -426,6 +426,40 @@ def prep_time_percentiles(
     return prep_time_stats(d, "cuisine_type")
 
 
+def prep_time_by_restaurant(
+    orders: DataFrame, restaurants: DataFrame, events: DataFrame, minimum_orders: int = 20
+) -> DataFrame:
+    """Preparation time per restaurant with at least ``minimum_orders`` timed orders:
+    orders, mean, p75, p90 and variance of minutes from acceptance to pick-up,
+    slowest p90 first, to single out kitchens that hold couriers up.
+
+    Statistics are aggregated per restaurant id before names are attached; a
+    flagship restaurant's minutes are combined partially on every task.
+    """
+    d = prep_minutes(
+        orders.select("order_id", "restaurant_id", "order_status"), events
+    ).select("restaurant_id", "prep")
+    names = restaurants.groupBy("restaurant_id").agg(
+        F.min("restaurant_name").alias("restaurant_name"), F.min("cuisine_type").alias("cuisine_type")
+    )
+    return (
+        prep_time_stats(d, "restaurant_id")
+        .where(F.col("orders") >= minimum_orders)
+        .join(names, "restaurant_id", "left")
+        .select(
+            "restaurant_id",
+            "restaurant_name",
+            "cuisine_type",
+            "orders",
+            "average_prep_minutes",
+            "p75_prep_minutes",
+            "p90_prep_minutes",
+            "variance_prep_minutes",
+        )
+        .orderBy(F.desc("p90_prep_minutes"), "restaurant_id")
+    )
+
+
 def prep_time_by_city_and_peak(orders: DataFrame, events: DataFrame, cities: DataFrame) -> DataFrame:
     """Preparation time per city and demand window (``PEAK`` order hours 11–14 and
     18–21, else ``NON_PEAK``): orders, mean, p75, p90 and variance of minutes from
@@ -491,3 +525,24 @@ SELECT s.city_id, c.city_name, c.country, demand_window, orders, average_prep_mi
        p75_prep_minutes, p90_prep_minutes, variance_prep_minutes
 FROM s LEFT JOIN cities c USING (city_id)
 """
+
+
+PREP_TIME_BY_RESTAURANT_SQL = f"""
+WITH {q.CUR},
+ms AS (SELECT order_id, min(event_timestamp) FILTER (WHERE event_type = 'RESTAURANT_ACCEPTED') AS a,
+              min(event_timestamp) FILTER (WHERE event_type = 'ORDER_PICKED_UP') AS p
+       FROM delivery_events GROUP BY order_id),
+d AS (SELECT cur.restaurant_id, {q.minutes_crossed('ms.a', 'ms.p')} AS prep
+      FROM cur JOIN ms USING (order_id)
+      WHERE {q.DELIVERED} AND ms.a IS NOT NULL AND ms.p IS NOT NULL),
+s AS (SELECT restaurant_id, count(*) AS orders, {q.mean2('prep')} AS average_prep_minutes,
+             quantile_cont(prep, 0.75)::DOUBLE AS p75_prep_minutes, quantile_cont(prep, 0.9)::DOUBLE AS p90_prep_minutes,
+             ((count(*)::HUGEINT * sum(prep::HUGEINT * prep) - sum(prep)::HUGEINT * sum(prep))::DOUBLE
+               / nullif((count(*)::HUGEINT * (count(*) - 1))::DOUBLE, 0)) AS variance_prep_minutes
+      FROM d GROUP BY restaurant_id HAVING count(*) >= 20),
+n AS (SELECT restaurant_id, min(restaurant_name) AS restaurant_name, min(cuisine_type) AS cuisine_type
+      FROM restaurants GROUP BY restaurant_id)
+SELECT s.restaurant_id, n.restaurant_name, n.cuisine_type, orders, average_prep_minutes,
+       p75_prep_minutes, p90_prep_minutes, variance_prep_minutes
+FROM s LEFT JOIN n USING (restaurant_id)
+"""

@@ -121,3 +121,8 @@ def prep_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def prep_time_by_city_and_peak(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return rest.prep_time_by_city_and_peak(m.current_orders, m.delivery_events, m.cities)
+
+
+def prep_time_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return rest.prep_time_by_restaurant(m.current_orders, m.restaurants, m.delivery_events)
