@@ -125,11 +125,9 @@ def _vocabulary(column: str, allowed) -> Column:
     return F.col(column).isNull() | ~F.col(column).isin(list(allowed))
 
 
-def _required(table: str) -> Column:
-    bad = None
-    for col in REQUIRED_COLUMNS[table]:
-        bad = F.col(col).isNull() if bad is None else bad | F.col(col).isNull()
-    return bad
+def _not_null(table: str, extra: tuple[str, ...] = ()) -> dict[str, Column]:
+    """One rule per required column (``not_null:<column>``): the value is null."""
+    return {f"not_null:{col}": F.col(col).isNull() for col in dict.fromkeys([*REQUIRED_COLUMNS[table], *extra])}
 
 
 def schema_violations(spark, folder: str) -> DataFrame:
@@ -145,8 +143,8 @@ def schema_violations(spark, folder: str) -> DataFrame:
 
 
 def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, financials: DataFrame) -> DataFrame:
-    """The validation suite: ``table_name, rule, violations`` for keys, required fields,
-    relationships, vocabularies, dates, geography, values, the event lifecycle,
+    """The validation suite: ``table_name, rule, violations`` for keys, required fields
+    (one ``not_null:<column>`` rule per column), relationships, vocabularies, dates, geography, values, the event lifecycle,
     ratings, tickets, refunds, promotions and derived financials.
 
     Vocabulary rules here fail a null value, unlike the audit.  Row rules of a
@@ -180,7 +178,7 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
             cities,
             "cities",
             {
-                "required_fields": _required("cities"),
+                **_not_null("cities"),
                 "launch_before_market": F.col("launch_date") < F.col("market_launch_date"),
                 "latitude_range": ~F.col("latitude").between(-90, 90),
                 "longitude_range": ~F.col("longitude").between(-180, 180),
@@ -193,7 +191,7 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
             diners.join(city_dims, F.col("home_city_id") == F.col("_city"), "left"),
             "diners",
             {
-                "required_fields": _required("diners"),
+                **_not_null("diners"),
                 "market_of_city": F.col("market_id") != F.col("_city_market"),
                 "signup_before_city_launch": F.to_date("signup_timestamp") < F.col("_city_launch"),
                 "mobility_date": F.col("is_mobility_user")
@@ -222,7 +220,7 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
     )
     for t, df, rating in (("restaurants", restaurants, "restaurant_rating"), ("couriers", couriers, "partner_rating")):
         rules = {
-            "required_fields": _required(t),
+            **_not_null(t),
             "market_of_city": F.col("market_id") != F.col("_city_market"),
             "onboard_before_launch": (F.col("onboard_date") < F.col("_city_launch")) | (F.col("onboard_date") < F.col("_market_launch")),
             "offboard_before_onboard": F.col("offboard_date") < F.col("onboard_date"),
@@ -238,7 +236,7 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
             status_rows,
             "restaurant_status",
             {
-                "required_fields": _required("restaurant_status"),
+                **_not_null("restaurant_status"),
                 "capacity_status": _vocabulary("capacity_status", CAPACITY_STATES),
                 "accepting_needs_prep_time": F.col("is_accepting_orders")
                 & (F.col("estimated_prep_time_min").isNull() | (F.col("estimated_prep_time_min") <= 0)),
@@ -255,7 +253,7 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
             order_rows,
             "food_orders",
             {
-                "required_fields": _required("food_orders") | c.required_fields_rule(),
+                **_not_null("food_orders", c.REQUIRED_ORDER_FIELDS),
                 "order_status": _vocabulary("order_status", ORDER_STATUSES),
                 "order_timestamps": c.order_timestamps_rule(),
                 "lifecycle_fields": c.lifecycle_fields_rule(),
@@ -277,7 +275,7 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
             tables["order_lines"],
             "order_lines",
             {
-                "required_fields": _required("order_lines"),
+                **_not_null("order_lines"),
                 "item_status": _vocabulary("item_status", ITEM_STATUSES),
                 "item_values": c.item_values_rule(),
                 "flag_implies_status": (F.col("missing_item_flag") & (F.col("item_status") != "MISSING"))
@@ -289,19 +287,19 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
         rule_counts(
             tables["delivery_events"],
             "delivery_events",
-            {"required_fields": _required("delivery_events"), "event_type": _vocabulary("event_type", EVENT_TYPES)},
+            {**_not_null("delivery_events"), "event_type": _vocabulary("event_type", EVENT_TYPES)},
         )
     )
     frames.append(_count(event_sequence_check(tables["delivery_events"], orders).where(~F.col("no_events")), "delivery_events", "lifecycle_sequence"))
     frames.append(_single(c.dq_event_partners(tables["delivery_events"], orders, couriers), "delivery_events", "courier_geography"))
-    frames.append(rule_counts(tables["ratings"], "ratings", {"required_fields": _required("ratings")}))
+    frames.append(rule_counts(tables["ratings"], "ratings", _not_null("ratings")))
     frames.append(_single(c.check_rating_links(tables["ratings"], orders, diners), "ratings", "rating_links"))
     frames.append(
         rule_counts(
             tables["order_issues"],
             "order_issues",
             {
-                "required_fields": _required("order_issues"),
+                **_not_null("order_issues"),
                 "issue_type": _vocabulary("issue_type", ISSUE_TYPES),
                 "severity": _vocabulary("severity", SEVERITIES),
             },
@@ -312,7 +310,7 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
         rule_counts(
             tables["refunds"],
             "refunds",
-            {"required_fields": _required("refunds"), "refund_type": _vocabulary("refund_type", REFUND_TYPES)},
+            {**_not_null("refunds"), "refund_type": _vocabulary("refund_type", REFUND_TYPES)},
         )
     )
     frames.append(_single(c.check_refund_links(tables["refunds"], orders), "refunds", "refund_links"))
@@ -322,7 +320,7 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
             promos,
             "promotions",
             {
-                "required_fields": _required("promotions"),
+                **_not_null("promotions"),
                 "discount_type": _vocabulary("discount_type", DISCOUNT_TYPES),
                 "promotion_type": _vocabulary("promotion_type", PROMOTION_TYPES),
                 "start_after_end": F.col("start_date") > F.col("end_date"),

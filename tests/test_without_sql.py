@@ -137,6 +137,9 @@ def test_validation_reports_every_table_and_finds_the_dirty_rows(spark, odd):
     assert by_rule[("food_orders", "order_totals")] == pq.dq_order_totals(spark, odd).first()[0]
     assert by_rule[("cities", "launch_before_market")] >= 1  # the exports carry one such city
     assert by_rule[("order_financials", "margin_reconciles")] == 0
+    null_users = _fetch(odd, f"WITH cur AS ({CURRENT_ORDERS_SQL}) SELECT count(*) FROM cur WHERE user_id IS NULL")[0][0]
+    assert by_rule[("food_orders", "not_null:user_id")] == null_users
+    assert sum(v for (t, r), v in by_rule.items() if t == "food_orders" and r.startswith("not_null:")) >= null_users
     assert all(v == 0 for (t, r), v in by_rule.items() if r == "schema_columns")
 
 
