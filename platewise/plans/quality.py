@@ -141,5 +141,5 @@ def marketplace_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Schema presence (from file footers) plus every row and relationship rule."""
     m = Marketplace(spark, folder)
     return audit.schema_violations(spark, folder).unionByName(
-        audit.marketplace_validation(_tables(m), m.current_orders, m.financials)
+        audit.marketplace_validation(_tables(m), m.current_orders, m.financials, m.redemptions)
     )

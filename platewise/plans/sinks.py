@@ -39,7 +39,7 @@ def current_orders(spark: SparkSession, folder: str) -> DataFrame:
 def publish_validated_tables(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     report = audit.schema_violations(spark, folder).unionByName(
-        audit.marketplace_validation({t: m.table(t) for t in TABLE_NAMES}, m.current_orders, m.financials)
+        audit.marketplace_validation({t: m.table(t) for t in TABLE_NAMES}, m.current_orders, m.financials, m.redemptions)
     )
     return ingest.publish_tables(spark, folder, run_folder(spark, "published"), report)
 

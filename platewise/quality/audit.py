@@ -30,6 +30,7 @@ from platewise.contracts import (
 from platewise.functions import broadcast_if_small
 from platewise.operators.delivery import event_sequence_check
 from platewise.operators.derive import diner_addresses
+from platewise.operators.promotions import redemption_audit
 from platewise.quality import checks as c
 from platewise.quality.checks import flag
 
@@ -142,13 +143,19 @@ def schema_violations(spark, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rule string, violations bigint")
 
 
-def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, financials: DataFrame) -> DataFrame:
+def marketplace_validation(
+    tables: dict[str, DataFrame],
+    orders: DataFrame,
+    financials: DataFrame,
+    redemptions: DataFrame | None = None,
+) -> DataFrame:
     """The validation suite: ``table_name, rule, violations`` for keys, required fields
     (one ``not_null:<column>`` rule per column), relationships, vocabularies, dates, geography, values, the event lifecycle,
     ratings, tickets, refunds, promotions and derived financials.
 
     Vocabulary rules here fail a null value, unlike the audit.  Row rules of a
-    table share one scan.
+    table share one scan.  With ``redemptions`` (promotions attributed to orders)
+    their dates, minimums and amounts are checked against order and promotion.
     """
     cities, diners, restaurants, couriers = (tables[t] for t in ("cities", "diners", "restaurants", "couriers"))
     frames: list[DataFrame] = []
@@ -241,6 +248,8 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
                 "accepting_needs_prep_time": F.col("is_accepting_orders")
                 & (F.col("estimated_prep_time_min").isNull() | (F.col("estimated_prep_time_min") <= 0)),
                 "refusing_has_no_prep_time": ~F.col("is_accepting_orders") & F.col("estimated_prep_time_min").isNotNull(),
+                "snapshot_in_period": (F.col("snapshot_at") < F.lit(c.PERIOD_START).cast("timestamp_ntz"))
+                | (F.col("snapshot_at") >= F.lit(c.PERIOD_END).cast("timestamp_ntz")),
             },
         )
     )
@@ -327,9 +336,15 @@ def marketplace_validation(tables: dict[str, DataFrame], orders: DataFrame, fina
                 "value_positive": F.col("discount_value") <= 0,
                 "minimum_not_negative": F.col("minimum_order_value") < 0,
                 "cap_positive": F.col("maximum_discount") <= 0,
+                "dates_in_period": (F.col("start_date") < F.lit(c.PERIOD_START).cast("date"))
+                | (F.col("end_date") >= F.lit(c.PERIOD_END).cast("date")),
             },
         )
     )
+    if redemptions is not None:
+        frames.append(
+            _single(redemption_audit(redemptions, orders, promos), "promotion_redemptions", "redemption_rules")
+        )
     frames.append(
         rule_counts(
             financials,
