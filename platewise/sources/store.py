@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 _MANIFEST_SCHEMA = "version BIGINT, part STRING, folder STRING, epoch BIGINT"
 
@@ -92,7 +93,16 @@ class KeyedTable:
         version, folders, last_epoch = self._manifest()
         if epoch is not None and last_epoch is not None and epoch <= last_epoch:
             return version
-        rows = batch.select(*self.schema.fieldNames())
+        # The batch is read twice (its partition labels, then the merge); keep it
+        # between the two so its upstream work runs once.  Memory and disk, so a
+        # large batch spills instead of failing; an executor loss recomputes it.
+        rows = batch.select(*self.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge_rows(rows, version, folders, epoch, last_epoch)
+        finally:
+            rows.unpersist()
+
+    def _merge_rows(self, rows: DataFrame, version: int, folders: dict[str, str], epoch, last_epoch) -> int:
         labelled = rows.withColumn("_part", self.partition(rows))
         touched = [r[0] for r in labelled.select("_part").distinct().collect()]
         if not touched:
