@@ -460,6 +460,48 @@ def prep_time_by_restaurant(
     )
 
 
+def late_share_by_restaurant(
+    orders: DataFrame, restaurants: DataFrame, minimum_orders: int = 20
+) -> DataFrame:
+    """Per restaurant with at least ``minimum_orders`` timed deliveries (delivered, with
+    promise and delivery times): deliveries, late ones, late share and mean minutes
+    late of the late ones (minute boundaries crossed), worst share first.
+
+    Read beside :func:`prep_time_by_restaurant` it separates kitchens that are
+    slow from places where couriers arrive late.  Orders are aggregated per
+    restaurant id before names are attached.
+    """
+    timed = orders.where(
+        delivered()
+        & F.col("actual_delivery_timestamp").isNotNull()
+        & F.col("promised_delivery_timestamp").isNotNull()
+    )
+    late = F.col("actual_delivery_timestamp") > F.col("promised_delivery_timestamp")
+    minutes = minutes_crossed("promised_delivery_timestamp", "actual_delivery_timestamp")
+    per_restaurant = timed.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(late).alias("late_orders"),
+        F.sum(F.when(late, minutes)).alias("_late_minutes"),
+    )
+    names = restaurants.groupBy("restaurant_id").agg(
+        F.min("restaurant_name").alias("restaurant_name"), F.min("cuisine_type").alias("cuisine_type")
+    )
+    return (
+        per_restaurant.where(F.col("delivered_orders") >= minimum_orders)
+        .join(names, "restaurant_id", "left")
+        .select(
+            "restaurant_id",
+            "restaurant_name",
+            "cuisine_type",
+            "delivered_orders",
+            "late_orders",
+            pct("late_orders", "delivered_orders").alias("late_share_pct"),
+            round2(ratio("_late_minutes", "late_orders")).alias("average_minutes_late"),
+        )
+        .orderBy(F.desc("late_share_pct"), "restaurant_id")
+    )
+
+
 def prep_time_by_city_and_peak(orders: DataFrame, events: DataFrame, cities: DataFrame) -> DataFrame:
     """Preparation time per city and demand window (``PEAK`` order hours 11–14 and
     18–21, else ``NON_PEAK``): orders, mean, p75, p90 and variance of minutes from
@@ -546,3 +588,19 @@ SELECT s.restaurant_id, n.restaurant_name, n.cuisine_type, orders, average_prep_
        p75_prep_minutes, p90_prep_minutes, variance_prep_minutes
 FROM s LEFT JOIN n USING (restaurant_id)
 """
+
+
+LATE_SHARE_BY_RESTAURANT_SQL = f"""
+WITH {q.CUR},
+t AS (SELECT restaurant_id, actual_delivery_timestamp > promised_delivery_timestamp AS late,
+             {q.minutes_crossed('promised_delivery_timestamp', 'actual_delivery_timestamp')} AS m
+      FROM cur WHERE {q.DELIVERED} AND actual_delivery_timestamp IS NOT NULL AND promised_delivery_timestamp IS NOT NULL),
+s AS (SELECT restaurant_id, count(*) AS delivered_orders, count_if(late) AS late_orders,
+             sum(m) FILTER (WHERE late) AS lm
+      FROM t GROUP BY restaurant_id HAVING count(*) >= 20),
+n AS (SELECT restaurant_id, min(restaurant_name) AS restaurant_name, min(cuisine_type) AS cuisine_type
+      FROM restaurants GROUP BY restaurant_id)
+SELECT s.restaurant_id, n.restaurant_name, n.cuisine_type, delivered_orders, late_orders,
+       {q.pct('late_orders', 'delivered_orders')} AS late_share_pct, {q.ratio2('lm', 'late_orders')} AS average_minutes_late
+FROM s LEFT JOIN n USING (restaurant_id)
+"""

@@ -126,3 +126,8 @@ def prep_time_by_city_and_peak(spark: SparkSession, folder: str) -> DataFrame:
 def prep_time_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return rest.prep_time_by_restaurant(m.current_orders, m.restaurants, m.delivery_events)
+
+
+def late_share_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return rest.late_share_by_restaurant(m.current_orders, m.restaurants)
