@@ -230,6 +230,84 @@ WHERE partner_id IS NOT NULL AND event_type IN ('ORDER_PICKED_UP', 'ORDER_DELIVE
 GROUP BY 1, 2
 """
 
+def courier_daily_utilisation(events: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Per courier and day: orders delivered, busy minutes (from the courier's first
+    pick-up of each of those orders to its first delivery of it, minute boundaries),
+    the first and last event the courier logged that day, the span between them and
+    the busy share of that span — fleet capacity by city, pooled account included.
+
+    Only events that name a courier and belong to a known order count; the day of
+    a trip is the day of its delivery.  Trips are first reduced per (courier,
+    order), so a pooled account's events spread over many tasks; both per-day
+    results are aggregated before they meet, and the courier's city (the lowest
+    city id listed for it) is attached last.
+    """
+    e = (
+        events.where(F.col("partner_id").isNotNull())
+        .join(orders.select("order_id"), "order_id", "left_semi")
+        .select("partner_id", "order_id", "event_type", "event_timestamp")
+    )
+    trips = (
+        e.where(F.col("event_type").isin("ORDER_PICKED_UP", "ORDER_DELIVERED"))
+        .groupBy("partner_id", "order_id")
+        .agg(
+            F.min(F.when(F.col("event_type") == "ORDER_PICKED_UP", F.col("event_timestamp"))).alias("_picked"),
+            F.min(F.when(F.col("event_type") == "ORDER_DELIVERED", F.col("event_timestamp"))).alias("_delivered"),
+        )
+        .where(F.col("_delivered").isNotNull())
+    )
+    busy = F.when(F.col("_picked") <= F.col("_delivered"), minutes_crossed("_picked", "_delivered"))
+    work = trips.groupBy("partner_id", F.to_date("_delivered").alias("day")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.coalesce(F.sum(busy), F.lit(0)).cast("bigint").alias("busy_minutes"),
+    )
+    span = e.where(F.col("event_timestamp").isNotNull()).groupBy(
+        "partner_id", F.to_date("event_timestamp").alias("day")
+    ).agg(
+        F.min("event_timestamp").alias("first_event_at"),
+        F.max("event_timestamp").alias("last_event_at"),
+    )
+    home = couriers.groupBy("partner_id").agg(F.min("city_id").alias("city_id"))
+    span_minutes = minutes_crossed("first_event_at", "last_event_at")
+    return (
+        span.join(work, ["partner_id", "day"], "left")
+        .join(home, "partner_id", "left")
+        .select(
+            "partner_id",
+            "city_id",
+            "day",
+            F.coalesce("delivered_orders", F.lit(0)).cast("bigint").alias("delivered_orders"),
+            F.coalesce("busy_minutes", F.lit(0)).cast("bigint").alias("busy_minutes"),
+            "first_event_at",
+            "last_event_at",
+            span_minutes.alias("span_minutes"),
+            pct(F.coalesce("busy_minutes", F.lit(0)), span_minutes).alias("utilisation_pct"),
+        )
+    )
+
+
+COURIER_DAILY_UTILISATION_SQL = f"""
+WITH {q.CUR},
+e AS (SELECT partner_id, order_id, event_type, event_timestamp FROM delivery_events
+      WHERE partner_id IS NOT NULL AND order_id IN (SELECT order_id FROM cur)),
+t AS (SELECT partner_id, order_id,
+             min(event_timestamp) FILTER (WHERE event_type = 'ORDER_PICKED_UP') AS p,
+             min(event_timestamp) FILTER (WHERE event_type = 'ORDER_DELIVERED') AS d
+      FROM e WHERE event_type IN ('ORDER_PICKED_UP', 'ORDER_DELIVERED') GROUP BY 1, 2),
+w AS (SELECT partner_id, d::DATE AS day, count(*) AS n,
+             coalesce(sum(CASE WHEN p <= d THEN {q.minutes_crossed('p', 'd')} END), 0) AS busy
+      FROM t WHERE d IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT partner_id, event_timestamp::DATE AS day, min(event_timestamp) AS f, max(event_timestamp) AS l
+      FROM e WHERE event_timestamp IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT partner_id, min(city_id) AS city_id FROM couriers GROUP BY 1)
+SELECT s.partner_id, h.city_id, s.day, coalesce(w.n, 0)::BIGINT AS delivered_orders,
+       coalesce(w.busy, 0)::BIGINT AS busy_minutes, f AS first_event_at, l AS last_event_at,
+       {q.minutes_crossed('f', 'l')} AS span_minutes,
+       {q.pct('coalesce(w.busy, 0)', q.minutes_crossed('f', 'l'))} AS utilisation_pct
+FROM s LEFT JOIN w USING (partner_id, day) LEFT JOIN h USING (partner_id)
+"""
+
+
 LAG_BANDS = ("UNDER_1_MIN", "UNDER_10_MIN", "UNDER_1_HOUR", "LATER")
 
 

@@ -41,6 +41,11 @@ def courier_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     return dlv.courier_hourly_load(m.delivery_events, m.current_orders)
 
 
+def courier_daily_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return dlv.courier_daily_utilisation(m.delivery_events, m.current_orders, m.couriers)
+
+
 def event_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return dlv.event_arrival_lag(Marketplace(spark, folder).delivery_events)
 

@@ -65,6 +65,7 @@ CASES = [
     (po.milestone_coverage, delivery.MILESTONE_COVERAGE_SQL),
     (po.lifecycle_stage_times, delivery.LIFECYCLE_STAGE_TIMES_SQL),
     (po.courier_hourly_load, delivery.COURIER_HOURLY_LOAD_SQL),
+    (po.courier_daily_utilisation, delivery.COURIER_DAILY_UTILISATION_SQL),
     (po.event_arrival_lag, delivery.EVENT_ARRIVAL_LAG_SQL),
     (po.rating_by_lateness, experience.RATING_BY_LATENESS_SQL),
     (po.issue_mix, experience.ISSUE_MIX_SQL),
