@@ -129,7 +129,10 @@ def publish_tables(
     ``fmt`` is ``parquet`` (typed) or ``csv`` (headered text, nested columns as
     JSON, readable with :func:`platewise.sources.read_csv_export`).  Returns per
     table the violations found against it and whether it was published.
-    Publishing is all or nothing.
+    Publishing is all or nothing: the tables are written first and the marker
+    ``<out>/_published`` (one JSON row per table with its format) last, so a run
+    that fails part way leaves no marker and readers that require it never see
+    a partial set (see :func:`published_tables`).
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported publish format: {fmt}")
@@ -147,12 +150,26 @@ def publish_tables(
                 df.write.parquet(f"{out.rstrip('/')}/{t}")
 
         run_writes([lambda t=t: write(t) for t in TABLE_NAMES])
+        spark.createDataFrame([(t, fmt) for t in TABLE_NAMES], "table_name string, format string").coalesce(
+            1
+        ).write.json(f"{out.rstrip('/')}/_published")
     return spark.createDataFrame(
         [(r.table_name, r.violations, clean) for r in counts],
         "table_name string, violations bigint, published boolean",
     )
 
 
+def published_tables(spark: SparkSession, out: str) -> list[str]:
+    """Tables of a completed publication under ``out``; empty when none completed."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        rows = spark.read.schema("table_name string, format string").json(f"{out.rstrip('/')}/_published").collect()
+    except AnalysisException:
+        return []
+    return sorted(r.table_name for r in rows)
+
+
 def _quarantine_predicate_sql(table: str) -> str:
     cols = [key_of(table), *REQUIRED_COLUMNS[table]]
     return " OR ".join(f"{c} IS NULL" for c in dict.fromkeys(cols))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from platewise.contracts import TABLE_NAMES
 from platewise.operators.orders import current_orders
 from platewise.sources import ingest
 from platewise.sources.tables import read_table
@@ -110,6 +111,7 @@ def test_publishing_writes_every_table_when_clean(spark, odd, tmp_path):
     rows = ingest.publish_tables(spark, odd, out, clean).collect()
     assert all(r.published for r in rows)
     assert spark.read.parquet(f"{out}/food_orders").count() == read_table(spark, odd, "food_orders").count()
+    assert ingest.published_tables(spark, out) == sorted(TABLE_NAMES)
 
 
 def test_publishing_as_csv_round_trips_and_withholds_on_violations(spark, odd, tmp_path):
@@ -125,6 +127,7 @@ def test_publishing_as_csv_round_trips_and_withholds_on_violations(spark, odd, t
     rows = ingest.publish_tables(spark, odd, held, dirty, fmt="csv").collect()
     assert [(r.table_name, r.violations, r.published) for r in rows] == [("food_orders", 2, False)]
     assert not os.path.exists(held)
+    assert ingest.published_tables(spark, held) == []
 
 
 def test_late_order_windows_are_aligned_to_the_hour(spark):
