@@ -29,11 +29,17 @@ class Marketplace:
     Nothing is read until a DataFrame is used.  Derived tables (current orders,
     redemptions, financials) are built once per instance, so a job that uses
     them twice refers to the same plan and Spark can reuse its exchanges.
+
+    Current orders are derived from the order feed (one shuffle of every version
+    on order_id).  When a current-order table is maintained by upsert (see
+    :mod:`platewise.sources.upserts`), pass its path as ``current_orders_table``
+    and every report reads that table instead, pruning by order month.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, current_orders_table: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.current_orders_table = current_orders_table
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -50,6 +56,10 @@ class Marketplace:
 
     @cached_property
     def current_orders(self) -> DataFrame:
+        if self.current_orders_table:
+            from platewise.sources.upserts import current_order_table
+
+            return current_order_table(self.spark, self.current_orders_table).read()
         from platewise.operators.orders import current_orders
 
         return current_orders(self.table("food_orders"))

@@ -161,3 +161,20 @@ def test_views_answer_ad_hoc_sql(spark, odd):
     assert "current_orders" in names
     n = spark.sql("SELECT count(*) FROM current_orders").first()[0]
     assert n == spark.sql("SELECT count(DISTINCT order_id) FROM food_orders").first()[0]
+
+
+def test_reports_read_a_maintained_current_order_table(spark, odd, tmp_path):
+    from platewise.operators.marketplace import market_health
+    from platewise.sources import Marketplace
+    from platewise.sources.upserts import merge_order_batches
+
+    path = str(tmp_path / "current")
+    feed = read_table(spark, odd, "food_orders")
+    early, late = feed.where(F.col("updated_at") < "2025-06-01"), feed.where(F.col("updated_at") >= "2025-06-01")
+    merge_order_batches(spark, path, [late, early])
+    kept = Marketplace(spark, odd, current_orders_table=path)
+    derived = Marketplace(spark, odd)
+    assert rows_of_spark(kept.current_orders) == rows_of_spark(derived.current_orders)
+    assert rows_of_spark(market_health(kept.current_orders, kept.cities)) == rows_of_spark(
+        market_health(derived.current_orders, derived.cities)
+    )
