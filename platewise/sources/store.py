@@ -1,10 +1,11 @@
 """A table kept at one row per key and updated by merging batches (an upsert).
 
 Rows are stored as Parquet under ``<path>/data``, split into partitions by a
-stable function of the row (for orders, the order month; for others a hash
-bucket of the key).  A merge rewrites only the partitions its batch touches and
-then commits a new manifest listing, per partition, the folder that holds its
-current rows.  Readers use the latest manifest, so a merge that fails half way
+stable function of the row (for orders, the order month; for events, the event
+month).  A merge rewrites only the partitions its batch touches and then
+commits a new manifest listing, per partition, the folder that holds its
+current rows.  A table whose batches touch keys everywhere is kept instead as a
+log of reduced batches, combined when read and folded by :meth:`KeyedTable.compact`.  Readers use the latest manifest, so a merge that fails half way
 leaves the previous version intact, and a retried merge writes to a fresh
 folder.  Manifests also record the last applied stream epoch, which makes a
 replayed micro-batch a no-op: merges are exactly-once under restarts.
@@ -40,6 +41,13 @@ class KeyedTable:
     must be associative and idempotent on repeated input for merges to be
     order-insensitive.  ``partition`` labels each row; a key must always get the
     same label.
+
+    Without ``partition`` the table is kept as a log of reduced batches: a merge
+    writes only its own batch, whatever keys it touches, and :meth:`read`
+    reduces all batches (one shuffle on the key); :meth:`compact` folds the log
+    into one batch.  Use it when every batch touches keys all over the table,
+    as a stream of new orders' events does, so merges stay proportional to the
+    batch instead of the table.
     """
 
     def __init__(
@@ -48,7 +56,7 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         reduce: Callable[[DataFrame], DataFrame],
-        partition: Callable[[DataFrame], Column],
+        partition: Callable[[DataFrame], Column] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -76,14 +84,40 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current table: one row per key."""
         _, folders, _ = self._manifest()
-        return self._read_parts(folders, folders.keys())
+        rows = self._read_parts(folders, folders.keys())
+        if self.partition is None and len(folders) > 1:
+            return self.reduce(rows).select(*self.schema.fieldNames())
+        return rows
 
     def _read_parts(self, folders: dict[str, str], parts) -> DataFrame:
-        paths = [f"{self.path}/data/{folders[p]}/_part={p}" for p in sorted(parts) if p in folders]
+        if self.partition is None:
+            paths = [f"{self.path}/data/{folders[p]}" for p in sorted(parts) if p in folders]
+        else:
+            paths = [f"{self.path}/data/{folders[p]}/_part={p}" for p in sorted(parts) if p in folders]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def compact(self) -> int:
+        """Fold a log-kept table into one batch; returns the committed version."""
+        if self.partition is not None:
+            return self.version()
+        version, folders, last_epoch = self._manifest()
+        if len(folders) <= 1:
+            return version
+        folder = f"v={version + 1:010d}-{uuid.uuid4().hex}"
+        self.read().write.parquet(f"{self.path}/data/{folder}")
+        self._commit(version + 1, {folder: folder}, last_epoch)
+        return version + 1
+
+    def _commit(self, version: int, entries: dict[str, str], epoch: int | None) -> None:
+        manifest = [(version, p, f, epoch) for p, f in sorted(entries.items())]
+        (
+            self.spark.createDataFrame(manifest, _MANIFEST_SCHEMA)
+            .coalesce(1)
+            .write.json(f"{self.path}/manifest/v={version:010d}-{uuid.uuid4().hex}")
+        )
+
     def merge(self, batch: DataFrame, epoch: int | None = None) -> int:
         """Upsert ``batch``; returns the committed version.
 
@@ -103,6 +137,14 @@ class KeyedTable:
             rows.unpersist()
 
     def _merge_rows(self, rows: DataFrame, version: int, folders: dict[str, str], epoch, last_epoch) -> int:
+        applied = epoch if epoch is not None else last_epoch
+        if self.partition is None:
+            if rows.isEmpty():
+                return version
+            folder = f"v={version + 1:010d}-{uuid.uuid4().hex}"
+            self.reduce(rows).select(*self.schema.fieldNames()).write.parquet(f"{self.path}/data/{folder}")
+            self._commit(version + 1, {**folders, folder: folder}, applied)
+            return version + 1
         labelled = rows.withColumn("_part", self.partition(rows))
         touched = [r[0] for r in labelled.select("_part").distinct().collect()]
         if not touched:
@@ -118,11 +160,5 @@ class KeyedTable:
         entries = dict(folders)
         for p in touched:
             entries[p] = folder
-        applied = epoch if epoch is not None else last_epoch
-        manifest = [(version + 1, p, f, applied) for p, f in sorted(entries.items())]
-        (
-            self.spark.createDataFrame(manifest, _MANIFEST_SCHEMA)
-            .coalesce(1)
-            .write.json(f"{self.path}/manifest/v={version + 1:010d}-{uuid.uuid4().hex}")
-        )
+        self._commit(version + 1, entries, applied)
         return version + 1

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.contracts import EVENT_TYPES, column_names, schema_of
-from platewise.sources.store import KeyedTable, hash_buckets
+from platewise.sources.store import KeyedTable
 
 EVENT_COLUMNS = column_names("delivery_events")
 
@@ -114,8 +114,10 @@ def combine_milestones(df: DataFrame) -> DataFrame:
 
 
 def milestone_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, MILESTONE_SCHEMA, combine_milestones,
-                      lambda df: hash_buckets("order_id", buckets=64))
+    """Per-order milestones kept as a log of per-batch partials: a batch of events
+    touches orders all over the table, so rewriting touched partitions would
+    rewrite nearly everything; reading combines the partials per order."""
+    return KeyedTable(spark, path, MILESTONE_SCHEMA, combine_milestones)
 
 
 def track_milestones(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
@@ -150,8 +152,9 @@ def combine_first_deliveries(df: DataFrame) -> DataFrame:
 
 
 def first_delivery_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, FIRST_DELIVERY_SCHEMA, combine_first_deliveries,
-                      lambda df: hash_buckets("order_id", buckets=64))
+    """Each order's first-arriving delivery, kept as a log of per-batch partials
+    (see :func:`milestone_table`)."""
+    return KeyedTable(spark, path, FIRST_DELIVERY_SCHEMA, combine_first_deliveries)
 
 
 def track_first_deliveries(spark: SparkSession, folder: str, table_path: str, checkpoint: str,

@@ -46,6 +46,28 @@ def test_a_replayed_epoch_is_applied_once(spark, tmp_path):
     assert {r.event_id: r.copies for r in t.read().collect()} == {1: 2, 2: 2}
 
 
+def test_a_log_kept_table_combines_batches_and_compacts(spark, tmp_path):
+    events = table(spark, "delivery_events", [
+        dict(event_id=1, order_id=1, event_type="ORDER_PLACED", event_timestamp=T0),
+        dict(event_id=2, order_id=2, event_type="ORDER_PLACED", event_timestamp=T0),
+    ])
+    later = table(spark, "delivery_events", [
+        dict(event_id=3, order_id=1, event_type="ORDER_DELIVERED", event_timestamp=T0 + dt.timedelta(minutes=30)),
+        dict(event_id=4, order_id=1, event_type="ORDER_PLACED", event_timestamp=T0 - dt.timedelta(minutes=1)),
+    ])
+    t = ev.milestone_table(spark, str(tmp_path / "milestones"))
+    assert t.merge(ev._milestone_partial(events), epoch=0) == 1
+    assert t.merge(ev._milestone_partial(later), epoch=1) == 2
+    assert t.merge(ev._milestone_partial(later), epoch=1) == 2  # a replayed batch changes nothing
+    assert t.merge(ev._milestone_partial(events.limit(0)), epoch=2) == 2  # an empty batch adds no version
+    want = {1: (T0 - dt.timedelta(minutes=1), T0 + dt.timedelta(minutes=30), 3), 2: (T0, None, 1)}
+    got = {r.order_id: (r.placed_at, r.delivered_at, r.events) for r in t.read().collect()}
+    assert got == want
+    assert t.compact() == 3
+    assert {r.order_id: (r.placed_at, r.delivered_at, r.events) for r in t.read().collect()} == want
+    assert t.merge(ev._milestone_partial(later), epoch=1) == 3  # the epoch survives compaction
+
+
 def _split_event_log(spark, folder, out, parts=3):
     """Copy the event log into ``parts`` files in receipt order, as a feed would land."""
     log = read_table(spark, folder, "delivery_events")
