@@ -108,22 +108,40 @@ KEY_MILESTONES = ("PARTNER_ASSIGNED", "ORDER_PICKED_UP", "ORDER_DELIVERED", "ORD
 def milestone_coverage(events: DataFrame, orders: DataFrame) -> DataFrame:
     """For four key milestones: orders with the event and their share of all orders.
 
-    Always four rows; a milestone no order reached shows 0.  The order total is
-    a scalar subquery, not a join.
+    Always four rows; a milestone no order reached shows 0.  The per-milestone
+    counts and the order total are aggregated separately, folded into one row by
+    a global aggregate over those few rows, and spread back to one row per
+    milestone, so the whole report is one lazy plan with no join.
     """
-    spark = events.sparkSession
-    names = spark.createDataFrame([(t,) for t in KEY_MILESTONES], "event_type string")
-    counts = (
+    known = orders.select("order_id")
+    hits = (
         events.where(F.col("event_type").isin(list(KEY_MILESTONES)))
         .select("order_id", "event_type")
-        .join(orders.select("order_id"), "order_id", "left_semi")
+        .join(known, "order_id", "left_semi")
         .groupBy("event_type")
-        .agg(F.count_distinct("order_id").alias("orders_with_event"))
+        .agg(F.count_distinct("order_id").alias("n"))
+        .select("event_type", "n", F.lit(None).cast("bigint").alias("_total"))
+    )
+    total = known.agg(F.count(F.lit(1)).alias("_total")).select(
+        F.lit(None).cast("string").alias("event_type"), F.lit(None).cast("bigint").alias("n"), "_total"
+    )
+    wide = hits.unionByName(total).agg(
+        *[
+            F.coalesce(F.max(F.when(F.col("event_type") == t, F.col("n"))), F.lit(0)).cast("bigint").alias(f"_n{i}")
+            for i, t in enumerate(KEY_MILESTONES)
+        ],
+        F.max("_total").alias("_t"),
+    )
+    per_milestone = F.inline(
+        F.array(
+            *[
+                F.struct(F.lit(t).alias("event_type"), F.col(f"_n{i}").alias("orders_with_event"))
+                for i, t in enumerate(KEY_MILESTONES)
+            ]
+        )
     )
-    total = orders.select(F.count(F.lit(1))).scalar()
-    n = F.coalesce(F.col("orders_with_event"), F.lit(0)).cast("bigint")
-    return F.broadcast(names).join(counts, "event_type", "left").select(
-        "event_type", n.alias("orders_with_event"), pct(n, total).alias("coverage_pct")
+    return wide.select(per_milestone, "_t").select(
+        "event_type", "orders_with_event", pct("orders_with_event", "_t").alias("coverage_pct")
     )
 
 
