@@ -10,14 +10,28 @@ from pyspark.sql import functions as F
 # well under a hundred megabytes per executor.
 BROADCAST_MAX_ROWS = 500_000
 
+# Outcomes of earlier checks, by application and plan, so reports that read the
+# same dimension in one session count it once.  Plans are confirmed equal with
+# ``sameSemantics``, never by hash alone.
+_checked: dict[tuple[str, int, int], list[tuple[DataFrame, bool]]] = {}
+_CHECKED_LIMIT = 1024
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else ``df`` as is.
 
     The check reads at most ``max_rows + 1`` rows, so it is one short job however
-    large the input grows.  Beyond the bound the join is planned normally: a
+    large the input grows; its outcome is remembered for the same plan within
+    the same application.  Beyond the bound the join is planned normally: a
     shuffle join on the key, which adaptive execution may still turn into a
     broadcast from measured sizes, and whose hot partitions it splits.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    seen = _checked.setdefault(key, [])
+    small = next((outcome for other, outcome in seen if other.sameSemantics(df)), None)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_checked) >= _CHECKED_LIMIT:
+            _checked.clear()
+        _checked.setdefault(key, []).append((df, small))
+    return F.broadcast(df) if small else df
