@@ -65,17 +65,27 @@ def combine_event_copies(df: DataFrame) -> DataFrame:
              F.col("copies").cast("bigint").alias("copies"))
 
 
-def event_table(spark: SparkSession, path: str) -> KeyedTable:
+# Partition label formats of the event table by period of event time.
+EVENT_PERIODS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+
+
+def event_table(spark: SparkSession, path: str, period: str = "month") -> KeyedTable:
+    """The deduplicated event table, partitioned by event ``period`` (``month`` or ``day``).
+
+    A merge rewrites the periods its batch touches; with a frequent trigger over
+    a large log, ``day`` keeps that rewrite to the last day or two.
+    """
+    fmt = EVENT_PERIODS[period]
     return KeyedTable(
         spark, path, EVENT_TABLE_SCHEMA, combine_event_copies,
-        lambda df: F.coalesce(F.date_format("event_timestamp", "yyyy-MM"), F.lit("unknown")),
+        lambda df: F.coalesce(F.date_format("event_timestamp", fmt), F.lit("unknown")),
     )
 
 
 def ingest_events(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
-                  files_per_batch: int | None = None) -> DataFrame:
+                  files_per_batch: int | None = None, period: str = "month") -> DataFrame:
     """Stream the event log into the deduplicated event table and return the table."""
-    table = event_table(spark, table_path)
+    table = event_table(spark, table_path, period)
     _run(
         event_stream(spark, folder, files_per_batch=files_per_batch),
         table,

@@ -44,6 +44,10 @@ def test_a_replayed_epoch_is_applied_once(spark, tmp_path):
     assert {r.event_id: r.copies for r in t.read().collect()} == {1: 1, 2: 1}
     t.merge(partial, epoch=1)
     assert {r.event_id: r.copies for r in t.read().collect()} == {1: 2, 2: 2}
+    daily = ev.event_table(spark, str(tmp_path / "daily"), period="day")
+    daily.merge(partial, epoch=0)
+    assert os.listdir(tmp_path / "daily" / "data" / os.listdir(tmp_path / "daily" / "data")[0]).count(
+        f"_part={T0:%Y-%m-%d}") == 1
 
 
 def test_a_log_kept_table_combines_batches_and_compacts(spark, tmp_path):
