@@ -502,6 +502,47 @@ def late_share_by_restaurant(
     )
 
 
+def refunds_by_restaurant(
+    orders: DataFrame, refunds: DataFrame, restaurants: DataFrame, minimum_orders: int = 20
+) -> DataFrame:
+    """Per restaurant with at least ``minimum_orders`` current orders: orders, orders
+    with a refund, their share, the refunded amount and refund per order, highest
+    share first — kitchens behind missing-item and quality refunds.
+
+    Refunds are summed per order before they meet the orders (so an order with
+    several refunds counts once), orders are then aggregated per restaurant id,
+    and names are attached last.  Refunds of unknown orders are ignored.
+    """
+    per_order = refunds.groupBy("order_id").agg(
+        F.sum("refund_amount").alias("_amount"), F.lit(True).alias("_refunded")
+    )
+    per_restaurant = (
+        orders.select("order_id", "restaurant_id")
+        .join(per_order, "order_id", "left")
+        .groupBy("restaurant_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.coalesce("_refunded", F.lit(False))).alias("refunded_orders"),
+            F.coalesce(F.sum("_amount"), F.lit(0)).alias("_amount"),
+        )
+    )
+    names = restaurants.groupBy("restaurant_id").agg(F.min("restaurant_name").alias("restaurant_name"))
+    return (
+        per_restaurant.where(F.col("orders") >= minimum_orders)
+        .join(names, "restaurant_id", "left")
+        .select(
+            "restaurant_id",
+            "restaurant_name",
+            "orders",
+            "refunded_orders",
+            pct("refunded_orders", "orders").alias("refund_share_pct"),
+            round2("_amount").alias("refunded_amount"),
+            round2(ratio("_amount", "orders")).alias("refund_per_order"),
+        )
+        .orderBy(F.desc("refund_share_pct"), "restaurant_id")
+    )
+
+
 def prep_time_by_city_and_peak(orders: DataFrame, events: DataFrame, cities: DataFrame) -> DataFrame:
     """Preparation time per city and demand window (``PEAK`` order hours 11–14 and
     18–21, else ``NON_PEAK``): orders, mean, p75, p90 and variance of minutes from
@@ -604,3 +645,16 @@ SELECT s.restaurant_id, n.restaurant_name, n.cuisine_type, delivered_orders, lat
        {q.pct('late_orders', 'delivered_orders')} AS late_share_pct, {q.ratio2('lm', 'late_orders')} AS average_minutes_late
 FROM s LEFT JOIN n USING (restaurant_id)
 """
+
+
+REFUNDS_BY_RESTAURANT_SQL = f"""
+WITH {q.CUR},
+r AS (SELECT order_id, sum(refund_amount) AS amt FROM refunds GROUP BY order_id),
+s AS (SELECT cur.restaurant_id, count(*) AS orders, count(r.order_id) AS refunded_orders, coalesce(sum(r.amt), 0) AS amt
+      FROM cur LEFT JOIN r ON r.order_id = cur.order_id GROUP BY cur.restaurant_id HAVING count(*) >= 20),
+n AS (SELECT restaurant_id, min(restaurant_name) AS restaurant_name FROM restaurants GROUP BY restaurant_id)
+SELECT s.restaurant_id, n.restaurant_name, orders, refunded_orders,
+       {q.pct('refunded_orders', 'orders')} AS refund_share_pct, {q.r2('amt')} AS refunded_amount,
+       {q.ratio2('amt', 'orders')} AS refund_per_order
+FROM s LEFT JOIN n USING (restaurant_id)
+"""

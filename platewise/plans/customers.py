@@ -131,3 +131,8 @@ def prep_time_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
 def late_share_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return rest.late_share_by_restaurant(m.current_orders, m.restaurants)
+
+
+def refunds_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return rest.refunds_by_restaurant(m.current_orders, m.refunds, m.restaurants)

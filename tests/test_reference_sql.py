@@ -60,6 +60,7 @@ CASES = [
     (pc.prep_time_by_city_and_peak, restaurants.PREP_TIME_BY_CITY_AND_PEAK_SQL),
     (pc.prep_time_by_restaurant, restaurants.PREP_TIME_BY_RESTAURANT_SQL),
     (pc.late_share_by_restaurant, restaurants.LATE_SHARE_BY_RESTAURANT_SQL),
+    (pc.refunds_by_restaurant, restaurants.REFUNDS_BY_RESTAURANT_SQL),
     (po.delivery_timeliness, delivery.DELIVERY_TIMELINESS_SQL),
     (po.peak_comparison, delivery.PEAK_COMPARISON_SQL),
     (po.milestone_coverage, delivery.MILESTONE_COVERAGE_SQL),
