@@ -64,3 +64,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_refunds_per_restaurant_add_up_to_refunds_of_known_orders(spark, sf001):
+    from decimal import Decimal
+
+    from platewise.operators.restaurants import refunds_by_restaurant
+
+    m = Marketplace(spark, sf001)
+    rows = refunds_by_restaurant(m.current_orders, m.refunds, m.restaurants, minimum_orders=0).collect()
+    assert sum(r.orders for r in rows) == m.current_orders.count()
+    known = m.refunds.join(m.current_orders.select("order_id"), "order_id", "left_semi")
+    total = known.agg(F.sum("refund_amount")).first()[0] or Decimal(0)
+    assert abs(sum(r.refunded_amount for r in rows) - float(total)) < 0.01 * len(rows) + 0.01
+    assert sum(r.refunded_orders for r in rows) == known.select("order_id").distinct().count()
