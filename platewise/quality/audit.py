@@ -373,10 +373,10 @@ def _copies_rule(df: DataFrame, table: str) -> DataFrame:
     the first column.  Counted as distinct rows minus distinct keys.
     """
     keys = ["order_id", "updated_at"] if table == "food_orders" else [key_of(table)]
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("rows"))
-    distinct_keys = df.select(*keys).distinct().agg(F.count(F.lit(1)).alias("keys"))
-    both = distinct_rows.unionByName(distinct_keys.select(F.col("keys").alias("rows")).withColumn("rows", -F.col("rows")))
-    return both.agg(F.sum("rows").alias("violations")).select(
+    # Distinct rows minus distinct keys, in one pass: each key contributes its
+    # distinct rows beyond the first (a null key is one key, as in DISTINCT).
+    per_key = df.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_key.agg(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("copies_share_key").alias("rule"), "violations"
     )
 
