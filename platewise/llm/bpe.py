@@ -126,7 +126,9 @@ class Codec:
         return b"".join(labels).decode(errors="replace")
 
 
-_codec = lru_cache(maxsize=2)(Codec)
+@lru_cache(maxsize=2)
+def _codec(file: str) -> Codec:
+    return Codec(file)
 
 
 def encode_texts(df: DataFrame, tokenizer: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
