@@ -37,7 +37,7 @@ class _Hashes(dict):
 _hashes = _Hashes()
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers evenly (the finaliser of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -51,7 +51,7 @@ def shingles(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     n = min(WORDS, len(h))
     runs = np.full(max(0, len(h) - n + 1), n, np.uint64)
     for i in range(n):
-        runs = _mix(runs + h[i : len(h) - n + 1 + i])
+        runs = mix(runs + h[i : len(h) - n + 1 + i])
     return np.unique(runs, return_counts=True)
 
 
@@ -82,17 +82,17 @@ def signatures(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         return np.zeros((len(texts), SIZE), np.uint16)
     seed, weight, text = (np.concatenate([p[i] for p in parts]) for i in range(3))
     low, width = (np.concatenate([np.full(len(p[0]), p[i]) for p in parts]) for i in (3, 4))
-    seed, time = _mix(seed), np.zeros(len(seed))
+    seed, time = mix(seed), np.zeros(len(seed))
     while len(seed):
-        seed = _mix(seed + np.uint64(0x9E3779B97F4A7C15))
+        seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
         time = time - np.log(((seed >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53) / width
-        place = _mix(seed ^ np.uint64(0xD1B54A32D192ED03))
+        place = mix(seed ^ np.uint64(0xD1B54A32D192ED03))
         seen = low + (place >> np.uint64(40)).astype(np.int64) % width < weight
         at = text * SIZE + ((place & np.uint64(0xFFFFFFFF)) % np.uint64(SIZE)).astype(np.int64)
         np.minimum.at(registers, at[seen], time[seen])
         going = time < registers.reshape(-1, SIZE).max(1)[text]
         seed, time, text, weight, low, width = (x[going] for x in (seed, time, text, weight, low, width))
-    return (_mix(registers.view(np.uint64)) & np.uint64(0xFFFF)).astype(np.uint16).reshape(-1, SIZE)
+    return (mix(registers.view(np.uint64)) & np.uint64(0xFFFF)).astype(np.uint16).reshape(-1, SIZE)
 
 
 def _words(text: str | None) -> list[str]:
