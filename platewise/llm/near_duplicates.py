@@ -132,11 +132,13 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, "a binary, b binary")
 
 
-def _across(members: DataFrame) -> DataFrame:
+def _across(members: DataFrame, to_largest: bool) -> DataFrame:
     """Likely pairs between different components of the same bucket.
 
     Members of a bucket are dealt into blocks, and each pair of blocks is compared by one
-    task. Of the partners that a node has in another component only the likeliest is given.
+    task. With ``to_largest`` the others are compared with the largest component only, and the
+    three likeliest partners of each are given: at most three pairs a member. Otherwise a
+    member gets its likeliest partner in every other component.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("top").alias("low"), F.max("top").alias("high"))
     open_ = members.join(sizes.where("low != high"), "bucket")
@@ -159,7 +161,12 @@ def _across(members: DataFrame) -> DataFrame:
             x = np.frombuffer(b"".join(signed), np.uint16).reshape(-1, SIZE)
             _, top = np.unique(np.array(tops, object), return_inverse=True)
             found = []
-            for i in range(len(nodes) - 1):
+            largest = top == np.bincount(top).argmax()
+            for i in np.flatnonzero(~largest).tolist() if to_largest else ():
+                equal = (x[largest] == x[i]).mean(1)
+                near = np.argsort(-equal, kind="stable")[:3]
+                found += [(nodes[i], nodes[j]) for j in np.flatnonzero(largest)[near[equal[near] >= LEAST_EQUAL]].tolist()]
+            for i in () if to_largest else range(len(nodes) - 1):
                 equal = (x[i + 1 :] == x[i]).mean(1)
                 best: dict[int, int] = {}
                 near = np.flatnonzero((equal >= LEAST_EQUAL) & (top[i + 1 :] != top[i]))
@@ -183,8 +190,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     are left out.
 
     Equal texts count once. In each band's bucket all texts are first compared with one of
-    them, which joins most large groups at a cost of one pair a member; then only members
-    that are still apart are compared with each other.
+    them, which joins most of a large group at a cost of one pair a member. Texts that are
+    still apart are then compared with the largest component in their bucket until none
+    joins it, and at last with each other.
     """
     signed = stored(_sign(df, key, text), "signatures")
     nodes = stored(
@@ -209,10 +217,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     links = stored(_verify(pairs, texts), "verified")
     tops = components(links)
-    members = shared.join(tops, "node", "left").withColumn("top", F.coalesce("top", "node")).join(nodes.select("node", "signature"), "node")
-    more = stored(_verify(_across(members.select("bucket", "node", "top", "signature")), texts), "verified")
-    if not more.isEmpty():
-        tops = components(tops.select(F.col("node").alias("a"), F.col("top").alias("b")).unionByName(more))
+    signed_nodes = nodes.select("node", "signature")
+    to_largest = True
+    while True:
+        members = shared.join(tops, "node", "left").withColumn("top", F.coalesce("top", "node")).join(signed_nodes, "node")
+        members = members.select("bucket", "node", "top", "signature")
+        more = stored(_verify(_across(members, to_largest), texts), "verified")
+        if new := not more.isEmpty():
+            tops = components(tops.select(F.col("node").alias("a"), F.col("top").alias("b")).unionByName(more))
+        if not to_largest:
+            break
+        to_largest = new
 
     placed = nodes.select("node", "row", "n").join(tops, "node", "left").withColumn("top", F.coalesce("top", "node"))
     classes = placed.groupBy("top").agg(F.min("row").alias("first"), F.sum("n").alias("class_size"))
