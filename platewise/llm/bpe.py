@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from platewise.llm.rows import documents, map_rows
-from platewise.llm.words import TextEncoder, Words, packed, special_tokens, tokenizer_file
+from platewise.llm.words import BYTE_CHARACTERS, TextEncoder, Words, packed, special_tokens, tokenizer_file
 
 
 class MergeAutomaton:
@@ -84,14 +84,6 @@ class MergeAutomaton:
         return ids[::-1]
 
 
-def byte_characters() -> list[str]:
-    """The characters that byte-level tokenizer files write for the bytes 0 to 255:
-    visible Latin-1 characters stand for themselves, the others follow from U+0100."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = [b for b in range(256) if b not in shown]
-    return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
-
-
 class Codec:
     """Encodes texts to packed ids and decodes them again."""
 
@@ -113,8 +105,8 @@ class Codec:
                 made += pieces[piece]
             return made
 
-        self.encoder = TextEncoder(Words(encode, limit=300_000), {s: packed([i]) for s, i in specials.items()})
-        byte = {c: b for b, c in enumerate(byte_characters())}
+        self.encoder = TextEncoder(Words(encode, lambda w: packed(automaton.encode(w))), {s: packed([i]) for s, i in specials.items()})
+        byte = {c: b for b, c in BYTE_CHARACTERS.items()}
         self.labels = {i: bytes(byte[c] for c in s) for s, i in model["vocab"].items()}
         self.labels |= {i: s.encode() for s, i in specials.items()}
 

@@ -28,7 +28,8 @@ def frequent_lengths(file: str) -> dict[str, int]:
 @lru_cache(maxsize=2)
 def _counter(file: str, known: tuple) -> TextEncoder:
     t = Tokenizer.from_str(file)
-    words = Words(lambda w: len(t.encode(w, add_special_tokens=False).ids), dict(known))
+    cut = t.model.tokenize
+    words = Words(lambda w: len(t.encode(w, add_special_tokens=False).ids), lambda w: len(cut(w)), dict(known))
     return TextEncoder(words, dict.fromkeys(special_tokens(t), 1))
 
 

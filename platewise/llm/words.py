@@ -6,12 +6,13 @@ follows. Texts may therefore be cut there, and each distinct word encoded once p
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: A space before a character that no Unicode version calls white space.
@@ -19,6 +20,17 @@ _BREAK = re.compile(" (?=[!-~¡-ᙿ⺀-⿯぀-﷿])")
 _TAIL = ".,;:!?#*$%&|<>"
 
 
+def _byte_characters() -> list[str]:
+    """The characters that byte-level tokenizer files write for the bytes 0 to 255:
+    visible Latin-1 characters stand for themselves, the others follow from U+0100."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
+
+
+BYTE_CHARACTERS = dict(enumerate(_byte_characters()))
+
+
 class _Blank(Exception):
     """A word of white space only, which may belong to a longer run."""
 
@@ -26,16 +38,33 @@ class _Blank(Exception):
 class Words(dict):
     """What each word that follows a space encodes to, computed at its first use.
 
-    Holds at most ``limit`` words besides ``known``; it starts anew when full.
+    ``encode`` takes any text, ``encode_letters`` the tokenizer's characters for a space and
+    letters, which are always one pre-token. Besides ``known`` at most twice ``limit`` words are
+    held: when that many are new, those not used since the last time are dropped.
     """
 
-    def __init__(self, encode: Callable, known: dict | None = None, limit: int = 400_000):
+    def __init__(self, encode: Callable, encode_letters: Callable, known: dict | None = None, limit: int = 300_000):
         super().__init__(known or {})
-        self.encode, self.known, self.limit, self.tails = encode, known or {}, limit, {}
+        self.encode, self.encode_letters, self.known, self.limit = encode, encode_letters, known or {}, limit
+        self.before, self.tails = {}, {}
 
     def __missing__(self, word: str):
+        made = self.before.get(word)
+        if made is None:
+            made = self._make(word)
+        if len(word) <= 64:
+            if len(self) > self.limit + len(self.known):
+                self.before = dict(self)
+                self.clear()
+                self.update(self.known)
+            self[word] = made
+        return made
+
+    def _make(self, word: str):
         if not word or word.isspace():
             raise _Blank
+        if word.isalpha():
+            return self.encode_letters("Ġ" + word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
         stem = word.rstrip(_TAIL)
         if len(stem) < len(word) and stem.isalpha():  # letters, then punctuation: two pre-tokens
             tail = word[len(stem) :]
@@ -43,15 +72,8 @@ class Words(dict):
                 if len(self.tails) > 10_000:
                     self.tails.clear()
                 self.tails[tail] = self.encode(tail)
-            made = self[stem] + self.tails[tail]
-        else:
-            made = self.encode(" " + word)
-        if len(word) <= 64:
-            if len(self) > self.limit + len(self.known):
-                self.clear()
-                self.update(self.known)
-            self[word] = made
-        return made
+            return self[stem] + self.tails[tail]
+        return self.encode(" " + word)
 
     def parts(self, text: str) -> list:
         """The encodings of a text's words, in order."""
@@ -87,7 +109,12 @@ def tokenizer_file(path: str | None) -> str:
     """The text of a tokenizer file; by default byte_bpe_50k.json in ``TOKENIZER_DIR``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as f:
-        return f.read()
+        text = f.read()
+    parts = json.loads(text)
+    cut = parts["pre_tokenizer"] or {}
+    if parts["normalizer"] or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or not cut.get("use_regex", True):
+        raise ValueError(f"{path} is not a plain byte-level tokenizer")
+    return text
 
 
 def special_tokens(tokenizer: Tokenizer) -> dict[str, int]:
@@ -99,12 +126,15 @@ def special_tokens(tokenizer: Tokenizer) -> dict[str, int]:
 
 def packed(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    return pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
 def id_encoder(file: str) -> TextEncoder:
     """Encodes to packed ids. One for each worker and tokenizer, so tasks share its words."""
     t = Tokenizer.from_str(file)
-    words = Words(lambda w: packed(t.encode(w, add_special_tokens=False).ids))
+    cut = t.model.tokenize
+    words = Words(
+        lambda w: packed(t.encode(w, add_special_tokens=False).ids), lambda w: packed([x.id for x in cut(w)])
+    )
     return TextEncoder(words, {s: packed([i]) for s, i in special_tokens(t).items()})
