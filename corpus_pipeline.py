@@ -13,19 +13,20 @@ from platewise.llm.rows import documents
 from platewise.llm.scratch import stored
 
 
-#: Takes a whole document through an operator as the key of its row.
-DOCUMENT = F.struct("*").alias("document")
+def _whole(docs: DataFrame) -> DataFrame:
+    """Every document as the key of its own text, to take it through an operator."""
+    return docs.selectExpr("struct(*) AS document", "text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any language: no letters, or no clear winner among languages."""
-    found = language_id.identify(docs.select(DOCUMENT, "text"), language_id.train(docs), "document")
+    found = language_id.identify(_whole(docs), language_id.train(docs), "document")
     return found.where("lang_pred != 'und' and score >= 0.5").select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality_rules.judge_quality(docs.select(DOCUMENT, "text"), key="document").where("kept").select("document.*")
+    return quality_rules.judge_quality(_whole(docs), key="document").where("kept").select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
