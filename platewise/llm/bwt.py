@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Bytes of text whose transform is built by sorting; larger texts are merged from such shards.
-SHARD = 1 << 16
+SHARD = 1 << 15
 
 
 def _sort_rotations(code: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -56,7 +56,7 @@ def repeated_windows(strings: list[bytes], size: int) -> list[np.ndarray]:
         sorted_.append(a + _sort_rotations(code[a:b], start[a:b] - a, length[a:b]))
     places = np.concatenate(sorted_)
     transform = before[places]
-    shard = np.repeat(np.arange(len(sorted_), dtype=np.uint16), [len(s) for s in sorted_])
+    shard = np.repeat(np.arange(len(sorted_), dtype=np.uint8 if len(sorted_) < 256 else np.uint16), [len(s) for s in sorted_])
 
     read, run = np.empty_like(transform), np.zeros(len(text), np.int32)
     for _ in range(size // 2):

@@ -26,8 +26,9 @@ from platewise.llm.scratch import stored
 ANCHOR = 32
 #: A run of windows in a document is kept as start * RUN + number of windows.
 RUN = 1 << 12
-#: Bytes whose transforms are merged at once; larger batches hold a single anchor.
-BATCH = 4_000_000
+#: Bytes whose transforms are merged at once, so that the work stays in the processor's cache;
+#: larger batches hold a single anchor.
+BATCH = 250_000
 _BASE = 0x9E3779B97F4A7C15
 
 
