@@ -147,7 +147,9 @@ def attribute_promotions(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     raw = F.when(kind == "PERCENTAGE", pct_amount).when(
         kind == "FIXED_AMOUNT", F.col("discount_value")
     )
-    amount = F.round(F.least(raw, F.col("discount_amount")), 2).cast("decimal(10,2)")
+    # ``least`` passes over nulls, but an unknown discount type redeems nothing.
+    capped = F.when(raw.isNotNull(), F.least(raw, F.col("discount_amount")))
+    amount = F.round(capped, 2).cast("decimal(10,2)")
     return (
         pairs.select("order_id", "promotion_id", amount.alias("amount"))
         .where(F.col("amount") > 0)

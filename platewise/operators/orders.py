@@ -197,3 +197,65 @@ def order_milestones(events: DataFrame, milestones: dict[str, str] = MILESTONES)
             ]
         )
     )
+
+
+def order_base(
+    orders: DataFrame, cities: DataFrame, diners: DataFrame, restaurants: DataFrame
+) -> DataFrame:
+    """Every order with attributes of its market, city, diner and restaurant.
+
+    The starting point of ad-hoc analysis: all columns of ``orders`` stay, no order is lost
+    or repeated, and a null or unknown id leaves its attributes null.
+    """
+    countries = cities.groupBy("market_id").agg(F.min("country").alias("country"))
+    places = cities.select("city_id", "city_name", "urban_tier")
+    people = diners.select(
+        "user_id", "acquisition_channel", "is_mobility_user", "membership_status", "signup_timestamp"
+    )
+    kitchens = restaurants.select("restaurant_id", "restaurant_name", "cuisine_type", "price_band")
+    base = orders
+    for side, key in ((countries, "market_id"), (places, "city_id"), (people, "user_id"), (kitchens, "restaurant_id")):
+        base = base.join(side.dropDuplicates([key]), key, "left")
+    added = [c for side in (countries, places, people, kitchens) for c in side.columns[1:]]
+    return base.select(*orders.columns, *added)
+
+
+ORDER_BASE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+mk AS (SELECT market_id, min(country) AS country FROM cities GROUP BY market_id)
+SELECT cur.*, mk.country, c.city_name, c.urban_tier, d.acquisition_channel, d.is_mobility_user,
+       d.membership_status, d.signup_timestamp, r.restaurant_name, r.cuisine_type, r.price_band
+FROM cur LEFT JOIN mk USING (market_id) LEFT JOIN cities c ON c.city_id = cur.city_id
+LEFT JOIN (SELECT DISTINCT ON (user_id) * FROM diners) d ON d.user_id = cur.user_id
+LEFT JOIN (SELECT DISTINCT ON (restaurant_id) * FROM restaurants) r ON r.restaurant_id = cur.restaurant_id
+"""
+
+
+def item_order_summary(order_lines: DataFrame) -> DataFrame:
+    """Basket lines reduced to one row per order: lines, units, value, missing and substituted.
+
+    Rows with one order_item_id are copies and count once. Missing lines stay in the
+    totals; only the status decides what is missing or substituted.
+    """
+    status = F.upper(F.trim("item_status"))
+    return (
+        order_lines.select("order_item_id", "order_id", "quantity", "unit_price", "item_status")
+        .dropDuplicates(["order_item_id"])
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(18,2)").alias("item_value"),
+            F.count_if(status == "MISSING").alias("missing_lines"),
+            F.count_if(status == "SUBSTITUTED").alias("substituted_lines"),
+        )
+    )
+
+
+ITEM_ORDER_SUMMARY_SQL = """
+SELECT order_id, count(*) AS lines, sum(quantity)::BIGINT AS units,
+       sum(quantity * unit_price)::DECIMAL(18,2) AS item_value,
+       count_if(upper(trim(item_status)) = 'MISSING') AS missing_lines,
+       count_if(upper(trim(item_status)) = 'SUBSTITUTED') AS substituted_lines
+FROM (SELECT DISTINCT ON (order_item_id) * FROM order_lines) GROUP BY order_id
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import derive
 from platewise.operators import marketplace as ops
+from platewise.operators import orders
 from platewise.sources import Marketplace
 
 
@@ -101,3 +102,12 @@ def order_supply_stress(spark: SparkSession, folder: str) -> DataFrame:
 def assign_zones(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return derive.assign_zones(m.diners, m.cities)
+
+
+def order_base(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return orders.order_base(m.current_orders, m.cities, m.diners, m.restaurants)
+
+
+def item_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.item_order_summary(Marketplace(spark, folder).order_lines)

@@ -369,10 +369,12 @@ def marketplace_validation(
 def _copies_rule(df: DataFrame, table: str) -> DataFrame:
     """Rows sharing the key that are not exact copies of each other.
 
-    For food_orders the key is (order_id, updated_at); for the child logs it is
-    the first column.  Counted as distinct rows minus distinct keys.
+    For food_orders the key is (order_id, updated_at), for delivery_events
+    (event_id, received_at), as an event may be delivered again later; for the other
+    child logs it is the first column.  Counted as distinct rows minus distinct keys.
     """
-    keys = ["order_id", "updated_at"] if table == "food_orders" else [key_of(table)]
+    versions = {"food_orders": ["order_id", "updated_at"], "delivery_events": ["event_id", "received_at"]}
+    keys = versions.get(table, [key_of(table)])
     # Distinct rows minus distinct keys, in one pass: each key contributes its
     # distinct rows beyond the first (a null key is one key, as in DISTINCT).
     per_key = df.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))

@@ -7,8 +7,9 @@ commits a new manifest listing, per partition, the folder that holds its
 current rows.  A table whose batches touch keys everywhere is kept instead as a
 log of reduced batches, combined when read and folded by :meth:`KeyedTable.compact`.  Readers use the latest manifest, so a merge that fails half way
 leaves the previous version intact, and a retried merge writes to a fresh
-folder.  Manifests also record the last applied stream epoch, which makes a
-replayed micro-batch a no-op: merges are exactly-once under restarts.
+folder.  A merge that finds another one committed meanwhile fails instead of
+dropping it.  Manifests also record the last applied epoch of each stream, which
+makes a replayed micro-batch a no-op: merges are exactly-once under restarts.
 
 Nothing is ever deleted or overwritten; superseded folders can be removed by
 the table's owner after its readers have moved on.
@@ -33,6 +34,10 @@ def hash_buckets(*keys: str, buckets: int = 64) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
 
 
+class ConcurrentMerge(RuntimeError):
+    """Another merge was committed since this one began; repeat it."""
+
+
 class KeyedTable:
     """One row per key, maintained by :meth:`merge`.
 
@@ -64,18 +69,19 @@ class KeyedTable:
         self.reduce = reduce
         self.partition = partition
 
-    def _manifest(self) -> tuple[int, dict[str, str], int | None]:
+    def _manifest(self) -> tuple[int, dict[str, str], dict[str, int]]:
         try:
             m = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self.path}/manifest")
             latest = m.agg(F.max("version")).first()[0]
-        except AnalysisException:
-            return 0, {}, None
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, {}, {}
         if latest is None:
-            return 0, {}, None
+            return 0, {}, {}
         rows = m.where(F.col("version") == latest).collect()
         folders = {r["part"]: r["folder"] for r in rows if r["part"] is not None}
-        epochs = [r["epoch"] for r in rows if r["epoch"] is not None]
-        return int(latest), folders, (max(epochs) if epochs else None)
+        return int(latest), folders, {r["folder"]: r["epoch"] for r in rows if r["part"] is None}
 
     def version(self) -> int:
         """The latest committed version (0 when the table is empty)."""
@@ -102,42 +108,44 @@ class KeyedTable:
         """Fold a log-kept table into one batch; returns the committed version."""
         if self.partition is not None:
             return self.version()
-        version, folders, last_epoch = self._manifest()
+        version, folders, epochs = self._manifest()
         if len(folders) <= 1:
             return version
         folder = f"v={version + 1:010d}-{uuid.uuid4().hex}"
         self.read().write.parquet(f"{self.path}/data/{folder}")
-        self._commit(version + 1, {folder: folder}, last_epoch)
+        self._commit(version + 1, {folder: folder}, epochs)
         return version + 1
 
-    def _commit(self, version: int, entries: dict[str, str], epoch: int | None) -> None:
-        manifest = [(version, p, f, epoch) for p, f in sorted(entries.items())]
+    def _commit(self, version: int, entries: dict[str, str], epochs: dict[str, int]) -> None:
+        if self.version() != version - 1:
+            raise ConcurrentMerge(f"{self.path} has moved on from version {version - 1}")
+        manifest = [(version, p, f, None) for p, f in sorted(entries.items())]
+        manifest += [(version, None, s, e) for s, e in sorted(epochs.items())]
         (
             self.spark.createDataFrame(manifest, _MANIFEST_SCHEMA)
             .coalesce(1)
             .write.json(f"{self.path}/manifest/v={version:010d}-{uuid.uuid4().hex}")
         )
 
-    def merge(self, batch: DataFrame, epoch: int | None = None) -> int:
+    def merge(self, batch: DataFrame, epoch: int | None = None, stream: str = "") -> int:
         """Upsert ``batch``; returns the committed version.
 
         With ``epoch`` set, a batch whose epoch is not newer than the last
-        committed one has already been applied and is skipped.
+        committed one of the same ``stream`` has already been applied and is skipped.
         """
-        version, folders, last_epoch = self._manifest()
-        if epoch is not None and last_epoch is not None and epoch <= last_epoch:
+        version, folders, epochs = self._manifest()
+        if epoch is not None and epoch <= epochs.get(stream, -1):
             return version
         # The batch is read twice (its partition labels, then the merge); keep it
         # between the two so its upstream work runs once.  Memory and disk, so a
         # large batch spills instead of failing; an executor loss recomputes it.
         rows = batch.select(*self.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self._merge_rows(rows, version, folders, epoch, last_epoch)
+            return self._merge_rows(rows, version, folders, epochs if epoch is None else {**epochs, stream: epoch})
         finally:
             rows.unpersist()
 
-    def _merge_rows(self, rows: DataFrame, version: int, folders: dict[str, str], epoch, last_epoch) -> int:
-        applied = epoch if epoch is not None else last_epoch
+    def _merge_rows(self, rows: DataFrame, version: int, folders: dict[str, str], applied: dict[str, int]) -> int:
         if self.partition is None:
             if rows.isEmpty():
                 return version

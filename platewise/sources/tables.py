@@ -98,10 +98,11 @@ def _csv_schema(table: str):
     )
 
 
-def read_csv_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_csv_export(spark: SparkSession, folder: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read a headered CSV export with its declared schema; an empty field is null.
 
-    Padding inside values is kept, and quoted values may span lines.
+    Padding inside values is kept, and quoted values may span lines
+    with ``multi_line``, which makes one task read each file.
     The header must name the declared columns; a value that does not parse as
     its declared type fails the read.  Diner addresses arrive as JSON text and
     are parsed back into their nested type.
@@ -114,7 +115,7 @@ def read_csv_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(f"{folder.rstrip('/')}/{table}")
     )
     if table == "diners":

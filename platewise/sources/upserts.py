@@ -3,28 +3,22 @@
 Each order_id keeps the version with the greatest ``updated_at``.  Batches may
 arrive in any order or more than once; the table ends the same, because keeping
 the latest version is associative, commutative and idempotent.  The table is
-partitioned by order month, so a batch of recent updates rewrites only recent
-months.
+partitioned by a hash of the order id, the only value that no version of an order
+can change.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platewise.contracts import schema_of
 from platewise.operators.orders import current_orders
-from platewise.sources.store import KeyedTable
-
-
-def order_month(df: DataFrame):
-    """Partition label of an order: the month it was placed (stable across versions)."""
-    return F.coalesce(F.date_format("order_timestamp", "yyyy-MM"), F.lit("unknown"))
+from platewise.sources.store import KeyedTable, hash_buckets
 
 
 def current_order_table(spark: SparkSession, path: str) -> KeyedTable:
     """The persistent current-order table at ``path``."""
-    return KeyedTable(spark, path, schema_of("food_orders"), current_orders, order_month)
+    return KeyedTable(spark, path, schema_of("food_orders"), current_orders, lambda df: hash_buckets("order_id"))
 
 
 def merge_order_batches(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:

@@ -29,16 +29,24 @@ EVENT_COLUMNS = column_names("delivery_events")
 
 def event_stream(spark: SparkSession, folder: str, files: str = "delivery_events*.parquet",
                  files_per_batch: int | None = None) -> DataFrame:
-    """The event log files in ``folder`` as a stream, read with the declared schema."""
-    r = spark.readStream.schema(schema_of("delivery_events")).option("pathGlobFilter", files)
+    """The event log in ``folder`` as a stream, read with the declared schema.
+
+    ``files`` names its exports, each a file or a folder of part files. The read fails
+    if there are none.
+    """
+    pattern = f"{folder.rstrip('/')}/{files}"
+    spark.read.schema(schema_of("delivery_events")).parquet(pattern)
+    r = spark.readStream.schema(schema_of("delivery_events"))
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    return r.parquet(pattern)
 
 
 def _run(stream: DataFrame, table: KeyedTable, partial, checkpoint: str, available_now: bool = True):
     def each(batch: DataFrame, epoch: int):
-        table.merge(partial(batch), epoch)
+        # The query's id is kept in its checkpoint: a restart has the same one, a new stream another.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.merge(partial(batch), epoch, stream)
 
     w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

@@ -6,7 +6,7 @@ import pytest
 
 from platewise.operators import customers, delivery, derive, economics, experience
 from platewise.operators import marketplace as mk
-from platewise.operators import promotions, restaurants, retention
+from platewise.operators import orders, promotions, restaurants, retention
 from platewise.plans import customers as pc
 from platewise.plans import marketplace as pm
 from platewise.plans import operations as po
@@ -28,6 +28,8 @@ CASES = [
     (pm.cuisine_concentration, mk.CUISINE_CONCENTRATION_SQL),
     (pm.market_margin, mk.MARKET_MARGIN_SQL),
     (pm.market_scorecard, mk.MARKET_SCORECARD_SQL),
+    (pm.order_base, orders.ORDER_BASE_SQL),
+    (pm.item_order_summary, orders.ITEM_ORDER_SUMMARY_SQL),
     (pm.price_orders, derive.PRICE_ORDERS_SQL),
     (pm.eligible_promotions, derive.ELIGIBLE_PROMOTIONS_SQL),
     (pm.attribute_promotions, derive.ATTRIBUTE_PROMOTIONS_SQL),

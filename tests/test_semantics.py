@@ -236,3 +236,13 @@ def test_broadcast_is_requested_only_within_the_row_bound(spark):
         assert "BroadcastHashJoin" not in fallback and "SortMergeJoin" in fallback
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_an_unknown_discount_type_redeems_nothing(spark):
+    orders = table(spark, "food_orders", [dict(order_id=1, subtotal=Decimal("40.00"), discount_amount=Decimal("9.00"))])
+    promotions = table(spark, "promotions", [
+        dict(promotion_id=1, discount_type="VOUCHER", discount_value=Decimal("5.00")),
+        dict(promotion_id=2, discount_type="FIXED_AMOUNT", discount_value=Decimal("4.00")),
+    ])
+    found = derive.attribute_promotions(orders, promotions).collect()
+    assert [(r.promotion_id, r.discount_amount) for r in found] == [(2, Decimal("4.00"))]

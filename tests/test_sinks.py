@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,8 @@ from platewise.contracts import TABLE_NAMES
 from platewise.operators.orders import current_orders
 from platewise.sources import ingest
 from platewise.sources.tables import read_table
-from platewise.sources.upserts import current_order_table
+from platewise.sources.store import ConcurrentMerge
+from platewise.sources.upserts import current_order_table, merge_order_batches
 from platewise.streaming import events as ev
 from tests.builders import T0, table
 from tests.compare import rows_of_spark, rows_of_sql
@@ -147,7 +149,7 @@ def test_publishing_as_csv_round_trips_and_withholds_on_violations(spark, odd, t
     out = str(tmp_path / "csv")
     assert all(r.published for r in ingest.publish_tables(spark, odd, out, clean, fmt="csv").collect())
     for name in ("diners", "order_lines"):
-        assert rows_of_spark(read_csv_export(spark, out, name)) == rows_of_spark(read_table(spark, odd, name))
+        assert rows_of_spark(read_csv_export(spark, out, name, multi_line=True)) == rows_of_spark(read_table(spark, odd, name))
     dirty = spark.createDataFrame([("food_orders", "order_totals", 2)], "table_name string, rule string, violations bigint")
     held = str(tmp_path / "held")
     rows = ingest.publish_tables(spark, odd, held, dirty, fmt="csv").collect()
@@ -175,7 +177,7 @@ def test_csv_exports_round_trip_exactly(spark, odd, tmp_path, name):
 
     original = read_table(spark, odd, name)
     write_csv_export(original, str(tmp_path), name)
-    back = read_csv_export(spark, str(tmp_path), name)
+    back = read_csv_export(spark, str(tmp_path), name, multi_line=True)
     assert back.schema == original.schema
     assert rows_of_spark(back) == rows_of_spark(original)
 
@@ -204,3 +206,40 @@ def test_reports_read_a_maintained_current_order_table(spark, odd, tmp_path):
     assert rows_of_spark(market_health(kept.current_orders, kept.cities)) == rows_of_spark(
         market_health(derived.current_orders, derived.cities)
     )
+
+
+def test_a_log_of_part_files_streams_like_a_single_file(spark, odd, tmp_path):
+    folder = str(tmp_path / "exports")
+    log = read_table(spark, odd, "delivery_events")
+    log.repartition(3).write.parquet(f"{folder}/delivery_events.parquet")
+    for track in (ev.ingest_events, ev.track_milestones, ev.track_first_deliveries):
+        run = str(tmp_path / track.__name__)
+        parts, whole = (track(spark, f, f"{run}-{i}/table", f"{run}-{i}/checkpoint") for i, f in enumerate((folder, odd)))
+        assert rows_of_spark(parts) == rows_of_spark(whole) and not parts.isEmpty()
+    with pytest.raises(AnalysisException):
+        ev.event_stream(spark, str(tmp_path))
+
+
+def test_another_stream_is_not_taken_for_a_replay(spark, tmp_path):
+    t = ev.event_table(spark, str(tmp_path / "events"))
+    for stream, event in (("a", 1), ("b", 2), ("a", 3)):
+        one = table(spark, "delivery_events", [dict(event_id=event, order_id=1)])
+        t.merge(ev.combine_event_copies(one.withColumn("copies", F.lit(1).cast("bigint"))), 0, stream)
+    assert {r.event_id for r in t.read().collect()} == {1, 2}
+
+
+def test_a_merge_that_was_overtaken_fails(spark, tmp_path):
+    t = ev.milestone_table(spark, str(tmp_path / "milestones"))
+    batch = ev._milestone_partial(table(spark, "delivery_events", [dict(event_id=1, order_id=1)]))
+    t.merge(batch)
+    with pytest.raises(ConcurrentMerge):
+        t._merge_rows(batch, 0, {}, {})
+
+
+def test_an_order_that_changes_month_stays_one_row(spark, tmp_path):
+    versions = [
+        table(spark, "food_orders", [dict(order_id=1, order_timestamp=T0 + dt.timedelta(days=d), updated_at=T0 + dt.timedelta(days=d))])
+        for d in (0, 40)
+    ]
+    rows = merge_order_batches(spark, str(tmp_path / "orders"), versions).collect()
+    assert [r.updated_at for r in rows] == [T0 + dt.timedelta(days=40)]

@@ -138,8 +138,7 @@ def test_validation_reports_every_table_and_finds_the_dirty_rows(spark, odd):
     assert by_rule[("cities", "launch_before_market")] >= 1  # the exports carry one such city
     assert by_rule[("order_financials", "margin_reconciles")] == 0
     copies = _fetch(odd, "SELECT (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_events)) "
-                         "- (SELECT count(DISTINCT event_id) + max(CASE WHEN event_id IS NULL THEN 1 ELSE 0 END) "
-                         "FROM delivery_events)")[0][0]
+                         "- (SELECT count(*) FROM (SELECT DISTINCT event_id, received_at FROM delivery_events))")[0][0]
     assert by_rule[("delivery_events", "copies_share_key")] == copies
     null_users = _fetch(odd, f"WITH cur AS ({CURRENT_ORDERS_SQL}) SELECT count(*) FROM cur WHERE user_id IS NULL")[0][0]
     assert by_rule[("food_orders", "not_null:user_id")] == null_users
