@@ -24,8 +24,9 @@ def components(links: DataFrame) -> DataFrame:
         links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("top").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("top"))
         moved = links.join(least, "a")
-        links = moved.select("a", F.col("top").alias("b")).unionByName(moved.where("b != top").select(F.col("b").alias("a"), F.col("top").alias("b")))
-        links = stored(links.distinct(), "links")
+        top = F.col("top").alias("b")
+        smaller = moved.where("b != top").select(F.col("b").alias("a"), top)
+        links = stored(moved.select("a", top).unionByName(smaller).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("top")).unionByName(

@@ -82,9 +82,11 @@ def _count_grams(df: DataFrame, depth: int) -> DataFrame:
                 texts[lang].append(_grams(text.encode(), depth))
             for lang, parts in texts.items():
                 gram, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram)), pa.array(gram), pa.array(n)], names=["lang", "gram", "n"])
+                columns = [pa.array([lang] * len(gram)), pa.array(gram), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "n"])
 
-    return df.select("lang", "text").mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = df.select("lang", "text").mapInArrow(run, "lang string, gram long, n long")
+    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 def train(

@@ -20,7 +20,13 @@ BINS_PER_TASK = 100_000
 
 
 def token_pieces(
-    df: DataFrame, tokenizer: str | None = None, size: int = 1024, end: int = 2, with_ids: bool = False, key: str = "doc_id", text: str = "text"
+    df: DataFrame,
+    tokenizer: str | None = None,
+    size: int = 1024,
+    end: int = 2,
+    with_ids: bool = False,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Every text's token ids, closed by ``end``, in pieces of at most ``size`` tokens.
 

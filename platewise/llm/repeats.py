@@ -136,7 +136,8 @@ def _deal_runs(docs: DataFrame, size: int, parts: int) -> DataFrame:
                 runs["anchor"], runs["doc"], runs["hash"], runs["run"] = anchor, doc, same, start * RUN + count
                 runs["twice"] = twice
                 view = memoryview(text)
-                runs["bytes"] = [xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), (start + count + size - 1).tolist())]
+                ends = (start + count + size - 1).tolist()
+                runs["bytes"] = [xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), ends)]
                 found.append(runs)
             if not found:
                 continue
@@ -146,7 +147,8 @@ def _deal_runs(docs: DataFrame, size: int, parts: int) -> DataFrame:
             runs, to = runs[order], to[order]
             cuts = [*np.flatnonzero(np.diff(to, prepend=np.uint64(parts))).tolist(), len(runs)]
             blobs = [_pack(runs[a:b]) for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(to[cuts[:-1]].astype(np.int32)), pa.array(blobs, pa.binary())], names=["part", "runs"])
+            columns = [pa.array(to[cuts[:-1]].astype(np.int32)), pa.array(blobs, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "runs"])
 
     return docs.mapInArrow(run, "part int, runs binary")
 
@@ -189,7 +191,8 @@ def _fetch(docs: DataFrame, open_runs: DataFrame, size: int) -> DataFrame:
                     rows.append((r["anchor"], doc.as_py(), same.as_py(), r["run"], text[start : start + count + size - 1]))
             columns = [*zip(*rows)] or [()] * 5
             kinds = [pa.int64()] * 4 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "doc", "hash", "run", "bytes"])
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["anchor", "doc", "hash", "run", "bytes"])
 
     joined = docs.join(wanted, ["doc", "hash"]).select("doc", "hash", "text", "runs")
     return joined.mapInArrow(run, "anchor long, doc long, hash long, run long, bytes binary")
@@ -222,7 +225,8 @@ def _merge(fetched: DataFrame, size: int, parts: int) -> DataFrame:
         if held:
             result += settle(held)
         for i in range(0, len(result), 50_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*result[i : i + 50_000])], names=["doc", "hash", "run"])
+            columns = [pa.array(c, pa.int64()) for c in zip(*result[i : i + 50_000])]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "hash", "run"])
 
     return fetched.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc long, hash long, run long")
 
