@@ -22,8 +22,8 @@ BANDS, ROWS = 30, 5
 SIZE = BANDS * ROWS
 #: A pair of that similarity has fewer equal registers with a probability below 0.001.
 LEAST_EQUAL = 0.69
-#: Members of a bucket that one task compares with as many others.
-BLOCK = 3000
+#: Characters of text that one task compares with as many others; each text counts for 3,000 more.
+BLOCK = 30_000_000
 
 
 class _Hashes(dict):
@@ -100,20 +100,20 @@ def _words(text: str | None) -> list[str]:
 
 
 def _sign(df: DataFrame, key: str, text: str) -> DataFrame:
-    """For every row its key, a hash of its text, its node (equal for equal words) and signature."""
-    rows = df.select(F.col(key).alias("doc"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    """For every row its key, a hash and the length of its text, its node (equal for equal words) and signature."""
+    rows = df.select(F.col(key).alias("doc"), F.xxhash64(text).alias("hash"), F.length(text).alias("length"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
-                words = [_words(t.as_py()) for t in batch.column(2)]
+                words = [_words(t.as_py()) for t in batch.column(3)]
                 nodes = [xxh3_128_digest(" ".join(w)) if w else None for w in words]
                 signed = signatures([shingles(w) for w in words])
                 made = [pa.array(nodes, pa.binary()), pa.array([s.tobytes() for s in signed], pa.binary())]
-                yield pa.RecordBatch.from_arrays(batch.columns[:2] + made, names=["doc", "hash", "node", "signature"])
+                yield pa.RecordBatch.from_arrays(batch.columns[:3] + made, names=["doc", "hash", "length", "node", "signature"])
 
     kind = dict(rows.dtypes)["doc"]
-    return rows.mapInArrow(run, f"doc {kind}, hash long, node binary, signature binary")
+    return rows.mapInArrow(run, f"doc {kind}, hash long, length int, node binary, signature binary")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,51 +132,96 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, "a binary, b binary")
 
 
-def _across(members: DataFrame, to_largest: bool) -> DataFrame:
-    """Likely pairs between different components of the same bucket.
+def _deal(members: DataFrame) -> DataFrame:
+    """The members of every bucket that holds several components, dealt to tasks.
 
-    Members of a bucket are dealt into blocks, and each pair of blocks is compared by one
-    task. With ``to_largest`` the others are compared with the largest component only, and the
-    three likeliest partners of each are given: at most three pairs a member. Otherwise a
-    member gets its likeliest partner in every other component.
+    Only members outside a bucket's largest component have to be compared: each visits all
+    blocks that the bucket's members are dealt into. Many visitors are dealt into blocks too,
+    and the members copied for each.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("top").alias("low"), F.max("top").alias("high"))
-    open_ = members.join(sizes.where("low != high"), "bucket")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = (
-        open_.withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select(
-            F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
-            "node", "top", "signature", F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("side"),
-        )
+    tops = members.groupBy("bucket", "top").agg(F.sum("weight").alias("w"))
+    sizes = tops.groupBy("bucket").agg(
+        F.sum("w").alias("all"), F.max(F.struct("w", "top")).alias("largest"), F.count("*").alias("tops")
     )
+    sizes = sizes.where("tops > 1").select(
+        "bucket", F.col("largest.top").alias("largest"), F.ceil(F.col("all") / BLOCK).alias("blocks"),
+        F.ceil((F.col("all") - F.col("largest.w")) / BLOCK).alias("visits"),
+    )
+    own, visit = (F.pmod(F.xxhash64("node"), n) for n in ("blocks", "visits"))
+    stays = F.transform(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1), lambda v: F.struct(
+        F.xxhash64("bucket", own, v).alias("task"), F.lit(False).alias("visitor")))
+    calls = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: F.struct(
+        F.xxhash64("bucket", b, visit).alias("task"), F.lit(True).alias("visitor")))
+    places = F.when(F.col("top") == F.col("largest"), stays).otherwise(F.concat(stays, calls))
+    outside = (F.col("top") != F.col("largest")).alias("outside")
+    return members.join(sizes, "bucket").select(F.inline(places), "node", "top", "signature", "band", outside)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
-        for _, group in groupby(rows, key=lambda r: r[0]):
-            _, nodes, tops, signed, _ = zip(*group)
-            if len(set(tops)) < 2:
-                continue
-            x = np.frombuffer(b"".join(signed), np.uint16).reshape(-1, SIZE)
-            _, top = np.unique(np.array(tops, object), return_inverse=True)
-            found = []
-            largest = top == np.bincount(top).argmax()
-            for i in np.flatnonzero(~largest).tolist() if to_largest else ():
-                equal = (x[largest] == x[i]).mean(1)
-                near = np.argsort(-equal, kind="stable")[:3]
-                found += [(nodes[i], nodes[j]) for j in np.flatnonzero(largest)[near[equal[near] >= LEAST_EQUAL]].tolist()]
-            for i in () if to_largest else range(len(nodes) - 1):
-                equal = (x[i + 1 :] == x[i]).mean(1)
-                best: dict[int, int] = {}
-                near = np.flatnonzero((equal >= LEAST_EQUAL) & (top[i + 1 :] != top[i]))
-                for j in near[np.argsort(equal[near])].tolist():
-                    best[top[i + 1 + j]] = i + 1 + j
-                found += [(nodes[i], nodes[j]) for j in best.values()]
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The columns of each task's rows."""
+    rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
+    for _, group in groupby(rows, key=lambda r: r[0]):
+        yield [*zip(*group)]
+
+
+def _likely(columns: list[tuple]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each visitor of a task the members, likeliest first, that may be similar to it,
+    and the component of every row, which the caller may join in between.
+
+    A pair is looked at in the first band that it shares, and two visitors meet once.
+    """
+    _, visitor, nodes, tops, signed, bands, outside = columns[:7]
+    x = np.frombuffer(b"".join(signed), np.uint16).reshape(-1, SIZE)
+    _, top = np.unique(np.array(tops, object), return_inverse=True)
+    _, place = np.unique(np.array(nodes, object), return_inverse=True)
+    visitor, outside = np.array(visitor), np.array(outside)
+    stays = np.flatnonzero(~visitor)
+    there = x[stays]
+    for i in np.flatnonzero(visitor).tolist():
+        equal = (there == x[i]).mean(1)
+        near = np.flatnonzero((equal >= LEAST_EQUAL) & (top[stays] != top[i]) & (~outside[stays] | (place[stays] > place[i])))
+        shared = (there[near] == x[i]).reshape(-1, BANDS, ROWS).all(2)
+        near = near[shared.argmax(1) == bands[i]]
+        yield i, stays[near[np.argsort(-equal[near], kind="stable")]], top
+
+
+def _across(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between different components of the same bucket.
+
+    Every pair whose signatures allow it is compared by its whole multisets, unless links
+    found before in the same task connect it already. Texts are fetched only for members of
+    such pairs, once for each task, so the rows do not grow with the number of pairs.
+    """
+    dealt = _deal(members)
+    kind = "task long, visitor boolean, node binary, top binary, signature binary, band int, outside boolean"
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _groups(batches):
+            wanted = np.zeros(len(columns[0]), bool)
+            for i, near, _ in _likely(columns):
+                wanted[near] = True
+                wanted[i] |= len(near) > 0
+            if wanted.any():
+                kinds = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.bool_()]
+                arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+                names = ["task", "visitor", "node", "top", "signature", "band", "outside"]
+                yield pa.RecordBatch.from_arrays(arrays, names=names).filter(pa.array(wanted))
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _groups(batches):
+            nodes, found = columns[2], []
+            own = lru_cache(maxsize=None)(lambda i: shingles(_words(columns[7][i])))
+            for i, near, top in _likely(columns):
+                for j in near.tolist():
+                    if top[i] != top[j] and similarity(own(i), own(j)) >= SIMILARITY:
+                        found.append((nodes[i], nodes[j]))
+                        top[top == top[j]] = top[i]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found)], names=["a", "b"])
 
-    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a binary, b binary").distinct()
+    likely = stored(dealt.repartition("task").sortWithinPartitions("task").mapInArrow(candidates, kind), "likely")
+    whole = likely.join(texts, "node").select(*likely.columns, "text")
+    return whole.repartition("task").sortWithinPartitions("task").mapInArrow(links, "a binary, b binary")
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -191,13 +236,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     Equal texts count once. In each band's bucket all texts are first compared with one of
     them, which joins most of a large group at a cost of one pair a member. Texts that are
-    still apart are then compared with the largest component in their bucket until none
-    joins it, and at last with each other.
+    still apart are then compared with all others in their bucket that their signatures
+    allow, until links connect them or no pair is left.
     """
     signed = stored(_sign(df, key, text), "signatures")
     nodes = stored(
         signed.where("node is not null").groupBy("node").agg(
-            F.min(F.struct("doc", "hash")).alias("row"), F.min("signature").alias("signature"), F.count("*").alias("n")
+            F.min(F.struct("doc", "hash")).alias("row"), F.min("signature").alias("signature"), F.count("*").alias("n"),
+            F.max("length").alias("length"),
         ),
         "texts",
     )
@@ -205,7 +251,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * step + 1, F.lit(step)))
     )
-    buckets = nodes.select("node", "row", F.explode(bands).alias("bucket"))
+    buckets = nodes.select("node", "row", F.posexplode(bands).alias("band", "bucket"))
     heads = buckets.groupBy("bucket").agg(F.min_by("node", "row").alias("head"), F.count("*").alias("n")).where("n > 1")
     shared = stored(buckets.drop("row").join(heads.drop("n"), "bucket"), "buckets")
     pairs = shared.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
@@ -217,17 +263,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     links = stored(_verify(pairs, texts), "verified")
     tops = components(links)
-    signed_nodes = nodes.select("node", "signature")
-    to_largest = True
-    while True:
-        members = shared.join(tops, "node", "left").withColumn("top", F.coalesce("top", "node")).join(signed_nodes, "node")
-        members = members.select("bucket", "node", "top", "signature")
-        more = stored(_verify(_across(members, to_largest), texts), "verified")
-        if new := not more.isEmpty():
-            tops = components(tops.select(F.col("node").alias("a"), F.col("top").alias("b")).unionByName(more))
-        if not to_largest:
-            break
-        to_largest = new
+    signed_nodes = nodes.select("node", "signature", (F.col("length") + 3000).alias("weight"))
+    members = shared.join(tops, "node", "left").withColumn("top", F.coalesce("top", "node")).join(signed_nodes, "node")
+    more = stored(_across(members, texts), "verified")
+    if not more.isEmpty():
+        tops = components(tops.select(F.col("node").alias("a"), F.col("top").alias("b")).unionByName(more))
 
     placed = nodes.select("node", "row", "n").join(tops, "node", "left").withColumn("top", F.coalesce("top", "node"))
     classes = placed.groupBy("top").agg(F.min("row").alias("first"), F.sum("n").alias("class_size"))

@@ -163,6 +163,31 @@ def test_near_duplicates_by_brute_force(spark):
     assert rows(near_duplicates.near_duplicates(df), "doc_id", "class_id") == Counter(enumerate(top))
 
 
+def test_near_duplicates_find_the_only_link_to_a_large_group(spark):
+    # Each outsider is just below 0.8 to 300 texts and just above it to a single one, which by
+    # its signature is less likely than the others and shares no bucket with it alone.
+    base = [f"w{i}" for i in range(1200)]
+
+    def edited(words, places, by):
+        return [f"{by}{i}" if i in places else w for i, w in enumerate(words)]
+
+    texts = [base, *(edited(base, [7 + k], f"g{k}x") for k in range(300))]
+    for k in range(600):
+        places = range(20 + k % 20, 1180, 41)[:28]
+        partner = edited(edited(base, places[:10], f"o{k}x"), range(places[12] + 20, 1190, 41)[:8], f"p{k}x")
+        outsider = edited(base, places, f"o{k}x")
+        x, y, z = near_duplicates.signatures([near_duplicates.shingles(t) for t in (base, partner, outsider)])
+        alone = (y == z).reshape(-1, near_duplicates.ROWS).all(1) & ~(x == z).reshape(-1, near_duplicates.ROWS).all(1)
+        if 0.7 < (y == z).mean() < (x == z).mean() and not alone.any() and len(texts) < 311:
+            texts += [partner, outsider]
+    assert len(texts) > 302
+    signed = [near_duplicates.shingles(t) for t in texts]
+    for i in range(302, len(texts), 2):
+        assert [j for j in range(len(texts)) if near_duplicates.similarity(signed[i], signed[j]) >= 0.8] == [i - 1, i]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert rows(near_duplicates.near_duplicates(df), "class_id") == {(0,): len(texts)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = ("a b c d e f g h i j " * 3 + "k l m n o").split(), ("a b c d e f g h i j " * 2 + "k l m n o p q").split()
     x, y = near_duplicates.shingles(a), near_duplicates.shingles(b)
