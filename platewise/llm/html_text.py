@@ -33,6 +33,8 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _SIDE = {"nav", "header", "footer", "aside", "form", "menu", "button", "dialog", "address"}
 _MAIN = {"article", "main"}
+#: Their names tell of the page or the topic (``has-sidebar``, ``tag-travel``), not of their own place.
+_WHOLE = {"html", "body", *_MAIN}
 _SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|masthead|footer|side\w*|aside|widget"
     r"|cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscri\w*|sign-?up|login|search|share|sharing|social"
@@ -73,15 +75,19 @@ def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with white space joined and references decoded.
 
     Markup may be broken: end tags that close nothing are passed over, elements left open end
-    with the one around them.
+    with the one around them. Elements around the main text are not at its side, whatever
+    their names: those that hold ``main``, or an article before any other main text.
     """
     found: list[Block] = []
+    around: list[list[_Open]] = []
     opened: list[_Open] = []
     parts: list[str] = []
     links: list[str] = []
     hidden = in_link = 0
+    begun = False
 
     def close() -> None:
+        nonlocal begun
         if parts:
             text = _SPACE.sub(" ", unescape("".join(parts))).strip()
             if text:
@@ -89,10 +95,12 @@ def blocks(html: str) -> list[Block]:
                 labels = [o.label for o in opened if o.label]
                 tags = {o.tag for o in opened}
                 found.append(
-                    Block(text, linked, sum(o.side for o in opened), sum(o.main for o in opened),
+                    Block(text, linked, 0, sum(o.main for o in opened),
                           bool(tags & {"h1", "h2", "h3", "h4", "h5", "h6"}), bool(tags & {"li", "td", "dd", "dt"}),
                           labels[-1] if labels else None)
                 )
+                around.append([*opened])
+                begun |= found[-1].main > 0 and not any(o.side for o in opened)
             parts.clear()
             links.clear()
 
@@ -144,13 +152,19 @@ def blocks(html: str) -> list[Block]:
                     break
         names = " ".join("".join(n) for n in _NAMES.findall(m[3])) if m[3] else ""
         label = re.search(r'data-label="(\w+)"', m[3]) if "data-label" in m[3] else None
+        if tag == "main" or tag == "article" and not begun:
+            for o in opened:
+                o.side = o.tag in _SIDE
+        named = tag not in _WHOLE or tag == "article" and any(o.tag == tag for o in opened)
         opened.append(
-            _Open(tag, tag in _SIDE or bool(names and _SIDE_NAME.search(names)),
+            _Open(tag, tag in _SIDE or bool(named and names and _SIDE_NAME.search(names)),
                   tag in _MAIN or bool(names and _MAIN_NAME.search(names)), label and label[1])
         )
         hidden += tag in _HIDDEN
         in_link += tag == "a"
     close()
+    for block, outer in zip(found, around):
+        block.side = sum(o.side for o in outer)
     return found
 
 

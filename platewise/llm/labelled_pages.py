@@ -17,6 +17,9 @@ _LAYOUTS = [
     <article data-label="text"><h1>{8}</h1><p>{2}</p><p>{90}</p><p>{12}</p></article><footer data-label="rest">{20}</footer>""",
     """<div class="banner" data-label="rest">{5}</div><main data-label="text"><p>{3}</p><p>{45}</p><ul><li>{6}</li><li>{1}</li></ul>
     <div class="share" data-label="rest"><a>{1}</a> <a>{1}</a></div><p>{20}</p></main><footer data-label="rest"><p>{40}</p></footer>""",
+    # Names of the whole page or its topic on elements around the text
+    """<body class="has-sidebar"><header data-label="rest">{4}</header><div class="content sidebar-right"><article class="post tag-travel"
+    data-label="text"><h1>{6}</h1><p>{50}</p><p>{3}</p></article><aside data-label="rest"><p>{20}</p></aside></div></body>""",
     # Adverts, forms, notices and reader comments inside the article
     """<article data-label="text"><h1>{5}</h1><p>{50}</p><div class="advert" data-label="rest">{18}</div><p>{7}</p><p>{33}</p>
     <form data-label="rest"><label>{3}</label><p>{12}</p></form>

@@ -121,6 +121,9 @@ def test_urls_are_judged_by_their_longest_rule(spark):
     ("<nav><a>Home</a></nav><article><h1>On tea</h1><p>Tea &amp; milk.<p>Hot</article><footer>Imprint</footer>", "On tea Tea & milk. Hot"),
     ("<main><p>One  two<br>three</p><div class='comments'><p>I was here first of all</p></div></main>", "One two three"),
     ("<article><p>Kept<script>if (a<b) x('</p>')</script></p></article><form><p>Your name</p></form>", "Kept"),
+    ("<body class='has-sidebar'><article><p>One two</p></article><div class='sidebar'>Three</div>", "One two"),
+    ("<article class='post tag-travel'><p>One two</p></article><div class='comments'><article>Me too</article></div>", "One two"),
+    ("<div class='page with sidebar'><nav>Home</nav><main class='no-header'><p>One two</p></main></div>", "One two"),
     ("<div class='cookie-notice'>We use them</div><article>Plain <b>bold</b>text", "Plain boldtext"),
 ])
 def test_main_text(page, text):
