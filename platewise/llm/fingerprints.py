@@ -1,7 +1,7 @@
 """Fingerprints of documents that show whether, how much and where two texts differ.
 
 A fingerprint is a Merkle tree: leaves are hashes of paragraphs (long ones are cut after
-sentences), each section's hash covers its leaves, and the root's covers all sections. It is
+sentences, and long stretches without these at places set by their characters), each section's hash covers its leaves, and the root's covers all sections. It is
 written as ``root|section:leaf.leaf|section:leaf``.
 """
 
@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -19,6 +20,34 @@ from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 #: A paragraph up to its line break, or a part of it of at least 60 characters up to the
 #: end of a sentence. The parts make up the whole text.
 PART = re.compile(r"[^\n]{1,60}[^\n.!?]*[.!?]*\n?|\n")
+#: The least and most characters of a piece that is cut from a longer part.
+LEAST, MOST = 40, 100
+
+
+def parts(text: str) -> list[str]:
+    """The pieces of a text that have a leaf each, none longer than ``MOST``.
+
+    A longer part is cut behind the character that has, with the three before it, the least
+    hash within reach, so the same cuts are found again soon after an edit.
+    """
+    found: list[str] = []
+    hashes = None
+    end = 0
+    for part in PART.findall(text):
+        start, end = end, end + len(part)
+        if len(part) > MOST:
+            if hashes is None:
+                codes = np.frombuffer(("\0\0\0" + text).encode("utf-32-le", "surrogatepass"), np.uint32)
+                hashes = np.zeros(len(text), np.uint32)
+                for i in range(4):
+                    hashes = (hashes + codes[i : i + len(text)]) * np.uint32(0x9E3779B1)
+                    hashes ^= hashes >> np.uint32(15)
+            while end - start > MOST:
+                cut = start + LEAST + int(hashes[start + LEAST - 1 : start + MOST].argmin())
+                found.append(text[start:cut])
+                start = cut
+        found.append(text[start:end])
+    return found
 
 
 def fingerprint(text: str | None) -> str:
@@ -27,7 +56,7 @@ def fingerprint(text: str | None) -> str:
     A section ends behind a leaf whose hash is divisible by 8, so text that is put in or
     taken out changes only the section that it stands in.
     """
-    leaves = [xxh3_64_intdigest(p.encode("utf-8", "surrogatepass")) for p in PART.findall(text or "")]
+    leaves = [xxh3_64_intdigest(p.encode("utf-8", "surrogatepass")) for p in parts(text or "")]
     sections, start = [], 0
     for i, leaf in enumerate(leaves, 1):
         if leaf % 8 == 0 or i == len(leaves):

@@ -16,7 +16,7 @@ from platewise.llm import (
     bpe, bwt, html_text, language_id, near_duplicates, packing, quality_rules, repeats, token_counts, url_filters, words,
 )
 from platewise.llm.components import components
-from platewise.llm.fingerprints import add_fingerprints, edits, fingerprint, likeness
+from platewise.llm.fingerprints import add_fingerprints, edits, fingerprint, likeness, parts
 
 ODD_TEXTS = [
     (1, "The cat sat on the mat, and the dog didn't.  Twice   spaced\n\n lines \n"),
@@ -245,3 +245,13 @@ def test_fingerprints_locate_edits(odd_texts):
     assert likeness(a, a) == 1 and likeness(a, b) == pytest.approx(39 / 40) and edits(a, b) == ([10], [10])
     assert fingerprint(None) == fingerprint("") and likeness(a, fingerprint("")) == 0
     assert add_fingerprints(odd_texts).columns == ["doc_id", "kept", "hash", "fingerprint"]
+
+
+@pytest.mark.parametrize("letters", ["abcdefgh ", "漢字仮名交文。", "="])
+def test_fingerprints_of_texts_without_sentences(letters):
+    pick = random.Random(5)
+    for n in (400, 18_000):
+        text, other = ("".join(pick.choice(x) for _ in range(n)) for x in (letters, "uvwxyz "))
+        assert "".join(parts(text)) == text
+        assert likeness(fingerprint(text), fingerprint(text[: n // 2] + other[n // 2 :])) == pytest.approx(0.5, abs=0.2)
+        assert likeness(fingerprint(text), fingerprint(text[: n // 3] + "new" + text[n // 3 :])) > (0.5 if n == 400 else 0.9)
