@@ -29,6 +29,8 @@ RUN = 1 << 12
 #: Bytes whose transforms are merged at once, so that the work stays in the processor's cache;
 #: larger batches hold a single anchor.
 BATCH = 250_000
+#: Most bytes of differing runs with one anchor that go to one task as they are.
+HEAVY = 16_000_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -43,6 +45,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return made[0], made[1]
 
 
+def _stretches(text: bytes) -> np.ndarray:
+    """The hashes of all stretches of ``ANCHOR`` bytes."""
+    n = len(text)
+    power, inverse = _powers(1 << max(16, n.bit_length()))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
+    return mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[: n - ANCHOR + 1])
+
+
 def anchored_runs(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The runs of neighbouring windows with one anchor: its hash, the first window's start,
     the number of windows, and whether the run has its anchor twice. Only then can it have
@@ -50,10 +61,7 @@ def anchored_runs(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     n = len(text)
     if n < size:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-    power, inverse = _powers(1 << max(16, n.bit_length()))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
-    least = hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[: n - ANCHOR + 1])
+    least = hashes = _stretches(text)
     reach, wanted = 1, size - ANCHOR + 1
     while reach < wanted:
         step = min(reach, wanted - reach)
@@ -198,17 +206,93 @@ def _fetch(docs: DataFrame, open_runs: DataFrame, size: int) -> DataFrame:
     return joined.mapInArrow(run, "anchor long, doc long, hash long, run long, bytes binary")
 
 
+def _halves(data: bytes, size: int, at: int, width: int) -> list[tuple[int, int, int, int]]:
+    """Split windows that all hold the ``width`` bytes from ``at`` by where these stand in them,
+    so that each half has more bytes in common: its first window, their number, and the
+    place and length of what they all hold. Equal windows fall into the same half."""
+    free, last = size - width, len(data) - size
+    half = (free + 1) // 2
+    cut = min(max(at - half + 1, 0), last + 1)
+    made = [(0, cut, at - half, width + half), (cut, last + 1 - cut, at, size - half + 1)]
+    return [h for h in made if h[1]]
+
+
+def _split(runs: DataFrame, size: int) -> DataFrame:
+    """Halve runs and give each half an anchor of its own. Halves that an earlier document
+    of the same batch has as a whole are known to be repeats (``anchor`` null)."""
+
+    def pieces(anchor: int, data: bytes, at: int | None, width: int) -> Iterator[tuple[int, int, int, int]]:
+        if at is not None:
+            yield 0, len(data) - size + 1, at, width
+            return
+        places = np.flatnonzero(_stretches(data) == np.uint64(anchor % 2**64)).tolist()
+        for before, p in zip([-1, *places], places):  # windows belong to the first anchor in them
+            first, last = max(before + 1, p + ANCHOR - size), min(p, len(data) - size)
+            if first <= last:
+                yield first, last - first + 1, p - first, ANCHOR
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for anchor, doc, same, run_, data, at, width in zip(*(c.to_pylist() for c in batch.columns)):
+                for a, n, p, w in pieces(anchor, data, at, width):
+                    part = data[a : a + n + size - 1]
+                    for first, count, p2, w2 in _halves(part, size, p, w):
+                        own = part[first : first + count + size - 1]
+                        key = xxh3_64_intdigest(part[p2 : p2 + w2], (anchor + (p2 < p)) % 2**64)
+                        place = (run_ // RUN + a + first) * RUN + count
+                        found.add((doc, same, place, key - 2**63, own, p2 - first, w2))
+            rows, seen = [], set()
+            for doc, same, place, key, own, at, width in sorted(found):
+                rows.append((None if own in seen else key, doc, same, place, b"" if own in seen else own, at, width))
+                seen.add(own)
+            kinds = [pa.int64()] * 4 + [pa.binary(), pa.int32(), pa.int32()]
+            arrays = [pa.array(c, k) for c, k in zip([*zip(*rows)] or [()] * 7, kinds)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["anchor", "doc", "hash", "run", "bytes", "at", "width"])
+
+    return runs.mapInArrow(run, "anchor long, doc long, hash long, run long, bytes binary, at int, width int")
+
+
+def _spread(docs: DataFrame, open_runs: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The bytes of runs to compare, and the runs found to be repeats on the way.
+
+    Very many differing runs may share an anchor, as at the edges of a common passage. They
+    are halved until no anchor has too many or all windows with it are equal.
+    """
+
+    def heavy(runs: DataFrame) -> DataFrame:
+        total = runs.groupBy("anchor").agg(F.sum(F.col("run") % RUN + size - 1).alias("n"))
+        return stored(total.where(F.col("n") > HEAVY).select("anchor"), "heavy")
+
+    anchors, known = heavy(open_runs), None
+    if anchors.isEmpty():
+        return _fetch(docs, open_runs, size), known
+    fetched = _fetch(docs, open_runs.join(F.broadcast(anchors), "anchor", "left_anti"), size)
+    hot = _fetch(docs, open_runs.join(F.broadcast(anchors), "anchor", "left_semi"), size)
+    hot = hot.withColumns({"at": F.lit(None).cast("int"), "width": F.lit(0)})
+    while not anchors.isEmpty():
+        halves = stored(_split(hot, size), "halves")
+        repeated = halves.where("anchor is null").select("doc", "hash", "run")
+        known = known.unionByName(repeated) if known else repeated
+        halves = halves.where("anchor is not null")
+        anchors = heavy(halves.where(F.col("width") < size))
+        fetched = fetched.unionByName(halves.join(F.broadcast(anchors), "anchor", "left_anti").select(fetched.columns))
+        hot = halves.join(F.broadcast(anchors), "anchor", "left_semi").select(halves.columns)
+    return fetched, known
+
+
 def _merge(fetched: DataFrame, size: int, parts: int) -> DataFrame:
     """The parts of runs whose windows occur earlier."""
 
     def settle(rows: list[tuple]) -> Iterator[tuple]:
         rows = sorted(set(rows), key=lambda r: r[1:4])
-        first: dict[bytes, int] = {}
+        first: dict[bytes, tuple] = {}
         for r in rows:
-            first.setdefault(r[4], len(first))
+            first.setdefault(r[4], r[1:4])
         found = dict(zip(first, repeated_windows([*first], size)))
         for _, doc, same, run_, data in rows:
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], found[data], [0]])))
+            again = found[data] | (first[data] != (doc, same, run_))
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], again, [0]])))
             for a, b in edges.reshape(-1, 2).tolist():
                 yield doc, same, (run_ // RUN + a) * RUN + b - a
 
@@ -251,7 +335,10 @@ def remove_repeats(
         place["_doc"].alias("doc"), place["_hash"].alias("hash"), F.coalesce(F.col(text), F.lit("")).alias("text")
     )
     runs = stored(_compare_runs(_deal_runs(docs, size, 4 * parts), parts), "runs")
-    merged = _merge(_fetch(docs, runs.where("anchor is not null"), size), size, parts)
+    fetched, known = _spread(docs, runs.where("anchor is not null"), size)
+    merged = _merge(fetched, size, parts)
+    if known:
+        merged = merged.unionByName(known)
     gone = (
         runs.where("anchor is null").select("doc", "hash", "run").unionByName(merged)
         .groupBy(F.col("doc").alias("_doc"), F.col("hash").alias("_hash"))

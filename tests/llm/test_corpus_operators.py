@@ -220,7 +220,9 @@ def test_merged_transforms_find_repeated_windows(monkeypatch):
         assert [x.tolist() for x in bwt.repeated_windows(strings, size)] == want
 
 
-def test_repeats_by_brute_force(spark, empty):
+@pytest.mark.parametrize("heavy", [16_000_000, 3000])
+def test_repeats_by_brute_force(spark, empty, monkeypatch, heavy):
+    monkeypatch.setattr(repeats, "HEAVY", heavy, raising=False)
     pick = random.Random(2)
     passages = ["".join(pick.choice("abcdefghij é") for _ in range(n)) for n in (90, 99, 100, 101, 150, 400)] + ["ab" * 200, "x" * 1500]
     texts = {i: " ".join(pick.choice([*passages, str(pick.random()) * 4]) for _ in range(pick.randint(0, 5))) for i in range(150)}
@@ -239,6 +241,17 @@ def test_repeats_by_brute_force(spark, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_edges_of_a_common_passage_make_no_large_part(spark, monkeypatch):
+    pick, compared, merge = random.Random(6), [], repeats._merge
+    monkeypatch.setattr(repeats, "HEAVY", 10_000, raising=False)
+    monkeypatch.setattr(repeats, "_merge", lambda fetched, *rest: compared.append(fetched) or merge(fetched, *rest))
+    own = ["".join(pick.choice("abcdefgh ") for _ in range(160)) for _ in range(600)]
+    texts = [(i, a + "A passage that " + "0123456789" * 3 + own[0][:90] + b) for i, (a, b) in enumerate(zip(own[1::2], own[2::2]))]
+    found = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
+    assert found.where("size(spans) = 1").count() == len(texts) - 1
+    assert compared[0].groupBy("anchor").agg(F.sum(F.length("bytes")).alias("n")).agg(F.max("n")).first()[0] <= 10_000
+
+
 def test_fingerprints_locate_edits(odd_texts):
     lines = [f"This is line number {i} of a text that nobody has written before.\n" for i in range(40)]
     a, b = fingerprint("".join(lines)), fingerprint("".join(lines[:10] + ["Something else stands here.\n"] + lines[11:]))
