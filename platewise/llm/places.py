@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from platewise.llm.scratch import stored
 
@@ -23,7 +25,9 @@ def numbered(df: DataFrame, order: list[Column], by: str | None = None) -> DataF
     for number, value, n, first in sorted(counts, key=lambda r: r[0]):
         offsets.append((number, value, before.get(value, 0) - first))
         before[value] = before.get(value, 0) + n
-    kind = df.schema[by].dataType.simpleString() if by else "int"
-    shift = df.sparkSession.createDataFrame(offsets, f"_part long, _by {kind}, _shift long")
+    kind = to_arrow_type(df.schema[by].dataType) if by else pa.int32()
+    columns = list(zip(*offsets)) or [()] * 3
+    arrays = [pa.array(c, k) for c, k in zip(columns, (pa.int64(), kind, pa.int64()))]
+    shift = df.sparkSession.createDataFrame(pa.table(arrays, names=["_part", "_by", "_shift"]))
     found = rows.join(F.broadcast(shift), (part == F.col("_part")) & group.eqNullSafe(F.col("_by")))
     return found.select(*df.columns, (F.col("_at") + F.col("_shift")).alias("place"))

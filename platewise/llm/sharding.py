@@ -19,6 +19,11 @@ from platewise.llm.scratch import stored
 LOTS = 1024
 
 
+def _of(values: list[int], shard: str) -> Column:
+    """The shard's entry in a list that has one for each shard."""
+    return F.element_at(F.lit(values), F.col(shard) + 1)
+
+
 def _moves(bundles: DataFrame) -> DataFrame:
     """For each bundle whose neighbours are mostly elsewhere, the shards that hold more of them.
 
@@ -38,24 +43,23 @@ def propagate(bundles: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
     No shard takes in more documents than its quota leaves room for. A link has at most one
     bundle for each shard, however many documents it has, so no join meets a large group.
     """
-    spark = bundles.sparkSession
     for turn in range(rounds):
         load = {r.shard: r.n for r in bundles.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = {s: q - load.get(s, 0) for s, q in enumerate(quotas)}
-        open_shards = spark.createDataFrame([(s, r) for s, r in room.items() if r > 0] or [(-1, 0)], "to int, room long")
-        wishes = _moves(bundles).join(F.broadcast(open_shards), "to").where("n <= room")
+        room = [q - load.get(s, 0) for s, q in enumerate(quotas)]
+        wishes = _moves(bundles).where(F.col("n") <= _of(room, "to"))
         best = wishes.groupBy("link", "part").agg(F.max(F.struct("there", "to", "n")).alias("best"))
         lot = F.pmod(F.xxhash64("link", "part", F.lit(turn)), F.lit(LOTS)).cast("int")
         best = stored(best.select("link", "part", "best.to", "best.n", lot.alias("lot")), "moves")
-        admitted = []
-        for r in sorted(best.groupBy("to", "lot").agg(F.sum("n").alias("n")).collect()):
-            if r.n <= room[r.to]:
-                room[r.to] -= r.n
-                admitted.append((r.to, r.lot))
-        if not admitted:
+        admitted, full = [0] * len(quotas), set()
+        for to, lot, n in sorted(best.groupBy("to", "lot").agg(F.sum("n")).collect()):
+            if to not in full and n <= room[to]:
+                room[to] -= n
+                admitted[to] = lot + 1
+            else:
+                full.add(to)
+        if not any(admitted):
             break
-        allowed = F.broadcast(spark.createDataFrame(admitted, "to int, lot int"))
-        moved = best.join(allowed, ["to", "lot"]).select("link", "part", "to")
+        moved = best.where(F.col("lot") < _of(admitted, "to")).select("link", "part", "to")
         shard = F.coalesce("to", "shard").alias("shard")
         bundles = stored(bundles.join(moved, ["link", "part"], "left").select("link", "part", "n", shard), "bundles")
     return bundles
@@ -67,10 +71,11 @@ def shard_rows(df: DataFrame, link: Column, shards: int = 40, rounds: int = 30,
     Row counts of shards differ by one at most. Rows with an equal ``link`` are neighbours; a
     null links to nothing. A link with more rows than a shard holds fills as few shards as it
     can. Repeated rows and null keys are rows like any other. ``df`` should be narrow: it is
-    stored and sorted. No column of it may be called link, part, shard, slot or place.
+    stored and sorted. Columns of it named shard or slot are replaced.
     """
     start = F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
-    rows = stored(df.select("*", link.alias("link"), start.alias("part")), "rows")
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), link.alias("link"), start.alias("part"))
+    rows = stored(rows, "rows")
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
 
@@ -81,20 +86,20 @@ def shard_rows(df: DataFrame, link: Column, shards: int = 40, rounds: int = 30,
 
     # Rows without neighbours come last, under a shard number of their own.
     rows = rows.join(placed, ["link", "part"], "left").withColumn("shard", F.coalesce("shard", F.lit(shards)))
-    rows = stored(numbered(rows, [F.col("shard"), F.col("link"), F.col(key)], by="shard"), "numbered")
+    rows = stored(numbered(rows, [F.col("shard"), F.col("link"), F.col("key")], by="shard"), "numbered")
     load = {r.shard: r["count"] for r in rows.groupBy("shard").count().collect()}
     used = [min(load.get(s, 0), q) for s, q in enumerate(quotas)] + [0]
     # Rows beyond a quota and rows without neighbours queue for the free places of all shards.
     queued = [0, *accumulate(load.get(s, 0) - used[s] for s in range(shards))]
     free = [0, *accumulate(q - u for q, u in zip(quotas, used))]
 
-    at = lambda values, i: F.element_at(F.lit(values), i + 1)
-    turn = F.when(F.col("place") >= at(used, F.col("shard")), F.col("place") - at(used, F.col("shard")) + at(queued, F.col("shard")))
-    rows = rows.withColumn("turn", turn)
+    beyond = F.col("place") - _of(used, "shard")
+    rows = rows.withColumn("turn", F.when(beyond >= 0, beyond + _of(queued, "shard")))
     to = F.size(F.filter(F.lit(free[1:]), lambda end: end <= F.col("turn")))
     rows = rows.withColumn("to", F.when(F.col("turn").isNotNull(), to))
-    slot = F.when(F.col("to").isNull(), F.col("place")).otherwise(F.col("turn") - at(free, F.col("to")) + at(used, F.col("to")))
-    return rows.select(*df.columns, F.coalesce("to", "shard").alias("shard"), slot.cast("long").alias("slot"))
+    slot = F.when(F.col("to").isNull(), F.col("place")).otherwise(F.col("turn") - _of(free, "to") + _of(used, "to"))
+    kept = [F.col("row")[c].alias(c) for c in df.columns if c not in ("shard", "slot")]
+    return rows.select(*kept, F.coalesce("to", "shard").alias("shard"), slot.cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,6 +144,10 @@ def test_shards_of_few_repeated_and_no_rows(spark, docs):
     check_shards(sharding.shard_rows(few, F.col("t"), 5), 3, 5)
     same = spark.createDataFrame([(i, "a") for i in range(50)], "doc_id long, t string")
     check_shards(sharding.shard_rows(same, F.col("t"), 7), 50, 7)
+    clashing = spark.createDataFrame(docs, SCHEMA)
+    found = sharding.shard_rows(clashing, F.col("text"), 3)
+    check_shards(found, len(docs), 3)
+    assert found.columns == ["doc_id", "text", "lang", "place", "shard", "slot"]
 
 
 def test_words_are_found_within_pieces_and_texts():
