@@ -18,6 +18,7 @@ from platewise.functions import (
     delivered,
     demand_window,
     elapsed_minutes,
+    is_late,
     minutes_crossed,
     pct,
     round2,
@@ -453,3 +454,70 @@ def event_sequence_check(events: DataFrame, orders: DataFrame) -> DataFrame:
 BOTTLENECK_ROOT_CAUSE_SQL = LIFECYCLE_STAGE_TIMES_SQL.replace(
     "AS average_prep_minutes", "AS average_preparation_minutes"
 )
+
+
+#: Stages of a delivery in order, each from one milestone to the next.
+LATE_STAGES = {
+    "ACCEPTANCE": ("placed_at", "accepted_at"),
+    "PREPARATION": ("accepted_at", "picked_up_at"),
+    "TRAVEL": ("picked_up_at", "delivered_at"),
+}
+
+
+def late_stage_attribution(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Late orders per city by the stage that overran most against the city's on-time orders.
+
+    Stage times are kept in microseconds, so sums are exact and ties go to the earlier stage.
+    Only fully tracked delivered orders count; cities without on-time ones have no norm and
+    are left out.
+    """
+    milestones = {"placed_at": "ORDER_PLACED", "accepted_at": "RESTAURANT_ACCEPTED",
+                  "picked_up_at": "ORDER_PICKED_UP", "delivered_at": "ORDER_DELIVERED"}
+    times = order_milestones(events, milestones).dropna()
+    spans = [F.timestamp_diff("MICROSECOND", a, b).alias(stage) for stage, (a, b) in LATE_STAGES.items()]
+    timed = orders.where(delivered() & F.col("actual_delivery_timestamp").isNotNull()).join(times, "order_id")
+    timed = timed.select("city_id", is_late().alias("late"), *spans)
+    norms = timed.where(~F.col("late")).groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("n"), *(F.sum(stage).alias(f"{stage}_sum") for stage in LATE_STAGES)
+    )
+    # Comparing n * time - sum compares the overruns without rounding.
+    overrun = lambda stage: F.col(stage).cast("decimal(19,0)") * F.col("n") - F.col(f"{stage}_sum")
+    ranked = [
+        F.struct(overrun(stage).alias("scaled"), F.lit(-i).alias("place"), F.lit(stage).alias("stage"))
+        for i, stage in enumerate(LATE_STAGES)
+    ]
+    blamed = timed.where("late").join(norms, "city_id").select("city_id", "n", F.greatest(*ranked).alias("most"))
+    counted = blamed.groupBy("city_id", "most.stage", "n").agg(
+        F.count(F.lit(1)).alias("late_orders"), F.sum("most.scaled").cast("double").alias("scaled")
+    )
+    city = Window.partitionBy("city_id")
+    return counted.select(
+        "city_id",
+        "stage",
+        "late_orders",
+        (100.0 * F.col("late_orders") / F.sum("late_orders").over(city)).alias("late_share_pct"),
+        (F.col("scaled") / F.col("n") / 60_000_000 / F.col("late_orders")).alias("average_overrun_minutes"),
+    )
+
+
+_SPANS = ", ".join(f"{q.elapsed_minutes(a, b)} AS {stage}" for stage, (a, b) in LATE_STAGES.items())
+
+LATE_STAGE_ATTRIBUTION_SQL = f"""
+WITH {q.CUR},
+e AS (SELECT order_id, min(event_timestamp) FILTER (WHERE event_type = 'ORDER_PLACED') AS placed_at,
+             min(event_timestamp) FILTER (WHERE event_type = 'RESTAURANT_ACCEPTED') AS accepted_at,
+             min(event_timestamp) FILTER (WHERE event_type = 'ORDER_PICKED_UP') AS picked_up_at,
+             min(event_timestamp) FILTER (WHERE event_type = 'ORDER_DELIVERED') AS delivered_at
+      FROM delivery_events GROUP BY order_id),
+t AS (SELECT city_id, actual_delivery_timestamp > promised_delivery_timestamp AS late, {_SPANS}
+      FROM cur JOIN e USING (order_id)
+      WHERE {q.DELIVERED} AND actual_delivery_timestamp IS NOT NULL AND placed_at IS NOT NULL AND accepted_at IS NOT NULL
+        AND picked_up_at IS NOT NULL AND delivered_at IS NOT NULL),
+n AS (SELECT city_id, avg(ACCEPTANCE) AS a, avg(PREPARATION) AS p, avg(TRAVEL) AS v FROM t WHERE NOT late GROUP BY city_id),
+o AS (SELECT city_id, ACCEPTANCE - a AS a, PREPARATION - p AS p, TRAVEL - v AS v FROM t JOIN n USING (city_id) WHERE late),
+b AS (SELECT city_id, greatest(a, p, v) AS overrun,
+             CASE WHEN a >= p AND a >= v THEN 'ACCEPTANCE' WHEN p >= v THEN 'PREPARATION' ELSE 'TRAVEL' END AS stage FROM o)
+SELECT city_id, stage, count(*) AS late_orders, 100.0::DOUBLE * count(*) / sum(count(*)) OVER (PARTITION BY city_id) AS late_share_pct,
+       avg(overrun) AS average_overrun_minutes
+FROM b GROUP BY city_id, stage
+"""

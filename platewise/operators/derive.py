@@ -294,6 +294,27 @@ FINANCIALS = f"""fin AS (
 
 BUILD_ORDER_FINANCIALS_SQL = f"WITH {q.CUR}, {REDEMPTIONS}, {FINANCIALS} SELECT * FROM fin"
 
+# The wide order table: current orders with everything known about each of them.
+ORDER_MART_SQL = f"""
+WITH {q.CUR}, {REDEMPTIONS}, {FINANCIALS},
+l AS (SELECT order_id, count(*) AS lines, sum(quantity)::BIGINT AS units, sum(quantity * unit_price)::DECIMAL(18,2) AS item_value
+      FROM (SELECT DISTINCT ON (order_item_id) * FROM order_lines) GROUP BY order_id),
+e AS (SELECT order_id, min(event_timestamp) FILTER (WHERE event_type = 'RESTAURANT_ACCEPTED') AS accepted_at,
+             min(event_timestamp) FILTER (WHERE event_type = 'ORDER_PICKED_UP') AS picked_up_at,
+             min(event_timestamp) FILTER (WHERE event_type = 'ORDER_DELIVERED') AS delivered_at
+      FROM delivery_events GROUP BY order_id),
+t AS (SELECT order_id, count(*) AS tickets FROM order_issues GROUP BY order_id),
+f AS (SELECT order_id, sum(refund_amount)::DECIMAL(18,2) AS refunded FROM refunds GROUP BY order_id),
+g AS (SELECT order_id, avg(rating) AS average_rating FROM (SELECT DISTINCT ON (rating_id) * FROM ratings) GROUP BY order_id)
+SELECT order_id, user_id, restaurant_id, market_id, city_id, order_timestamp, order_status, total_paid,
+       coalesce(lines, 0) AS lines, coalesce(units, 0) AS units, coalesce(item_value, 0)::DECIMAL(18,2) AS item_value,
+       accepted_at, picked_up_at, delivered_at, coalesce(tickets, 0) AS tickets,
+       coalesce(refunded, 0)::DECIMAL(18,2) AS refunded_amount, average_rating, promotion_id,
+       coalesce(red.discount_amount, 0)::DECIMAL(10,2) AS redeemed_amount, contribution_margin
+FROM cur LEFT JOIN l USING (order_id) LEFT JOIN e USING (order_id) LEFT JOIN t USING (order_id) LEFT JOIN f USING (order_id)
+LEFT JOIN g USING (order_id) LEFT JOIN red USING (order_id) LEFT JOIN fin USING (order_id)
+"""
+
 
 def order_timing(orders: DataFrame) -> DataFrame:
     """Per order: when it ended, elapsed delivery minutes and minutes late (both floored at 0)."""

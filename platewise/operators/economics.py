@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions import demand_window, exact_mean, pct, ratio, round2, value_band
+from platewise.functions import delivered, demand_window, exact_mean, pct, ratio, round2, value_band
 from platewise.operators import derive
 from platewise.operators import sqltext as q
 from platewise.operators import marketplace as mk_sql
@@ -178,3 +178,48 @@ def market_unit_economics(
 
 # Market unit economics has the rows of market margin.
 MARKET_UNIT_ECONOMICS_SQL = mk_sql.MARKET_MARGIN_SQL
+
+
+COSTS = ("promotion_cost", "delivery_partner_cost", "payment_processing_cost", "support_cost")
+
+
+def loss_drivers(orders: DataFrame, financials: DataFrame) -> DataFrame:
+    """Which costs make delivered orders lose money, per market, and how many orders would break
+    even if one cost fell to its mean over the market's sound orders.
+
+    Markets without loss orders or without sound orders are left out. Both passes over the
+    orders are aggregated per market before anything is compared.
+    """
+    placed = orders.where(delivered()).select("order_id", "market_id").join(financials, "order_id")
+    parts = ", ".join(f"'{c}', {c}" for c in COSTS)
+    costs = placed.select("market_id", "contribution_margin", F.expr(f"stack({len(COSTS)}, {parts}) AS (cost_component, cost)"))
+    # The mean in cents, rounded half up in whole numbers.
+    cents = F.sum(F.col("cost") * 100).cast("decimal(30,0)")
+    sound = costs.where("contribution_margin >= 0").groupBy("market_id", "cost_component").agg(
+        cents.alias("cents"), F.count("cost").cast("decimal(19,0)").alias("n")
+    )
+    benchmark = F.expr("((2 * cents + n) div (2 * n)) / 100").cast("decimal(10,2)").alias("benchmark_cost")
+    losses = costs.where("contribution_margin < 0").join(
+        sound.select("market_id", "cost_component", benchmark), ["market_id", "cost_component"]
+    )
+    excess = F.greatest(F.col("cost") - F.col("benchmark_cost"), F.lit(0).cast("decimal(11,2)"))
+    return losses.withColumn("excess", excess).groupBy("market_id", "cost_component", "benchmark_cost").agg(
+        F.count(F.lit(1)).alias("loss_orders"),
+        F.count_if(F.col("excess") > 0).alias("orders_above"),
+        F.sum("excess").cast("decimal(18,2)").alias("excess_cost"),
+        F.count_if(F.col("contribution_margin") + F.col("excess") >= 0).alias("recoverable_orders"),
+    ).select("market_id", "cost_component", "loss_orders", "benchmark_cost", "orders_above", "excess_cost", "recoverable_orders")
+
+
+LOSS_DRIVERS_SQL = f"""
+WITH {_FIN},
+c AS (SELECT market_id, contribution_margin AS m, cost_component, cost FROM
+        (SELECT market_id, fin.* FROM cur JOIN fin USING (order_id) WHERE {q.DELIVERED})
+      UNPIVOT (cost FOR cost_component IN ({", ".join(COSTS)}))),
+s AS (SELECT market_id, cost_component, round(sum(cost)::DECIMAL(30,8) / count(*), 2)::DECIMAL(10,2) AS benchmark_cost
+      FROM c WHERE m >= 0 GROUP BY 1, 2)
+SELECT market_id, cost_component, count(*) AS loss_orders, benchmark_cost, count_if(cost > benchmark_cost) AS orders_above,
+       sum(greatest(cost - benchmark_cost, 0))::DECIMAL(18,2) AS excess_cost,
+       count_if(m + greatest(cost - benchmark_cost, 0) >= 0) AS recoverable_orders
+FROM c JOIN s USING (market_id, cost_component) WHERE m < 0 GROUP BY market_id, cost_component, benchmark_cost
+"""

@@ -259,3 +259,32 @@ SELECT order_id, count(*) AS lines, sum(quantity)::BIGINT AS units,
        count_if(upper(trim(item_status)) = 'SUBSTITUTED') AS substituted_lines
 FROM (SELECT DISTINCT ON (order_item_id) * FROM order_lines) GROUP BY order_id
 """
+
+
+def order_mart(
+    orders: DataFrame, order_lines: DataFrame, events: DataFrame, issues: DataFrame, refunds: DataFrame,
+    ratings: DataFrame, redemptions: DataFrame, financials: DataFrame,
+) -> DataFrame:
+    """Every order with its items, milestones, tickets, refunds, rating, promotion and margin.
+
+    Each child table is reduced to one row per order before it is joined, so no order is lost
+    or repeated. Without child rows, counts and sums are 0 and the other columns null.
+    """
+    items = item_order_summary(order_lines).select("order_id", "lines", "units", "item_value")
+    milestones = {"accepted_at": "RESTAURANT_ACCEPTED", "picked_up_at": "ORDER_PICKED_UP", "delivered_at": "ORDER_DELIVERED"}
+    rated = ratings.select("rating_id", "order_id", "rating").dropDuplicates(["rating_id"])
+    sides = (
+        items,
+        order_milestones(events, milestones),
+        order_issue_counts(issues).withColumnRenamed("issue_rows", "tickets"),
+        order_refunds(refunds).select("order_id", F.col("refunded").cast("decimal(18,2)").alias("refunded_amount")),
+        order_ratings(rated).withColumnRenamed("order_rating", "average_rating"),
+        redemptions.select("order_id", "promotion_id", F.col("discount_amount").alias("redeemed_amount")),
+        financials.select("order_id", "contribution_margin"),
+    )
+    kept = ["order_id", "user_id", "restaurant_id", "market_id", "city_id", "order_timestamp", "order_status", "total_paid"]
+    mart = orders.select(kept)
+    for side in sides:
+        mart = mart.join(side, "order_id", "left")
+    zero = ["lines", "units", "item_value", "tickets", "refunded_amount", "redeemed_amount"]
+    return mart.withColumns({c: F.coalesce(c, F.lit(0).cast(mart.schema[c].dataType)) for c in zero})

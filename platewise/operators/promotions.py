@@ -341,3 +341,69 @@ FROM red LEFT JOIN cur o USING (order_id) LEFT JOIN promotions p USING (promotio
 # The same comparison read as promotion margin impact and as a root cause.
 PROMOTION_MARGIN_IMPACT_SQL = PROMOTED_MARGIN_SQL
 PROMOTION_ROOT_CAUSE_SQL = PROMOTED_MARGIN_SQL
+
+
+def promotion_incrementality(orders: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """How many orders promotions bring the month after, per market, and what each costs.
+
+    A diner's month with a redeemed promotion is compared with months of other diners without
+    one, in the same month and market, who ordered as often in that month and the one before.
+    Both sides are summed per such stratum before they meet. The first and last month have no
+    neighbour and are left out.
+    """
+    month = lambda at: F.year(at) * 12 + F.month(at)
+    done = orders.where(delivered())
+    edges = done.agg(F.min("order_timestamp").alias("a"), F.max("order_timestamp").alias("b"))
+    first, last = (edges.select(month(c)).scalar() for c in ("a", "b"))
+    used = redemptions.select("order_id", F.col("discount_amount").alias("redeemed"))
+    monthly = done.where("user_id IS NOT NULL").join(used, "order_id", "left").groupBy(
+        "user_id", month("order_timestamp").alias("month")
+    ).agg(
+        F.min(F.struct("order_timestamp", "order_id", "market_id")).alias("first"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count("redeemed").alias("promoted"),
+        F.sum("redeemed").alias("cost"),
+    )
+    # Each month also tells its neighbours how often the diner ordered.
+    offset = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("offset")
+    known = lambda when, column: F.max(F.when(F.col("offset") == when, F.col(column)))
+    pairs = monthly.select("*", offset).groupBy("user_id", (F.col("month") + F.col("offset")).alias("month")).agg(
+        known(0, "first").alias("first"), known(0, "promoted").alias("promoted"), known(0, "cost").alias("cost"),
+        known(0, "orders").alias("now"),
+        F.coalesce(known(1, "orders"), F.lit(0)).alias("before"),
+        F.coalesce(known(-1, "orders"), F.lit(0)).alias("after"),
+    ).where(F.col("now").isNotNull() & (F.col("month") > first) & (F.col("month") < last))
+    stratum = ["month", "market_id", "before", "now"]
+    pairs = pairs.withColumn("market_id", F.col("first.market_id"))
+    organic = pairs.where("promoted = 0").groupBy(stratum).agg(F.avg("after").alias("expected"))
+    promoted = pairs.where("promoted > 0").groupBy(stratum).agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("after").alias("after"), F.sum("cost").alias("cost")
+    )
+    matched = F.col("expected").isNotNull()
+    summed = promoted.join(organic, stratum, "left").groupBy("market_id").agg(
+        F.sum("pairs").alias("promoted_pairs"),
+        F.coalesce(F.sum(F.when(matched, F.col("pairs"))), F.lit(0)).alias("matched_pairs"),
+        F.round(F.coalesce(F.sum(F.col("after") - F.col("pairs") * F.col("expected")), F.lit(0.0)), 4).alias("incremental_orders"),
+        F.coalesce(F.sum(F.when(matched, F.col("cost"))), F.lit(0)).cast("decimal(18,2)").alias("promotion_cost"),
+    )
+    each = F.when(F.col("incremental_orders") > 0, F.col("promotion_cost").cast("double") / F.col("incremental_orders"))
+    return summed.withColumn("cost_per_incremental_order", each)
+
+
+PROMOTION_INCREMENTALITY_SQL = f"""
+WITH {_RED},
+d AS (SELECT user_id, order_id, market_id, order_timestamp AS ts, date_trunc('month', order_timestamp)::DATE AS m, red.discount_amount AS r
+      FROM cur LEFT JOIN red USING (order_id) WHERE {q.DELIVERED}),
+p AS (SELECT user_id, m, arg_min(market_id, (ts, order_id)) AS market_id, count(*) AS n, count(r) AS promoted, sum(r) AS cost
+      FROM d WHERE user_id IS NOT NULL GROUP BY user_id, m),
+w AS (SELECT p.*, coalesce(b.n, 0) AS before, coalesce(a.n, 0) AS after FROM p
+      LEFT JOIN p b ON b.user_id = p.user_id AND b.m = p.m - INTERVAL 1 MONTH
+      LEFT JOIN p a ON a.user_id = p.user_id AND a.m = p.m + INTERVAL 1 MONTH
+      WHERE p.m > (SELECT min(m) FROM d) AND p.m < (SELECT max(m) FROM d)),
+o AS (SELECT m, market_id, before, n, avg(after) AS expected FROM w WHERE promoted = 0 GROUP BY ALL),
+s AS (SELECT market_id, count(*) AS promoted_pairs, count(expected) AS matched_pairs,
+             (round(coalesce(sum(after - expected), 0), 4) + 0.0)::DOUBLE AS incremental_orders,
+             coalesce(sum(cost) FILTER (WHERE expected IS NOT NULL), 0)::DECIMAL(18,2) AS promotion_cost
+      FROM w LEFT JOIN o USING (m, market_id, before, n) WHERE promoted > 0 GROUP BY market_id)
+SELECT *, CASE WHEN incremental_orders > 0 THEN promotion_cost::DOUBLE / incremental_orders END AS cost_per_incremental_order FROM s
+"""

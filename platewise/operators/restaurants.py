@@ -9,7 +9,7 @@ no per-restaurant row is ever joined to a global table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import delivered, demand_window, minutes_crossed, pct, ratio, round2
@@ -658,3 +658,57 @@ SELECT s.restaurant_id, n.restaurant_name, orders, refunded_orders,
        {q.ratio2('amt', 'orders')} AS refund_per_order
 FROM s LEFT JOIN n USING (restaurant_id)
 """
+
+
+QUOTE_DAYS = 7
+
+
+def quoted_prep_accuracy(orders: DataFrame, restaurant_status: DataFrame, events: DataFrame) -> DataFrame:
+    """The preparation time that each restaurant last quoted before an order against the real one.
+
+    A quote holds for seven days. Orders and quotes meet in weeks of one restaurant, each of
+    which begins with the last quote of the week before, so no task has to sort all the orders
+    of a busy restaurant. Quotes for the same moment go to the highest availability_id.
+    """
+    week = lambda at: F.floor(F.unix_date(F.to_date(at)) / QUOTE_DAYS).alias("week")
+    quote = F.struct("snapshot_at", "availability_id", F.col("estimated_prep_time_min").alias("minutes"))
+    quotes = restaurant_status.where("estimated_prep_time_min IS NOT NULL").select(
+        "restaurant_id", week("snapshot_at"), F.col("snapshot_at").alias("at"), quote.alias("quote")
+    )
+    carried = quotes.groupBy("restaurant_id", "week").agg(F.max("quote").alias("quote"))
+    carried = carried.select("restaurant_id", (F.col("week") + 1).alias("week"), F.col("quote.snapshot_at").alias("at"), "quote")
+
+    times = order_milestones(events, {"accepted_at": "RESTAURANT_ACCEPTED", "picked_up_at": "ORDER_PICKED_UP"})
+    timed = orders.where(delivered()).join(times, "order_id").select(
+        "restaurant_id", week("order_timestamp"), F.col("order_timestamp").alias("at"),
+        minutes_crossed("accepted_at", "picked_up_at").alias("actual"),
+    )
+    rows = timed.where("actual IS NOT NULL").unionByName(quotes.unionByName(carried), allowMissingColumns=True)
+    earlier = Window.partitionBy("restaurant_id", "week").orderBy("at")  # rows of the same moment included
+    known = rows.withColumn("last", F.max("quote").over(earlier)).where(
+        F.col("actual").isNotNull() & (F.col("last.snapshot_at") >= F.col("at") - F.make_dt_interval(F.lit(QUOTE_DAYS)))
+    )
+    error = F.col("actual") - F.col("last.minutes")
+    return known.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("last.minutes").alias("average_quoted_minutes"),
+        F.avg("actual").alias("average_actual_minutes"),
+        F.avg(error).alias("average_error_minutes"),
+        F.avg(F.abs(error)).alias("average_absolute_error_minutes"),
+    )
+
+
+QUOTED_PREP_ACCURACY_SQL = f"""
+WITH {q.CUR},
+e AS (SELECT order_id, min(event_timestamp) FILTER (WHERE event_type = 'RESTAURANT_ACCEPTED') AS a,
+             min(event_timestamp) FILTER (WHERE event_type = 'ORDER_PICKED_UP') AS p FROM delivery_events GROUP BY order_id),
+o AS (SELECT cur.order_id, restaurant_id, order_timestamp, {q.minutes_crossed('a', 'p')} AS actual
+      FROM cur JOIN e USING (order_id) WHERE {q.DELIVERED} AND a IS NOT NULL AND p IS NOT NULL),
+j AS (SELECT o.*, s.estimated_prep_time_min AS quoted FROM o JOIN restaurant_status s ON s.restaurant_id = o.restaurant_id
+        AND s.estimated_prep_time_min IS NOT NULL AND s.snapshot_at <= order_timestamp
+        AND s.snapshot_at >= order_timestamp - INTERVAL 7 DAY
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY snapshot_at DESC, availability_id DESC) = 1)
+SELECT restaurant_id, count(*) AS orders, avg(quoted) AS average_quoted_minutes, avg(actual) AS average_actual_minutes,
+       avg(actual - quoted) AS average_error_minutes, avg(abs(actual - quoted)) AS average_absolute_error_minutes
+FROM j GROUP BY restaurant_id
+"""

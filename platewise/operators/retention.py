@@ -8,10 +8,11 @@ the same instant as the first does not count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import delivered, lateness_band, lateness_band_order, pct
+from platewise.operators import derive
 from platewise.operators import sqltext as q
 from platewise.operators.marketplace import market_names
 from platewise.operators.orders import repeated_within
@@ -184,3 +185,61 @@ SELECT lateness_band, count(*) AS first_order_users,
        {q.pct(f"count_if({q.repeated(14)})", 'count(*)')} AS retention_14d_pct
 FROM g GROUP BY 1
 """
+
+
+def cohort_lifetime_value(orders: DataFrame, financials: DataFrame) -> DataFrame:
+    """Activity, orders and cumulative margin per diner of each market's monthly cohorts.
+
+    A diner joins the cohort of their first delivered order, by time and id. Every cohort has
+    a row for each month up to the last one with any delivered order, idle months included.
+    Orders are summed per diner and month before they meet the diner's cohort.
+    """
+    month = F.trunc(F.to_date("order_timestamp"), "month")
+    done = orders.where(delivered() & F.col("user_id").isNotNull()).join(
+        financials.select("order_id", "contribution_margin"), "order_id", "left"
+    )
+    monthly = done.groupBy("user_id", month.alias("month")).agg(
+        F.min(F.struct("order_timestamp", "order_id", "market_id")).alias("first"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("contribution_margin").alias("margin"),
+    )
+    # A diner has at most one row a month, so this window is small for every diner.
+    first = F.min("first").over(Window.partitionBy("user_id"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since_first")
+    active = (
+        monthly.withColumn("joined", first)
+        .select("*", F.col("joined.market_id").alias("market_id"),
+                F.trunc(F.to_date("joined.order_timestamp"), "month").alias("cohort_month"))
+        .groupBy("market_id", "cohort_month", since)
+        .agg(F.count(F.lit(1)).alias("active_users"), F.sum("orders").alias("orders"), F.sum("margin").alias("margin"))
+    )
+    last = orders.where(delivered()).agg(F.max(month)).scalar()
+    start = active.where("months_since_first = 0").select("market_id", "cohort_month", F.col("active_users").alias("cohort_users"))
+    months = F.sequence(F.lit(0), F.months_between(last, "cohort_month").cast("int"))
+    grid = start.select("*", F.explode(months).alias("months_since_first"))
+    whole = grid.join(active, ["market_id", "cohort_month", "months_since_first"], "left")
+    margin = F.coalesce("margin", F.lit(0)).cast("decimal(18,2)")
+    so_far = F.sum(margin).over(Window.partitionBy("market_id", "cohort_month").orderBy("months_since_first"))
+    return whole.select(
+        "market_id", "cohort_month", "months_since_first", "cohort_users",
+        F.coalesce("active_users", F.lit(0)).alias("active_users"),
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+        margin.alias("margin"),
+        (so_far.cast("double") / F.col("cohort_users")).alias("cumulative_margin_per_user"),
+    )
+
+
+COHORT_LIFETIME_VALUE_SQL = f"""
+WITH {q.CUR}, {derive.REDEMPTIONS}, {derive.FINANCIALS},
+d AS (SELECT user_id, order_id, market_id, order_timestamp AS ts, date_trunc('month', order_timestamp)::DATE AS m,
+             contribution_margin AS margin FROM cur LEFT JOIN fin USING (order_id) WHERE {q.DELIVERED} AND user_id IS NOT NULL),
+c AS (SELECT user_id, market_id AS mk, m AS cm FROM d QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, order_id) = 1),
+n AS (SELECT mk, cm, count(*) AS cohort_users FROM c GROUP BY mk, cm),
+a AS (SELECT mk, cm, date_diff('month', cm, m) AS k, count(DISTINCT user_id) AS u, count(*) AS o, sum(margin) AS s
+      FROM d JOIN c USING (user_id) GROUP BY 1, 2, 3),
+g AS (SELECT mk, cm, cohort_users, unnest(range(0, date_diff('month', cm, (SELECT max(order_timestamp)::DATE FROM cur WHERE {q.DELIVERED})) + 1)) AS k FROM n)
+SELECT mk AS market_id, cm AS cohort_month, k::INT AS months_since_first, cohort_users, coalesce(u, 0) AS active_users,
+       coalesce(o, 0) AS orders, coalesce(s, 0)::DECIMAL(18,2) AS margin,
+       sum(coalesce(s, 0)) OVER (PARTITION BY mk, cm ORDER BY k)::DOUBLE / cohort_users AS cumulative_margin_per_user
+FROM g LEFT JOIN a USING (mk, cm, k)
+"""

@@ -136,3 +136,13 @@ def late_share_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
 def refunds_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return rest.refunds_by_restaurant(m.current_orders, m.refunds, m.restaurants)
+
+
+def cohort_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return ret.cohort_lifetime_value(m.current_orders, m.financials)
+
+
+def quoted_prep_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return rest.quoted_prep_accuracy(m.current_orders, m.restaurant_status, m.delivery_events)

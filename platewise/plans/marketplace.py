@@ -78,14 +78,6 @@ def eligible_promotions(spark: SparkSession, folder: str) -> DataFrame:
     return derive.eligible_promotions(m.current_orders, m.promotions)
 
 
-def attribute_promotions(spark: SparkSession, folder: str) -> DataFrame:
-    return Marketplace(spark, folder).redemptions
-
-
-def build_order_financials(spark: SparkSession, folder: str) -> DataFrame:
-    return Marketplace(spark, folder).financials
-
-
 def order_timing(spark: SparkSession, folder: str) -> DataFrame:
     return derive.order_timing(Marketplace(spark, folder).current_orders)
 

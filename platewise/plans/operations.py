@@ -174,3 +174,18 @@ def promotion_margin_impact(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_root_cause(spark: SparkSession, folder: str) -> DataFrame:
     """The promoted-against-organic margin view, as read in root-cause reviews."""
     return promoted_margin(spark, folder)
+
+
+def late_stage_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return dlv.late_stage_attribution(m.current_orders, m.delivery_events)
+
+
+def loss_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return eco.loss_drivers(m.current_orders, m.financials)
+
+
+def promotion_incrementality(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return promo.promotion_incrementality(m.current_orders, m.redemptions)

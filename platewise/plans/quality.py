@@ -143,3 +143,8 @@ def marketplace_validation(spark: SparkSession, folder: str) -> DataFrame:
     return audit.schema_violations(spark, folder).unionByName(
         audit.marketplace_validation(_tables(m), m.current_orders, m.financials, m.redemptions)
     )
+
+
+def check_user_dates(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return c.check_user_dates(m.diners, m.cities)

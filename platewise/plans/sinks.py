@@ -1,5 +1,5 @@
-"""Jobs that write: ingestion with quarantine, the current-order upsert, publishing,
-and the streaming jobs over the event log.
+"""Jobs that write: ingestion with quarantine, the current-order upsert, tables derived from
+orders, publishing, and the streaming jobs over the event log and the order feed.
 
 Each run writes under a fresh folder inside the shared checkpoint folder the
 session names (``spark.checkpoint.dir``), so runs never collide and a rerun
@@ -17,8 +17,9 @@ from platewise.quality import audit
 from platewise.session import checkpoint_folder
 from platewise.sources import Marketplace
 from platewise.sources import ingest
-from platewise.sources.upserts import merge_order_batches
-from platewise.streaming import events as ev
+from platewise.sources import derived
+from platewise.sources.upserts import merge_order_batch, read_current_orders
+from platewise.streaming import events, live
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -32,8 +33,9 @@ def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the order feed into a fresh current-order table and return the table."""
-    m = Marketplace(spark, folder)
-    return merge_order_batches(spark, run_folder(spark, "current_orders"), [m.food_orders])
+    path = f"{run_folder(spark, 'current_orders')}/table"
+    merge_order_batch(path, Marketplace(spark, folder).food_orders)
+    return read_current_orders(spark, path)
 
 
 def publish_validated_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,15 +48,41 @@ def publish_validated_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_events_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "event_table")
-    return ev.ingest_events(spark, folder, f"{run}/table", f"{run}/checkpoint")
+    return events.ingest_events(spark, folder, f"{run}/table", f"{run}/checkpoint")
 
 
 def order_milestones_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "milestones")
-    return ev.track_milestones(spark, folder, f"{run}/table", f"{run}/checkpoint")
+    return events.track_milestones(spark, folder, f"{run}/table", f"{run}/checkpoint")
 
 
 def late_orders_live(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "late_orders")
-    first = ev.track_first_deliveries(spark, folder, f"{run}/table", f"{run}/checkpoint")
-    return ev.late_order_windows(first, Marketplace(spark, folder).current_orders)
+    live.keep_late_orders(spark, folder, run)
+    return live.late_orders(spark, run)
+
+
+def daily_sales_live(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "daily_sales")
+    live.keep_daily_sales(spark, folder, run)
+    return live.daily_sales(spark, run)
+
+
+def attribute_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the redemption table and return it."""
+    return derived.store_redemptions(Marketplace(spark, folder), f"{run_folder(spark, 'redemptions')}/table")
+
+
+def build_order_financials(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the financials table and return it."""
+    return derived.store_financials(Marketplace(spark, folder), f"{run_folder(spark, 'financials')}/table")
+
+
+def order_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Write financials and redemptions, then the wide order table from them, and return it."""
+    run = run_folder(spark, "order_mart")
+    derived.store_redemptions(Marketplace(spark, folder), f"{run}/redemptions")
+    known = {"redemptions_table": f"{run}/redemptions", "financials_table": f"{run}/financials"}
+    derived.store_financials(Marketplace(spark, folder, redemptions_table=known["redemptions_table"]), known["financials_table"])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return derived.store_order_mart(Marketplace(spark, folder, **known), f"{run}/mart", f"order_mart_{uuid.uuid4().hex}", buckets)

@@ -635,3 +635,41 @@ DQ_MARGIN_RECONCILIATION_SQL = _derived_sql(
 DQ_MISSING_FINANCIALS_SQL = _derived_sql(
     "SELECT count(*) AS missing_financial_orders FROM cur WHERE NOT EXISTS (SELECT 1 FROM fin WHERE fin.order_id = cur.order_id)"
 )
+
+
+SIGNUP_PERIOD = ("2022-01-01", "2025-12-31")
+
+
+def check_user_dates(diners: DataFrame, cities: DataFrame, first_day: str = SIGNUP_PERIOD[0], last_day: str = SIGNUP_PERIOD[1]) -> DataFrame:
+    """How many diners break each rule on signup, ride-service and membership dates.
+
+    ``first_day`` and ``last_day`` bound the signup period; midnight after the last day still
+    belongs to it. A null or an unknown city breaks no rule.
+    """
+    launches = cities.select(F.col("city_id").alias("home_city_id"), F.col("launch_date").alias("_launch"))
+    day = F.to_date("signup_timestamp")
+    at = lambda text: F.lit(text).cast("timestamp_ntz")
+    after = F.col("signup_timestamp") > at(last_day) + F.make_dt_interval(F.lit(1))
+    rides, member = F.col("is_mobility_user"), F.col("membership_status").isNotNull()
+    rules = {
+        "SIGNUP_OUTSIDE_PERIOD": (F.col("signup_timestamp") < at(first_day)) | after,
+        "SIGNUP_BEFORE_CITY_LAUNCH": day < F.col("_launch"),
+        "MOBILITY_DATE_MISSING": rides & F.col("mobility_signup_date").isNull(),
+        "MOBILITY_DATE_AFTER_SIGNUP": rides & (F.col("mobility_signup_date") > day),
+        "MEMBERSHIP_DATE_MISSING": member & F.col("membership_start_date").isNull(),
+        "MEMBERSHIP_BEFORE_SIGNUP": member & (F.col("membership_start_date") < day),
+    }
+    counted = diners.join(launches, "home_city_id", "left").agg(*(F.count_if(c).alias(rule) for rule, c in rules.items()))
+    return counted.unpivot([], list(rules), "rule", "violations")
+
+
+CHECK_USER_DATES_SQL = f"""
+WITH d AS (SELECT diners.*, launch_date, signup_timestamp::DATE AS day FROM diners LEFT JOIN cities ON city_id = home_city_id),
+v AS (SELECT count_if(signup_timestamp < '{SIGNUP_PERIOD[0]}' OR signup_timestamp > DATE '{SIGNUP_PERIOD[1]}' + INTERVAL 1 DAY) AS SIGNUP_OUTSIDE_PERIOD,
+  count_if(day < launch_date) AS SIGNUP_BEFORE_CITY_LAUNCH,
+  count_if(is_mobility_user AND mobility_signup_date IS NULL) AS MOBILITY_DATE_MISSING,
+  count_if(is_mobility_user AND mobility_signup_date > day) AS MOBILITY_DATE_AFTER_SIGNUP,
+  count_if(membership_status IS NOT NULL AND membership_start_date IS NULL) AS MEMBERSHIP_DATE_MISSING,
+  count_if(membership_status IS NOT NULL AND membership_start_date < day) AS MEMBERSHIP_BEFORE_SIGNUP FROM d)
+UNPIVOT v ON COLUMNS(*) INTO NAME rule VALUE violations
+"""

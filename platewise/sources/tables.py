@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(folder, table))
 
 
+#: The derived tables as written.
+REDEMPTIONS_SCHEMA = "order_id BIGINT, promotion_id BIGINT, discount_amount DECIMAL(10,2)"
+FINANCIALS_SCHEMA = "order_id BIGINT, " + ", ".join(
+    f"{c} DECIMAL(10,2)"
+    for c in ("restaurant_commission", "delivery_revenue", "service_fee", "advertising_revenue", "promotion_cost",
+              "delivery_partner_cost", "payment_processing_cost", "support_cost", "contribution_margin")
+)
+
+
 class Marketplace:
     """Lazy access to the twelve exports in ``folder`` and to shared derived tables.
 
@@ -33,13 +42,17 @@ class Marketplace:
     Current orders are derived from the order feed (one shuffle of every version
     on order_id).  When a current-order table is maintained by upsert (see
     :mod:`platewise.sources.upserts`), pass its path as ``current_orders_table``
-    and every report reads that table instead, pruning by order month.
+    and every report reads that table instead. Redemptions and financials are read from
+    ``redemptions_table`` and ``financials_table`` if these paths are given.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, current_orders_table: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, current_orders_table: str | None = None,
+                 redemptions_table: str | None = None, financials_table: str | None = None):
         self.spark = spark
         self.folder = folder
         self.current_orders_table = current_orders_table
+        self.redemptions_table = redemptions_table
+        self.financials_table = financials_table
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -57,21 +70,25 @@ class Marketplace:
     @cached_property
     def current_orders(self) -> DataFrame:
         if self.current_orders_table:
-            from platewise.sources.upserts import current_order_table
+            from platewise.sources.upserts import read_current_orders
 
-            return current_order_table(self.spark, self.current_orders_table).read()
+            return read_current_orders(self.spark, self.current_orders_table)
         from platewise.operators.orders import current_orders
 
         return current_orders(self.table("food_orders"))
 
     @cached_property
     def redemptions(self) -> DataFrame:
+        if self.redemptions_table:
+            return self.spark.read.schema(REDEMPTIONS_SCHEMA).parquet(self.redemptions_table)
         from platewise.operators.derive import attribute_promotions
 
         return attribute_promotions(self.current_orders, self.table("promotions"))
 
     @cached_property
     def financials(self) -> DataFrame:
+        if self.financials_table:
+            return self.spark.read.schema(FINANCIALS_SCHEMA).parquet(self.financials_table)
         from platewise.operators.derive import build_order_financials
 
         return build_order_financials(

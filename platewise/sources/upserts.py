@@ -1,10 +1,9 @@
-"""The current-order table: the order feed's versions merged by upsert.
+"""The current-order table: the order feed's batches, kept at one row per order.
 
-Each order_id keeps the version with the greatest ``updated_at``.  Batches may
-arrive in any order or more than once; the table ends the same, because keeping
-the latest version is associative, commutative and idempotent.  The table is
-partitioned by a hash of the order id, the only value that no version of an order
-can change.
+A batch is reduced to its latest version of each order and appended as plain Parquet, so it
+costs what it holds, however long the table has become. Reading keeps the version with the
+greatest ``updated_at`` of each order. Batches may therefore arrive in any order or more than
+once, and several writers may append at the same time.
 """
 
 from __future__ import annotations
@@ -13,20 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.contracts import schema_of
 from platewise.operators.orders import current_orders
-from platewise.sources.store import KeyedTable, hash_buckets
 
 
-def current_order_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The persistent current-order table at ``path``."""
-    return KeyedTable(spark, path, schema_of("food_orders"), current_orders, lambda df: hash_buckets("order_id"))
+def merge_order_batch(path: str, batch: DataFrame) -> None:
+    """Add one batch of order versions to the table at ``path``."""
+    current_orders(batch).write.mode("append").parquet(path)
 
 
-def merge_order_batches(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:
-    """Merge feed batches into the table at ``path`` in the order given; returns the table."""
-    table = current_order_table(spark, path)
-    for b in batches:
-        table.merge(b)
-    return table.read()
+def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``: one row per order, in its latest version."""
+    return current_orders(spark.read.schema(schema_of("food_orders")).parquet(path))
+
+
+def compact_orders(spark: SparkSession, path: str, target: str) -> None:
+    """Write the table to a new folder without superseded versions; merge into that one from then on."""
+    read_current_orders(spark, path).write.parquet(target)
 
 
 # The table after merging every version of the feed.

@@ -1,19 +1,9 @@
 """Structured Streaming jobs over the courier event log.
 
-The log arrives as Parquet files (in receipt order).  Each job reads it with
-``readStream``, keeps its progress in a checkpoint, and merges every
-micro-batch into a :class:`KeyedTable` tagged with the batch's epoch, so a
-restart replays at most the unfinished batch and the replay is skipped if it
-had already been committed.  Nothing is dropped for arriving late: events are
-merged whatever their event time.
-
-* :func:`ingest_events` keeps one row per event_id (earliest copy) with the
-  number of copies received.
-* :func:`track_milestones` keeps each order's earliest time per milestone; a
-  streaming de-duplication on event_id makes redelivered copies count once.
-* :func:`track_first_deliveries` keeps each order's first-arriving delivery
-  event; :func:`late_order_windows` turns it into late-delivery counts per city
-  and 15-minute window of promised time.
+The log arrives as Parquet files. Each job appends what it needs of every event to a Parquet
+table through Spark's own file sink, whose log of committed files makes a restart resume
+exactly. Reading such a table reduces it to one row per event or order, so late and repeated
+events need no special care and no batch rewrites what is stored.
 """
 
 from __future__ import annotations
@@ -22,85 +12,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.contracts import EVENT_TYPES, column_names, schema_of
-from platewise.sources.store import KeyedTable
 
 EVENT_COLUMNS = column_names("delivery_events")
 
 
-def event_stream(spark: SparkSession, folder: str, files: str = "delivery_events*.parquet",
-                 files_per_batch: int | None = None) -> DataFrame:
-    """The event log in ``folder`` as a stream, read with the declared schema.
+def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """An export in ``folder`` as a stream, read with its declared schema.
 
-    ``files`` names its exports, each a file or a folder of part files. The read fails
-    if there are none.
+    Every file or folder of part files whose name begins with the table's name belongs to it.
+    The read fails if there are none.
     """
-    pattern = f"{folder.rstrip('/')}/{files}"
-    spark.read.schema(schema_of("delivery_events")).parquet(pattern)
-    r = spark.readStream.schema(schema_of("delivery_events"))
+    pattern = f"{folder.rstrip('/')}/{table}*.parquet"
+    spark.read.schema(schema_of(table)).parquet(pattern)
+    r = spark.readStream.schema(schema_of(table))
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     return r.parquet(pattern)
 
 
-def _run(stream: DataFrame, table: KeyedTable, partial, checkpoint: str, available_now: bool = True):
-    def each(batch: DataFrame, epoch: int):
-        # The query's id is kept in its checkpoint: a restart has the same one, a new stream another.
-        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        table.merge(partial(batch), epoch, stream)
+def append_arrived(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Append all rows that have arrived since the last run with this checkpoint."""
+    sink = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    sink.trigger(availableNow=True).start().awaitTermination()
 
-    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    q = w.start()
-    if available_now:
-        q.awaitTermination()
-    return q
 
-
-# Deduplicated event table: the earliest-received copy of each event and the copy count.
-EVENT_TABLE_SCHEMA = (
-    "event_id BIGINT, order_id BIGINT, partner_id BIGINT, event_type STRING, "
-    "event_timestamp TIMESTAMP_NTZ, latitude DECIMAL(9,6), longitude DECIMAL(9,6), "
-    "received_at TIMESTAMP_NTZ, copies BIGINT"
-)
-
-
-def combine_event_copies(df: DataFrame) -> DataFrame:
-    """One row per event_id from rows that each stand for ``copies`` receipts."""
+def distinct_events(log: DataFrame) -> DataFrame:
+    """One row per event_id: its copy received first, and the number of ``copies``."""
     rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
-    return df.groupBy("event_id").agg(
-        F.min(F.struct("received_at", *rest)).alias("e"), F.sum("copies").alias("copies")
-    ).select("event_id", *[F.col(f"e.{c}").alias(c) for c in rest], F.col("e.received_at").alias("received_at"),
-             F.col("copies").cast("bigint").alias("copies"))
-
+    first = F.min(F.struct("received_at", *rest)).alias("e")
+    found = log.groupBy("event_id").agg(first, F.count(F.lit(1)).alias("copies"))
+    return found.select(*(c if c == "event_id" else F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS), "copies")
 
-# Partition label formats of the event table by period of event time.
-EVENT_PERIODS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The event table at ``path``, without repeated copies."""
+    return distinct_events(spark.read.schema(schema_of("delivery_events")).parquet(path))
 
-def event_table(spark: SparkSession, path: str, period: str = "month") -> KeyedTable:
-    """The deduplicated event table, partitioned by event ``period`` (``month`` or ``day``).
 
-    A merge rewrites the periods its batch touches; with a frequent trigger over
-    a large log, ``day`` keeps that rewrite to the last day or two.
-    """
-    fmt = EVENT_PERIODS[period]
-    return KeyedTable(
-        spark, path, EVENT_TABLE_SCHEMA, combine_event_copies,
-        lambda df: F.coalesce(F.date_format("event_timestamp", fmt), F.lit("unknown")),
-    )
-
-
-def ingest_events(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
-                  files_per_batch: int | None = None, period: str = "month") -> DataFrame:
-    """Stream the event log into the deduplicated event table and return the table."""
-    table = event_table(spark, table_path, period)
-    _run(
-        event_stream(spark, folder, files_per_batch=files_per_batch),
-        table,
-        lambda b: combine_event_copies(b.withColumn("copies", F.lit(1).cast("bigint"))),
-        checkpoint,
-    )
-    return table.read()
+def ingest_events(spark: SparkSession, folder: str, path: str, checkpoint: str,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Stream the event log into the event table at ``path`` and return the table."""
+    append_arrived(table_stream(spark, folder, "delivery_events", files_per_batch), path, checkpoint)
+    return read_events(spark, path)
 
 
 MILESTONE_COLUMNS = {
@@ -112,106 +65,36 @@ MILESTONE_COLUMNS = {
     "cancelled_at": "ORDER_CANCELLED",
 }
 
-MILESTONE_SCHEMA = (
-    "order_id BIGINT, " + ", ".join(f"{c} TIMESTAMP_NTZ" for c in MILESTONE_COLUMNS) + ", events BIGINT"
-)
-
-
-def _milestone_partial(events: DataFrame) -> DataFrame:
-    return events.groupBy("order_id").agg(
-        *[F.min(F.when(F.col("event_type") == t, F.col("event_timestamp"))).alias(c) for c, t in MILESTONE_COLUMNS.items()],
-        F.count(F.lit(1)).cast("bigint").alias("events"),
-    )
-
-
-def combine_milestones(df: DataFrame) -> DataFrame:
-    """One row per order from partial milestone rows: earliest times, summed event counts."""
-    return df.groupBy("order_id").agg(
-        *[F.min(c).alias(c) for c in MILESTONE_COLUMNS], F.sum("events").cast("bigint").alias("events")
-    )
-
+MILESTONE_EVENT_SCHEMA = "order_id BIGINT, event_id BIGINT, event_type STRING, event_timestamp TIMESTAMP_NTZ"
 
-def milestone_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Per-order milestones kept as a log of per-batch partials: a batch of events
-    touches orders all over the table, so rewriting touched partitions would
-    rewrite nearly everything; reading combines the partials per order."""
-    return KeyedTable(spark, path, MILESTONE_SCHEMA, combine_milestones)
 
+def order_milestones(log: DataFrame) -> DataFrame:
+    """Per order, its earliest time of each milestone and the number of distinct events.
 
-def track_milestones(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """Stream the event log into per-order milestone times and return the table.
-
-    Only the nine known event types count.  ``dropDuplicates`` on event_id keeps
-    the ids seen so far in the stream's state store, so a redelivered copy is
-    dropped before it reaches the count; at very large volumes a RocksDB state
-    store keeps that state on local disk instead of the heap.
+    Events are dealt out by order once; copies are dropped and milestones found within that.
     """
-    stream = (
-        event_stream(spark, folder, files_per_batch=files_per_batch)
-        .where(F.col("event_type").isin(list(EVENT_TYPES)))
-        .dropDuplicates(["event_id"])
-    )
-    table = milestone_table(spark, table_path)
-    _run(stream, table, _milestone_partial, checkpoint)
-    return table.read()
-
-
-FIRST_DELIVERY_SCHEMA = (
-    "order_id BIGINT, received_at TIMESTAMP_NTZ, event_id BIGINT, delivered_at TIMESTAMP_NTZ"
-)
-
-
-def combine_first_deliveries(df: DataFrame) -> DataFrame:
-    """Per order, the delivery event received first (ties to the lower event_id)."""
-    return df.groupBy("order_id").agg(
-        F.min(F.struct("received_at", "event_id", "delivered_at")).alias("d")
-    ).select("order_id", "d.received_at", "d.event_id", "d.delivered_at")
-
-
-def first_delivery_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each order's first-arriving delivery, kept as a log of per-batch partials
-    (see :func:`milestone_table`)."""
-    return KeyedTable(spark, path, FIRST_DELIVERY_SCHEMA, combine_first_deliveries)
-
-
-def track_first_deliveries(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
-                           files_per_batch: int | None = None) -> DataFrame:
-    """Stream the event log into each order's first-arriving ORDER_DELIVERED event."""
-    stream = event_stream(spark, folder, files_per_batch=files_per_batch).where(
-        F.col("event_type") == "ORDER_DELIVERED"
-    )
-    table = first_delivery_table(spark, table_path)
-    _run(
-        stream,
-        table,
-        lambda b: combine_first_deliveries(
-            b.select("order_id", "received_at", "event_id", F.col("event_timestamp").alias("delivered_at"))
-        ),
-        checkpoint,
+    times = [F.min(F.when(F.col("event_type") == t, F.col("event_timestamp"))).alias(c) for c, t in MILESTONE_COLUMNS.items()]
+    events = log.repartition("order_id").groupBy("order_id", "event_id").agg(*times)
+    return events.groupBy("order_id").agg(
+        *(F.min(c).alias(c) for c in MILESTONE_COLUMNS), F.count(F.lit(1)).alias("events")
     )
-    return table.read()
 
 
-def window_start(ts, minutes: int = 15):
-    """Start of the ``minutes``-wide window, aligned to the hour, that holds ``ts``."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    offset = (F.floor(F.minute(t) / minutes) * minutes).cast("int")
-    return F.date_trunc("hour", t).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), offset)
+def read_milestones(spark: SparkSession, path: str) -> DataFrame:
+    """The milestones of every order whose events are stored at ``path``."""
+    return order_milestones(spark.read.schema(MILESTONE_EVENT_SCHEMA).parquet(path))
 
 
-def late_order_windows(first_deliveries: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per city and 15-minute window of promised time: delivered orders and late ones."""
-    j = first_deliveries.join(
-        orders.select("order_id", "city_id", "promised_delivery_timestamp"), "order_id"
-    )
-    return j.groupBy("city_id", window_start("promised_delivery_timestamp").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("delivered_orders"),
-        F.count_if(F.col("delivered_at") > F.col("promised_delivery_timestamp")).alias("late_orders"),
-    )
+def track_milestones(spark: SparkSession, folder: str, path: str, checkpoint: str,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Stream the events of known types into the table at ``path`` and return the orders' milestones."""
+    events = table_stream(spark, folder, "delivery_events", files_per_batch)
+    known = events.where(F.col("event_type").isin(list(EVENT_TYPES)))
+    append_arrived(known.select("order_id", "event_id", "event_type", "event_timestamp"), path, checkpoint)
+    return read_milestones(spark, path)
 
 
-# Reference results of the three streams once the whole log has arrived.
+# The tables once the whole log has arrived.
 DELIVERY_EVENTS_STREAM_SQL = """
 SELECT event_id, arg_min_null(order_id, received_at) AS order_id, arg_min_null(partner_id, received_at) AS partner_id,
        arg_min_null(event_type, received_at) AS event_type, arg_min_null(event_timestamp, received_at) AS event_timestamp,
@@ -227,13 +110,3 @@ ORDER_MILESTONES_STREAM_SQL = (
     + ", ".join(f"'{t}'" for t in EVENT_TYPES)
     + ") GROUP BY order_id"
 )
-
-LATE_ORDERS_LIVE_SQL = """
-WITH cur AS (SELECT * FROM food_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1),
-fd AS (SELECT order_id, arg_min(event_timestamp, (received_at, event_id)) AS delivered_at
-       FROM delivery_events WHERE event_type = 'ORDER_DELIVERED' GROUP BY order_id),
-j AS (SELECT city_id, promised_delivery_timestamp AS p, delivered_at FROM fd JOIN cur USING (order_id))
-SELECT city_id, date_trunc('hour', p) + to_minutes((floor(minute(p) / 15) * 15)::BIGINT) AS window_start,
-       count(*) AS delivered_orders, count_if(delivered_at > p) AS late_orders
-FROM j GROUP BY 1, 2
-"""

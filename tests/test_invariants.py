@@ -9,6 +9,7 @@ from platewise.plans import customers as pc
 from platewise.plans import marketplace as pm
 from platewise.plans import operations as po
 from platewise.plans import quality as pq
+from platewise.plans import sinks as ps
 from platewise.quality import checks
 from platewise.sources import Marketplace
 from tests.compare import rows_of_spark
@@ -51,7 +52,7 @@ def test_derivations_pass_their_own_checks(spark, sf001):
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     jobs = (
-        pm.market_health, pm.market_concentration, pm.build_order_financials, pm.attribute_promotions,
+        pm.market_health, pm.market_concentration, ps.build_order_financials, ps.attribute_promotions,
         pc.restaurant_segments, pc.cohort_retention, pc.prep_time_by_city_and_peak, po.event_sequence_check,
         pq.dq_foreign_keys,
     )

@@ -14,7 +14,7 @@ from platewise.plans import quality as pq
 from platewise.plans import sinks as ps
 from platewise.quality import checks
 from platewise.sources import ingest, upserts
-from platewise.streaming import events
+from platewise.streaming import events, live
 from tests.compare import assert_same
 
 CASES = [
@@ -32,8 +32,9 @@ CASES = [
     (pm.item_order_summary, orders.ITEM_ORDER_SUMMARY_SQL),
     (pm.price_orders, derive.PRICE_ORDERS_SQL),
     (pm.eligible_promotions, derive.ELIGIBLE_PROMOTIONS_SQL),
-    (pm.attribute_promotions, derive.ATTRIBUTE_PROMOTIONS_SQL),
-    (pm.build_order_financials, derive.BUILD_ORDER_FINANCIALS_SQL),
+    (ps.attribute_promotions, derive.ATTRIBUTE_PROMOTIONS_SQL),
+    (ps.build_order_financials, derive.BUILD_ORDER_FINANCIALS_SQL),
+    (ps.order_mart, derive.ORDER_MART_SQL),
     (pm.order_timing, derive.ORDER_TIMING_SQL),
     (pm.acceptance_rates, derive.ACCEPTANCE_RATES_SQL),
     (pm.order_supply_stress, derive.ORDER_SUPPLY_STRESS_SQL),
@@ -122,7 +123,14 @@ CASES = [
     (ps.current_orders, upserts.CURRENT_ORDERS_TABLE_SQL),
     (ps.delivery_events_stream, events.DELIVERY_EVENTS_STREAM_SQL),
     (ps.order_milestones_stream, events.ORDER_MILESTONES_STREAM_SQL),
-    (ps.late_orders_live, events.LATE_ORDERS_LIVE_SQL),
+    (ps.late_orders_live, live.LATE_ORDERS_LIVE_SQL),
+    (ps.daily_sales_live, live.DAILY_SALES_SQL),
+    (pc.quoted_prep_accuracy, restaurants.QUOTED_PREP_ACCURACY_SQL),
+    (pc.cohort_lifetime_value, retention.COHORT_LIFETIME_VALUE_SQL),
+    (po.promotion_incrementality, promotions.PROMOTION_INCREMENTALITY_SQL),
+    (po.late_stage_attribution, delivery.LATE_STAGE_ATTRIBUTION_SQL),
+    (po.loss_drivers, economics.LOSS_DRIVERS_SQL),
+    (pq.check_user_dates, checks.CHECK_USER_DATES_SQL),
 ]
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -10,12 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platewise.contracts import TABLE_NAMES
+from platewise.operators.marketplace import market_health, market_margin
 from platewise.operators.orders import current_orders
-from platewise.sources import ingest
+from platewise.sources import Marketplace, ingest
+from platewise.sources.derived import store_financials, store_order_mart, store_redemptions
 from platewise.sources.tables import read_table
-from platewise.sources.store import ConcurrentMerge
-from platewise.sources.upserts import current_order_table, merge_order_batches
+from platewise.sources.upserts import compact_orders, merge_order_batch, read_current_orders
 from platewise.streaming import events as ev
+from platewise.streaming import live
 from tests.builders import T0, table
 from tests.compare import rows_of_spark, rows_of_sql
 
@@ -25,53 +28,61 @@ def test_order_merge_is_idempotent_and_order_insensitive(spark, sf001, tmp_path)
     early = feed.where(F.col("updated_at") < F.lit("2025-01-01").cast("timestamp_ntz"))
     late = feed.where(F.col("updated_at") >= F.lit("2025-01-01").cast("timestamp_ntz"))
     want = rows_of_spark(current_orders(feed))
+    for name, batches in (("forward", (early, late, early)), ("backward", (late, late, early))):
+        path = str(tmp_path / name)
+        for b in batches:
+            merge_order_batch(path, b)
+        assert rows_of_spark(read_current_orders(spark, path)) == want
+    compact_orders(spark, path, str(tmp_path / "compact"))
+    assert rows_of_spark(spark.read.parquet(str(tmp_path / "compact"))) == want
+
+
+def test_a_merge_leaves_stored_files_alone(spark, tmp_path):
+    path = tmp_path / "orders"
+    moved = dict(order_id=1, order_timestamp=T0 + dt.timedelta(days=40), updated_at=T0 + dt.timedelta(days=40))
+    merge_order_batch(str(path), table(spark, "food_orders", [dict(order_id=1), dict(order_id=2)]))
+    before = {f: f.stat().st_mtime_ns for f in path.glob("part-*")}
+    merge_order_batch(str(path), table(spark, "food_orders", [moved]))
+    assert before.items() <= {f: f.stat().st_mtime_ns for f in path.glob("part-*")}.items()
+    rows = {r.order_id: r.updated_at for r in read_current_orders(spark, str(path)).collect()}
+    assert rows == {1: moved["updated_at"], 2: T0 + dt.timedelta(hours=1)}
 
-    forward = current_order_table(spark, str(tmp_path / "forward"))
-    for b in (early, late, early):
-        forward.merge(b)
-    backward = current_order_table(spark, str(tmp_path / "backward"))
-    for b in (late, late, early):
-        backward.merge(b)
-    assert rows_of_spark(forward.read()) == want
-    assert rows_of_spark(backward.read()) == want
-
-
-def test_a_replayed_epoch_is_applied_once(spark, tmp_path):
-    events = table(spark, "delivery_events", [
-        dict(event_id=1, order_id=1), dict(event_id=2, order_id=1, event_type="ORDER_DELIVERED")])
-    partial = ev.combine_event_copies(events.withColumn("copies", F.lit(1).cast("bigint")))
-    t = ev.event_table(spark, str(tmp_path / "events"))
-    assert t.merge(partial, epoch=0) == 1
-    assert t.merge(partial, epoch=0) == 1
-    assert {r.event_id: r.copies for r in t.read().collect()} == {1: 1, 2: 1}
-    t.merge(partial, epoch=1)
-    assert {r.event_id: r.copies for r in t.read().collect()} == {1: 2, 2: 2}
-    daily = ev.event_table(spark, str(tmp_path / "daily"), period="day")
-    daily.merge(partial, epoch=0)
-    assert os.listdir(tmp_path / "daily" / "data" / os.listdir(tmp_path / "daily" / "data")[0]).count(
-        f"_part={T0:%Y-%m-%d}") == 1
-
-
-def test_a_log_kept_table_combines_batches_and_compacts(spark, tmp_path):
-    events = table(spark, "delivery_events", [
-        dict(event_id=1, order_id=1, event_type="ORDER_PLACED", event_timestamp=T0),
-        dict(event_id=2, order_id=2, event_type="ORDER_PLACED", event_timestamp=T0),
-    ])
-    later = table(spark, "delivery_events", [
-        dict(event_id=3, order_id=1, event_type="ORDER_DELIVERED", event_timestamp=T0 + dt.timedelta(minutes=30)),
-        dict(event_id=4, order_id=1, event_type="ORDER_PLACED", event_timestamp=T0 - dt.timedelta(minutes=1)),
-    ])
-    t = ev.milestone_table(spark, str(tmp_path / "milestones"))
-    assert t.merge(ev._milestone_partial(events), epoch=0) == 1
-    assert t.merge(ev._milestone_partial(later), epoch=1) == 2
-    assert t.merge(ev._milestone_partial(later), epoch=1) == 2  # a replayed batch changes nothing
-    assert t.merge(ev._milestone_partial(events.limit(0)), epoch=2) == 2  # an empty batch adds no version
-    want = {1: (T0 - dt.timedelta(minutes=1), T0 + dt.timedelta(minutes=30), 3), 2: (T0, None, 1)}
-    got = {r.order_id: (r.placed_at, r.delivered_at, r.events) for r in t.read().collect()}
-    assert got == want
-    assert t.compact() == 3
-    assert {r.order_id: (r.placed_at, r.delivered_at, r.events) for r in t.read().collect()} == want
-    assert t.merge(ev._milestone_partial(later), epoch=1) == 3  # the epoch survives compaction
+
+def test_reports_read_a_maintained_current_order_table(spark, odd, tmp_path):
+    path = str(tmp_path / "current")
+    feed = read_table(spark, odd, "food_orders")
+    for part in (feed.where(F.col("updated_at") >= "2025-06-01"), feed.where(F.col("updated_at") < "2025-06-01")):
+        merge_order_batch(path, part)
+    kept, derived = Marketplace(spark, odd, current_orders_table=path), Marketplace(spark, odd)
+    assert rows_of_spark(kept.current_orders) == rows_of_spark(derived.current_orders)
+    assert rows_of_spark(market_health(kept.current_orders, kept.cities)) == rows_of_spark(
+        market_health(derived.current_orders, derived.cities)
+    )
+
+
+def _plan(df):
+    """The plan that runs; one that has run also lists the first draft, which is cut off."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def test_margin_reports_read_the_stored_financials(spark, odd, tmp_path):
+    m = Marketplace(spark, odd)
+    redemptions = store_redemptions(m, str(tmp_path / "redemptions"))
+    assert rows_of_spark(redemptions) == rows_of_spark(m.redemptions)
+    financials = store_financials(m, str(tmp_path / "financials"))
+    assert rows_of_spark(financials) == rows_of_spark(m.financials)
+    stored = Marketplace(spark, odd, financials_table=str(tmp_path / "financials"))
+    fresh, kept = (market_margin(x.current_orders, x.financials, x.cities) for x in (m, stored))
+    assert rows_of_spark(fresh) == rows_of_spark(kept)
+    assert _plan(kept).count("FileScan") == 3 < _plan(fresh).count("FileScan")
+
+
+def test_the_order_mart_is_joined_without_a_shuffle(spark, odd, tmp_path):
+    name = f"mart_{uuid.uuid4().hex}"
+    mart = store_order_mart(Marketplace(spark, odd), str(tmp_path / "mart"), name, buckets=4)
+    assert mart.count() == read_table(spark, odd, "food_orders").select("order_id").distinct().count()
+    repeat = mart.groupBy("order_id").agg(F.max("total_paid").alias("most"))
+    assert "Exchange" not in _plan(mart.hint("merge").join(repeat, "order_id"))
 
 
 def _split_event_log(spark, folder, out, parts=3):
@@ -158,19 +169,6 @@ def test_publishing_as_csv_round_trips_and_withholds_on_violations(spark, odd, t
     assert ingest.published_tables(spark, held) == []
 
 
-def test_late_order_windows_are_aligned_to_the_hour(spark):
-    first = spark.createDataFrame(
-        [(1, T0, 1, dt.datetime(2025, 3, 3, 12, 40)), (2, T0, 2, dt.datetime(2025, 3, 3, 12, 20))],
-        "order_id bigint, received_at timestamp_ntz, event_id bigint, delivered_at timestamp_ntz",
-    )
-    orders = table(spark, "food_orders", [
-        dict(order_id=1, promised_delivery_timestamp=dt.datetime(2025, 3, 3, 12, 29, 59)),
-        dict(order_id=2, promised_delivery_timestamp=dt.datetime(2025, 3, 3, 12, 15)),
-    ])
-    got = {(r.window_start, r.delivered_orders, r.late_orders) for r in ev.late_order_windows(first, orders).collect()}
-    assert got == {(dt.datetime(2025, 3, 3, 12, 15), 2, 2)}
-
-
 @pytest.mark.parametrize("name", ["food_orders", "diners", "delivery_events", "restaurants"])
 def test_csv_exports_round_trip_exactly(spark, odd, tmp_path, name):
     from platewise.sources import read_csv_export, write_csv_export
@@ -191,55 +189,71 @@ def test_views_answer_ad_hoc_sql(spark, odd):
     assert n == spark.sql("SELECT count(DISTINCT order_id) FROM food_orders").first()[0]
 
 
-def test_reports_read_a_maintained_current_order_table(spark, odd, tmp_path):
-    from platewise.operators.marketplace import market_health
-    from platewise.sources import Marketplace
-    from platewise.sources.upserts import merge_order_batches
-
-    path = str(tmp_path / "current")
-    feed = read_table(spark, odd, "food_orders")
-    early, late = feed.where(F.col("updated_at") < "2025-06-01"), feed.where(F.col("updated_at") >= "2025-06-01")
-    merge_order_batches(spark, path, [late, early])
-    kept = Marketplace(spark, odd, current_orders_table=path)
-    derived = Marketplace(spark, odd)
-    assert rows_of_spark(kept.current_orders) == rows_of_spark(derived.current_orders)
-    assert rows_of_spark(market_health(kept.current_orders, kept.cities)) == rows_of_spark(
-        market_health(derived.current_orders, derived.cities)
-    )
-
-
 def test_a_log_of_part_files_streams_like_a_single_file(spark, odd, tmp_path):
     folder = str(tmp_path / "exports")
-    log = read_table(spark, odd, "delivery_events")
-    log.repartition(3).write.parquet(f"{folder}/delivery_events.parquet")
-    for track in (ev.ingest_events, ev.track_milestones, ev.track_first_deliveries):
+    read_table(spark, odd, "delivery_events").repartition(3).write.parquet(f"{folder}/delivery_events.parquet")
+    for track in (ev.ingest_events, ev.track_milestones):
         run = str(tmp_path / track.__name__)
         parts, whole = (track(spark, f, f"{run}-{i}/table", f"{run}-{i}/checkpoint") for i, f in enumerate((folder, odd)))
         assert rows_of_spark(parts) == rows_of_spark(whole) and not parts.isEmpty()
     with pytest.raises(AnalysisException):
-        ev.event_stream(spark, str(tmp_path))
-
-
-def test_another_stream_is_not_taken_for_a_replay(spark, tmp_path):
-    t = ev.event_table(spark, str(tmp_path / "events"))
-    for stream, event in (("a", 1), ("b", 2), ("a", 3)):
-        one = table(spark, "delivery_events", [dict(event_id=event, order_id=1)])
-        t.merge(ev.combine_event_copies(one.withColumn("copies", F.lit(1).cast("bigint"))), 0, stream)
-    assert {r.event_id for r in t.read().collect()} == {1, 2}
-
-
-def test_a_merge_that_was_overtaken_fails(spark, tmp_path):
-    t = ev.milestone_table(spark, str(tmp_path / "milestones"))
-    batch = ev._milestone_partial(table(spark, "delivery_events", [dict(event_id=1, order_id=1)]))
-    t.merge(batch)
-    with pytest.raises(ConcurrentMerge):
-        t._merge_rows(batch, 0, {}, {})
-
-
-def test_an_order_that_changes_month_stays_one_row(spark, tmp_path):
-    versions = [
-        table(spark, "food_orders", [dict(order_id=1, order_timestamp=T0 + dt.timedelta(days=d), updated_at=T0 + dt.timedelta(days=d))])
-        for d in (0, 40)
-    ]
-    rows = merge_order_batches(spark, str(tmp_path / "orders"), versions).collect()
-    assert [r.updated_at for r in rows] == [T0 + dt.timedelta(days=40)]
+        ev.table_stream(spark, str(tmp_path), "delivery_events")
+
+
+def _land(spark, folder, name, rows, number):
+    """Put made-up rows into the folder of a feed as its next file."""
+    table(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}_{number}.parquet")
+
+
+def test_copies_of_an_event_in_two_months_are_one_row(spark, tmp_path):
+    folder, run = str(tmp_path / "feed"), str(tmp_path / "run")
+    later = T0 + dt.timedelta(days=40)
+    _land(spark, folder, "delivery_events", [dict(event_id=1, received_at=later), dict(event_id=2)], 1)
+    ev.ingest_events(spark, folder, f"{run}/table", f"{run}/checkpoint")
+    _land(spark, folder, "delivery_events", [dict(event_id=1, event_timestamp=later, partner_id=5)], 2)
+    rows = ev.ingest_events(spark, folder, f"{run}/table", f"{run}/checkpoint").collect()
+    assert {(r.event_id, r.event_timestamp, r.partner_id, r.received_at, r.copies) for r in rows} == {
+        (1, later, 5, T0, 2), (2, T0, None, T0, 1)}
+
+
+def test_daily_sales_take_back_what_earlier_versions_added(spark, tmp_path):
+    folder, run = str(tmp_path / "feed"), str(tmp_path / "run")
+    hour, next_day = dt.timedelta(hours=1), T0 + dt.timedelta(days=1)
+
+    def sales():
+        live.keep_daily_sales(spark, folder, run)  # each call goes on where the last one stopped
+        return {tuple(r) for r in live.daily_sales(spark, run).collect()}
+
+    first = [dict(order_id=1), dict(order_id=2, order_status=" cancelled "), dict(order_id=2, order_status=" cancelled ")]
+    _land(spark, folder, "food_orders", first, 1)
+    assert sales() == {(1, T0.date(), 2, 1, 1, Decimal("46.00"))}
+    # A later version moves order 1 to another market and day; an older one of order 2 changes nothing.
+    moved = dict(order_id=1, market_id=2, order_timestamp=next_day, order_status=None, total_paid=Decimal("20.50"), updated_at=T0 + 2 * hour)
+    _land(spark, folder, "food_orders", [moved, dict(order_id=2, updated_at=T0, total_paid=Decimal("1.00"))], 2)
+    want = {(1, T0.date(), 1, 0, 1, Decimal("23.00")), (2, next_day.date(), 1, 0, 0, Decimal("20.50"))}
+    assert sales() == want
+    _land(spark, folder, "food_orders", [*first, moved], 3)
+    assert sales() == want
+    # A batch whose totals were written twice before a stop counts once.
+    again = spark.read.parquet(f"{run}/totals").where("batch = 1")
+    again.write.mode("append").parquet(f"{run}/totals")
+    assert {tuple(r) for r in live.daily_sales(spark, run).collect()} == want
+
+
+def test_late_orders_follow_both_feeds(spark, tmp_path):
+    folder, run = str(tmp_path / "feed"), str(tmp_path / "run")
+    minutes = lambda n: T0 + dt.timedelta(minutes=n)
+    delivery = lambda order, event, at, received: dict(
+        order_id=order, event_id=event, event_type="ORDER_DELIVERED", event_timestamp=minutes(at), received_at=minutes(received))
+
+    def windows():
+        live.keep_late_orders(spark, folder, run)
+        return {tuple(r) for r in live.late_orders(spark, run).collect()}
+
+    _land(spark, folder, "food_orders", [dict(order_id=1, promised_delivery_timestamp=minutes(29))], 1)
+    _land(spark, folder, "delivery_events", [delivery(1, 1, 40, 50), delivery(2, 2, 10, 10)], 1)
+    assert windows() == {(1, minutes(15), 1, 1)}
+    # Order 2 becomes known, and a copy of order 1's delivery turns out to have been received earlier.
+    _land(spark, folder, "food_orders", [dict(order_id=2, city_id=7, promised_delivery_timestamp=minutes(15))], 2)
+    _land(spark, folder, "delivery_events", [delivery(1, 3, 20, 45), delivery(3, 4, 20, 45)], 2)
+    assert windows() == {(1, minutes(15), 1, 0), (7, minutes(15), 1, 0)}
