@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.llm.rows import map_rows, pages
 from platewise.llm.labelled_pages import LABELLED_PAGES
 
-#: Comments, declarations and tags; a tag's attributes may hold ``>`` in quotes.
+#: Comments, declarations and tags; a tag's attributes may hold ``>`` in quotes. A tag that is
+#: not closed ends before the next one, so that no part of a broken page is searched twice.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|(?=<)|\Z)", re.S
 )
+#: Elements nested deeper are read as part of those around them, as browsers do.
+_DEPTH = 200
 #: Elements whose content is no text of the page.
 _HIDDEN = {"script", "style", "noscript", "template", "svg", "head", "title", "textarea", "select", "iframe", "object", "math"}
 _RAW = {"script", "style", "textarea", "title"}
@@ -33,6 +36,8 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _SIDE = {"nav", "header", "footer", "aside", "form", "menu", "button", "dialog", "address"}
 _MAIN = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_ITEMS = {"li", "td", "dd", "dt"}
 #: Their names tell of the page or the topic (``has-sidebar``, ``tag-travel``), not of their own place.
 _WHOLE = {"html", "body", *_MAIN}
 _SIDE_NAME = re.compile(
@@ -64,11 +69,19 @@ class Block:
 
 
 @dataclass
-class _Open:
-    tag: str
+class _Element:
+    """An element; main, heading, item and label also tell of those around it."""
+
+    tag: str = ""
+    outer: _Element | None = field(default=None, repr=False)
     side: bool = False
-    main: bool = False
+    main: int = 0
+    heading: bool = False
+    item: bool = False
     label: str | None = None
+    words: int = 0
+    sides: int = 0
+    wraps: bool = False  # holds the main text
 
 
 def blocks(html: str) -> list[Block]:
@@ -76,31 +89,26 @@ def blocks(html: str) -> list[Block]:
 
     Markup may be broken: end tags that close nothing are passed over, elements left open end
     with the one around them. Elements around the main text are not at its side, whatever
-    their names: those that hold ``main``, or an article before any other main text.
+    their names: those that hold ``main`` or the (first) article with the most words.
     """
     found: list[Block] = []
-    around: list[list[_Open]] = []
-    opened: list[_Open] = []
+    page = _Element()
+    elements = [page]
+    inner: list[_Element] = []
+    opened: list[_Element] = []
     parts: list[str] = []
     links: list[str] = []
     hidden = in_link = 0
-    begun = False
 
     def close() -> None:
-        nonlocal begun
         if parts:
             text = _SPACE.sub(" ", unescape("".join(parts))).strip()
             if text:
                 linked = len(unescape(" ".join(links)).split())
-                labels = [o.label for o in opened if o.label]
-                tags = {o.tag for o in opened}
-                found.append(
-                    Block(text, linked, 0, sum(o.main for o in opened),
-                          bool(tags & {"h1", "h2", "h3", "h4", "h5", "h6"}), bool(tags & {"li", "td", "dd", "dt"}),
-                          labels[-1] if labels else None)
-                )
-                around.append([*opened])
-                begun |= found[-1].main > 0 and not any(o.side for o in opened)
+                o = opened[-1] if opened else page
+                found.append(Block(text, linked, 0, o.main, o.heading, o.item, o.label))
+                inner.append(o)
+                o.words += found[-1].words
             parts.clear()
             links.clear()
 
@@ -134,7 +142,7 @@ def blocks(html: str) -> list[Block]:
         if tag in _VOID or m[3].endswith("/"):
             continue
         if tag in _RAW:  # its content is no markup: go on behind its end tag
-            stop = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
+            stop = re.compile(f"</{tag}[^>]*(?:>|\\Z)", re.I).search(html, at)
             at = stop.end() if stop else end
             continue
         if tag == "body" or tag not in _HEAD and opened and opened[-1].tag == "head":
@@ -152,19 +160,30 @@ def blocks(html: str) -> list[Block]:
                     break
         names = " ".join("".join(n) for n in _NAMES.findall(m[3])) if m[3] else ""
         label = re.search(r'data-label="(\w+)"', m[3]) if "data-label" in m[3] else None
-        if tag == "main" or tag == "article" and not begun:
-            for o in opened:
-                o.side = o.tag in _SIDE
+        if len(opened) == _DEPTH:
+            continue
         named = tag not in _WHOLE or tag == "article" and any(o.tag == tag for o in opened)
-        opened.append(
-            _Open(tag, tag in _SIDE or bool(named and names and _SIDE_NAME.search(names)),
-                  tag in _MAIN or bool(names and _MAIN_NAME.search(names)), label and label[1])
-        )
+        outer = opened[-1] if opened else page
+        opened.append(_Element(
+            tag, outer, tag in _SIDE or bool(named and names and _SIDE_NAME.search(names)),
+            outer.main + (tag in _MAIN or bool(names and _MAIN_NAME.search(names))),
+            outer.heading or tag in _HEADINGS, outer.item or tag in _ITEMS, label[1] if label else outer.label,
+        ))
+        elements.append(opened[-1])
         hidden += tag in _HIDDEN
         in_link += tag == "a"
     close()
-    for block, outer in zip(found, around):
-        block.side = sum(o.side for o in outer)
+    for o in reversed(elements[1:]):
+        o.outer.words += o.words
+    largest = max((o for o in elements if o.tag == "article"), key=lambda o: o.words, default=None)
+    for o in elements:
+        if o.tag == "main" or o is largest:
+            while (o := o.outer) and not o.wraps:
+                o.wraps, o.side = True, o.tag in _SIDE
+    for o in elements[1:]:
+        o.sides = o.outer.sides + o.side
+    for block, o in zip(found, inner):
+        block.side = o.sides
     return found
 
 
@@ -177,7 +196,8 @@ def features(page: list[Block]) -> np.ndarray:
     own = np.array([[b.words, b.linked / b.words] for b in page] or np.zeros((0, 2)), float).reshape(-1, 2)
     edge = np.zeros((1, 2))
     before, after = np.vstack([edge, own[:-1]])[: len(own)], np.vstack([own[1:], edge])[: len(own)]
-    place = np.array([[b.side, b.main, b.heading, b.item, any(x.main and not x.side for x in page)] for b in page], float)
+    has_main = any(b.main and not b.side for b in page)
+    place = np.array([[b.side, b.main, b.heading, b.item, has_main] for b in page], float)
     return np.hstack([own, before, after, place.reshape(-1, 5)])
 
 

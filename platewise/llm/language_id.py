@@ -8,7 +8,6 @@ as they are, so the length of a text's code in each language is an exact sum ove
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,44 +17,58 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from platewise.llm.rows import documents, map_rows
+from platewise.llm.scratch import stored
 
-LETTER = re.compile(r"[^\W\d_]")
 BLOCK = 1 << 19
+#: Languages that share one set of tables.
+TOGETHER = 8
 
 
 @dataclass(frozen=True)
-class Model:
-    """The languages' context trees, joined to one automaton.
+class Tables:
+    """The context trees of a few languages, joined to one automaton.
 
     Bytes that occur in no context share symbol 0. ``step[s, x]`` is the longest known
     context once symbol ``x`` has followed context ``s``; ``bits[s, x, l]`` is what ``x`` costs
     there in language ``l``.
     """
 
-    languages: list[str]
     symbols: np.ndarray
     step: np.ndarray
     bits: np.ndarray
     depth: int
 
-    def code_lengths(self, text: bytes) -> np.ndarray:
-        """Bits that each language needs for the whole text."""
-        total, width = np.zeros(len(self.languages)), self.step.shape[1]
-        x = np.concatenate([np.zeros(self.depth, np.uint8), np.frombuffer(text, np.uint8)])
-        for at in range(self.depth, len(x), BLOCK):
-            end = min(at + BLOCK, len(x))
-            part = self.symbols[x[at - self.depth : end]]
+    def code_lengths(self, text: np.ndarray) -> np.ndarray:
+        """Bits that each language needs for the whole text, which follows ``depth`` zeros."""
+        several, width = self.bits.shape[2], self.step.shape[1]
+        total = np.zeros(several)
+        for at in range(self.depth, len(text), BLOCK):
+            end = min(at + BLOCK, len(text))
+            part = self.symbols[text[at - self.depth : end]]
             state = np.zeros(end - at, np.int64)
             for i in range(self.depth):
                 state = self.step.ravel().take(state * width + part[i : i + end - at])
             places = state * width + part[self.depth :]
-            total += self.bits.reshape(-1, len(self.languages)).take(places, 0).sum(0, dtype=np.float64)
+            total += self.bits.reshape(-1, several).take(places, 0).sum(0, dtype=np.float64)
         return total
 
+
+@dataclass(frozen=True)
+class Model:
+    """Languages in order, and the tables of each ``TOGETHER`` of them."""
+
+    languages: list[str]
+    tables: list[Tables]
+
+    def code_lengths(self, text: bytes) -> np.ndarray:
+        """Bits that each language needs for the whole text."""
+        x = np.concatenate([np.zeros(self.tables[0].depth, np.uint8), np.frombuffer(text, np.uint8)])
+        return np.concatenate([t.code_lengths(x) for t in self.tables])
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the shortest code, and its probability given that all are
         equally likely beforehand; ``und`` with 0 for a text without letters."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return "und", 0.0
         bits = self.code_lengths(text.encode())
         best = int(bits.argmin())
@@ -102,44 +115,50 @@ def train(
 
     Of each language about ``texts_per_language`` whole texts are used, chosen by a hash of
     their key and text. Contexts are kept from the most frequent on, as many as ``table_mb``
-    of tables hold. The driver receives counts of that sample only.
+    of tables hold for each eight languages, so more languages do not shorten the contexts of
+    others. The driver receives counts of that sample only, eight languages at a time.
     """
     known = df.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     known = known.where("lang is not null and text is not null and text != ''")
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        return Model([], np.zeros(256, np.uint8), np.zeros((1, 1), np.int32), np.zeros((1, 1, 0), np.float32), depth)
+        return Model([], [])
     share = F.element_at(F.create_map(*(F.lit(x) for l, n in sizes.items() for x in (l, texts_per_language / n))), F.col("lang"))
     chosen = known.where(F.pmod(F.xxhash64("key", "text"), F.lit(1_000_000)) < share * 1_000_000)
-    counts = _count_grams(chosen, depth).toPandas()
-    return build(counts["lang"].to_numpy(), counts["gram"].to_numpy(), counts["n"].to_numpy(), depth, table_mb)
-
-
-def build(langs: np.ndarray, grams: np.ndarray, counts: np.ndarray, depth: int, table_mb: int) -> Model:
-    """The tables of a model from how often each byte follows each context."""
-    languages = sorted(set(langs))
-    number = {l: i for i, l in enumerate(languages)}
+    counts = stored(_count_grams(chosen, depth), "contexts")
+    languages = sorted(sizes)
+    groups = [languages[i : i + TOGETHER] for i in range(0, len(languages), TOGETHER)]
+    tables = []
+    for group in groups:
+        number = F.array_position(F.lit(group), F.col("lang")).cast("byte").alias("number")
+        part = counts.where(F.col("lang").isin(group)).select(number, "gram", "n").toArrow()
+        number, gram, n = (part.column(i).to_numpy() for i in range(3))
+        tables.append(build(number - 1, gram, n, len(group), depth, table_mb))
+    return Model(languages, tables)
+
+
+def build(numbers: np.ndarray, grams: np.ndarray, counts: np.ndarray, several: int, depth: int, table_mb: float) -> Tables:
+    """The tables of ``several`` languages from how often each byte follows each context."""
     used = np.unique(grams & 255)
-    symbols = np.zeros(256, np.uint8 if len(used) < 256 else np.int16)
+    symbols = np.zeros(256, np.int16)
     symbols[used] = np.arange(1, len(used) + 1)
-    width, several = len(used) + 1, len(languages)
+    width = len(used) + 1
 
     # A context is as frequent as the bytes that follow it are together. As every part of a
     # frequent context is as frequent, a threshold keeps the trees whole.
-    context, place = np.unique(grams >> 8, return_inverse=True)
-    weight = np.bincount(place, counts)
+    order = np.lexsort((numbers, grams >> 8))
+    numbers, grams, counts = numbers[order], grams[order], counts[order]
+    context, first = np.unique(grams >> 8, return_index=True)
+    weight = np.add.reduceat(counts, first) if len(first) else counts
     most = max(1, int(table_mb * 1e6 / (width * (several + 1) * 4)))
     least = np.sort(weight)[-most - 1] + 1 if len(weight) > most else 1
-    kept = {int(c) for c in context[weight >= least]} | {1}
-    seen = defaultdict(lambda: defaultdict(list))
-    for l, g, n in zip(langs, grams.tolist(), counts.tolist()):
-        if g >> 8 in kept:
-            seen[g >> 8][number[l]].append((symbols[g & 255], n))
+    last = np.append(first[1:], len(grams))
+    seen = {int(c): slice(i, j) for c, i, j, w in zip(context, first, last, weight) if w >= least}
 
-    order = sorted(kept)  # shorter contexts first
+    order = sorted(seen.keys() | {1})  # shorter contexts first
     state = {c: i for i, c in enumerate(order)}
     step = np.zeros((len(order), width), np.int32)
-    bits = np.full((len(order), width, several), np.log2(width), np.float32)
+    bits = np.full((len(order), width, several), 8.0, np.float32)  # any byte, where nothing is known
     for c, i in state.items():
         if c > 1:
             n = c.bit_length() - 9  # drop the oldest byte
@@ -149,17 +168,19 @@ def build(langs: np.ndarray, grams: np.ndarray, counts: np.ndarray, depth: int,
             for b in used.tolist():
                 if c << 8 | b in state:
                     step[i, symbols[b]] = state[c << 8 | b]
-        for l, follows in seen[c].items():
-            x, n = np.array(follows).T
-            total = n.sum() + len(n)
-            bits[i, :, l] += np.log2(total / len(n))
-            bits[i, x, l] = np.log2(total / n)
-    return Model(languages, symbols, step, bits, depth)
+        here = seen.get(c, slice(0, 0))
+        x, l, n = symbols[grams[here] & 255], numbers[here], counts[here]
+        kinds, total = np.bincount(l, minlength=several), np.bincount(l, n, several)
+        known = kinds > 0
+        bits[i][:, known] += np.log2((total + kinds)[known] / kinds[known])
+        bits[i, x, l] = np.log2((total + kinds)[l] / n)
+    return Tables(symbols, step, bits, depth)
 
 
 def identify(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The language of every text and its probability; ``und`` and 0 where a text is null or
-    has no letter. Repeated rows are judged alike; only ``key`` is kept besides."""
+    has no letter. Repeated rows are judged alike; only ``key`` is kept besides, which may be a
+    struct of the whole row that holds the text (``key="document", text="document.text"``)."""
     shared = df.sparkSession.sparkContext.broadcast(model)
     return map_rows(df, [key], text, lambda: shared.value.predict, "lang_pred string, score double")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -17,20 +18,25 @@ def map_rows(
 
     ``make`` runs once a task and returns a function from one value (None for null)
     to a tuple with the fields of ``schema``. Other columns of ``df`` are not read,
-    so their names cannot clash.
+    so their names cannot clash. A value inside a key, such as ``document.text`` beside
+    ``document``, is read from there and not sent twice.
     """
-    rows = df.select(*keys, value)
+    key, _, inner = value.partition(".") if isinstance(value, str) else ("", "", "")
+    inside = bool(inner) and key in keys
+    rows = df.select(*keys) if inside else df.select(*keys, value)
     fields = _parse_datatype_string(schema)
     kinds = list(to_arrow_schema(fields).types)
-    out = StructType(rows.schema.fields[:-1] + fields.fields)
+    kept = len(keys)
+    out = StructType(rows.schema.fields[:kept] + fields.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = make()
         for batch in batches:
-            made = [of(x.as_py()) for x in batch.column(batch.num_columns - 1)]
+            values = pc.struct_field(batch.column(keys.index(key)), inner) if inside else batch.column(kept)
+            made = [of(x.as_py()) for x in values]
             columns = list(zip(*made)) if made else [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
-                batch.columns[:-1] + [pa.array(c, k) for c, k in zip(columns, kinds)], names=out.names
+                batch.columns[:kept] + [pa.array(c, k) for c, k in zip(columns, kinds)], names=out.names
             )
 
     return rows.mapInArrow(run, out)

@@ -4,10 +4,13 @@ All texts, urls and pages here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
-from collections import Counter
+import time
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -125,11 +128,108 @@ def test_urls_are_judged_by_their_longest_rule(spark):
     ("<article class='post tag-travel'><p>One two</p></article><div class='comments'><article>Me too</article></div>", "One two"),
     ("<div class='page with sidebar'><nav>Home</nav><main class='no-header'><p>One two</p></main></div>", "One two"),
     ("<div class='cookie-notice'>We use them</div><article>Plain <b>bold</b>text", "Plain boldtext"),
+    ("<div class='sidebar'><article><p>Teaser words</p></article></div><article><p>The story itself, at length</p></article>",
+     "The story itself, at length"),
+    ("<main><p>One two <a <b>three</b></p></main", "One two three"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page, html_text.default_tree()) == text
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a '", '<p "x', "<!", "<div>x", "</script", "<script>", "&amp", "<b>x</i>"])
+def test_long_broken_pages_take_time_in_proportion(part):
+    start = time.perf_counter()
+    html_text.main_text(part * (1_000_000 // len(part)), html_text.default_tree())
+    assert time.perf_counter() - start < 20
+
+
+def test_main_texts_of_many_layouts_equal_their_articles():
+    """Pages put together from parts whose place is known; the article is what must be left."""
+    pick = random.Random(6)
+    words = lambda n: " ".join(pick.choice("tea leaf cup steam river lamp stone green".split()) for _ in range(n))
+    around = [
+        lambda: f"<nav><ul><li><a href='/'>{words(2)}</a></li></ul></nav>", lambda: f"<header><p>{words(9)}</p></header>",
+        lambda: f"<footer>{words(30)}</footer>", lambda: f"<aside class='related'><p>{words(25)}</p></aside>",
+        lambda: f"<div class='cookie-notice'>{words(20)}</div>", lambda: f"<form><label>{words(4)}</label></form>",
+        lambda: f"<script>var x = '<p>{words(5)}</p>';</script>", lambda: f"<div class='sidebar'><article><p>{words(6)}</p></article></div>",
+    ]
+    for _ in range(200):
+        texts = [words(pick.randint(1, 80)) for _ in range(pick.randint(2, 7))]
+        texts.append(words(30))
+        inside = "".join(f"<p>{t}</p>" + pick.choice(["", "", around[6]()]) for t in texts)
+        before, after = ("".join(pick.choice(around)() for _ in range(pick.randint(0, 4))) for _ in range(2))
+        page = f"<html><head><title>{words(3)}</title></head><body>{before}<article>{inside}</article>{after}</body></html>"
+        assert html_text.main_text(page, html_text.default_tree()) == " ".join(texts)
+
+
+def test_pages_with_clashing_columns_repeats_and_none(spark):
+    page = (1, "u", "<article><p>One two</p></article>", "x", 5)
+    df = spark.createDataFrame([page, page, (None, None, None, None, None)], "page_id long, url string, html string, text string, n_chars int")
+    assert rows(html_text.extract_text(df), "page_id", "text", "n_chars") == Counter({(1, "One two", 7): 2, (None, "", 0): 1})
+    assert html_text.extract_text(df.limit(0)).count() == 0
+
+
+def expected_bits(counts, text, depth):
+    """The code length by definition: from the longest known context, escaping to shorter ones."""
+    total = 0.0
+    for i in range(len(text)):
+        bits = 0.0
+        for n in range(min(depth, i), -1, -1):
+            follows = counts.get(text[i - n : i])
+            if follows:
+                size = sum(follows.values()) + len(follows)
+                if text[i] in follows:
+                    bits += math.log2(size / follows[text[i]])
+                    break
+                bits += math.log2(size / len(follows))
+        else:
+            bits += 8
+        total += bits
+    return total
+
+
+def made_up_language(pick, letters):
+    syllables = ["".join(pick.choices(letters, k=2)) for _ in range(12)]
+    return lambda n: " ".join("".join(pick.choices(syllables, k=pick.randint(1, 3))) for _ in range(n))
+
+
+def test_code_lengths_equal_their_definition(spark):
+    pick = random.Random(7)
+    speak = {lang: made_up_language(pick, "abcdeé") for lang in ("x", "y", "z")}
+    learnt = [(i, lang, say(40)) for i, (lang, say) in enumerate(list(speak.items()) * 5)]
+    model = language_id.train(spark.createDataFrame(learnt, "doc_id long, lang string, text string"), depth=3)
+    counts = {lang: defaultdict(Counter) for lang in speak}
+    for _, lang, text in learnt:
+        data = text.encode()
+        for i in range(len(data)):
+            for n in range(min(3, i) + 1):
+                counts[lang][data[i - n : i]][data[i]] += 1
+    for text in (speak["x"](20), speak["z"](5), "Q quite other 漢字"):
+        want = [expected_bits(counts[lang], text.encode(), 3) for lang in model.languages]
+        assert model.code_lengths(text.encode()) == pytest.approx(want, rel=1e-5)
+
+
+def test_many_languages_are_told_apart_as_well_as_few(spark):
+    pick = random.Random(8)
+    speak = {f"l{i:02}": made_up_language(pick, pick.sample("abcdefghijklmnopqrstuvwxyz", 9)) for i in range(100)}
+    learnt = [(i, lang, say(60)) for i, (lang, say) in enumerate(list(speak.items()) * 3)]
+    df = spark.createDataFrame(learnt, "doc_id long, lang string, text string")
+    asked = [(lang, say(12)) for lang, say in speak.items() for _ in range(3)]
+
+    def accuracy(among):
+        model = language_id.train(df.where(F.col("lang").isin(among)), table_mb=2)
+        found = [model.predict(text)[0] == lang for lang, text in asked if lang in among]
+        return sum(found) / len(found)
+
+    assert accuracy(list(speak)) > 0.95 and accuracy(list(speak)[:5]) > 0.95
+
+
+@pytest.mark.parametrize("text", ["½", "① Ⅷ 12", "?!", " ", "", None])
+def test_texts_without_letters_have_no_language(text):
+    model = language_id.Model(["x"], [language_id.build(*(np.array(x) for x in ([0], [1 << 8 | 65], [1])), 1, 2, 1)])
+    assert model.predict(text) == ("und", 0.0) and model.predict("é½")[0] == "x"
+
+
 def test_languages_on_held_out_texts(spark, sf001, odd_texts):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language_id.train(docs.where(~language_id.held_out()))
