@@ -19,18 +19,25 @@ def _whole(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language: no letters, or no clear winner among languages."""
-    found = language_id.identify(_whole(docs), language_id.train(docs), "document")
+    """Drop documents without any language: no letters, or no clear winner among languages.
+
+    Null and empty texts have no letters. Repeated rows are judged alike. Without labelled
+    texts no language is known, and nothing is left.
+    """
+    whole = docs.select(F.struct("*").alias("document"))
+    found = language_id.identify(whole, language_id.train(docs), "document", "document.text")
     return found.where("lang_pred != 'und' and score >= 0.5").select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, null and empty texts among them. Repeated
+    rows are judged alike."""
     return quality_rules.judge_quality(_whole(docs), key="document").where("kept").select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
+    """Keep the first document of each class of near copies, that with the smallest doc_id (a null
+    is smallest). Of repeated rows one stays. Texts without words are like no other and stay."""
     known = {"_id": F.coalesce("doc_id", F.lit(-(2**63)))}
     firsts = near_duplicates.near_duplicates(docs).where("first").withColumns(known).select("_id", F.col("hash").alias("_hash"))
     rows = docs.withColumns({**known, "_hash": F.xxhash64("text")})
@@ -39,13 +46,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that earlier documents, or earlier parts of the same
-    one, have; drop documents of which nothing is left."""
+    one, have; drop documents of which nothing is left, null and empty texts among them."""
     cut = repeats.remove_repeats(docs, as_text=True).withColumn("text", F.col("kept")).where("trim(text) != ''")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into sequences of 1024 tokens."""
+    """Pack what is left into sequences of 1024 tokens. A null or empty text is its end mark alone."""
     return packing.pack(packing.token_pieces(docs))
 
 
