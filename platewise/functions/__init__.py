@@ -24,11 +24,8 @@ from platewise.functions.columns import (
     status,
     value_band,
 )
-from platewise.functions.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
-    "broadcast_if_small",
     "cancelled",
     "days_between",
     "delivered",

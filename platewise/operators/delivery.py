@@ -24,7 +24,7 @@ from platewise.functions import (
     round2,
 )
 from platewise.operators import sqltext as q
-from platewise.operators.orders import order_milestones, unique_events
+from platewise.operators.orders import order_milestones
 
 
 def _int_mean(c):
@@ -384,7 +384,8 @@ def approx_delivery_percentiles(orders: DataFrame, accuracy: int = 10_000) -> Da
 def event_sequence_check(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders whose event log breaks the delivery lifecycle, with one flag per rule.
 
-    Events are taken once per event_id and ordered by (time, id).  Rules:
+    Events are taken once per event_id and ordered by (time, id).  The log is dealt out by
+    order once; copies, steps and orders all meet within that.  Rules:
     ``no_events``; ``first_not_placed`` (the first event is not ORDER_PLACED);
     ``wrong_terminal`` (the last event's type or time does not match a
     delivered or cancelled status); ``broken_sequence`` (a delivered order does
@@ -404,7 +405,9 @@ def event_sequence_check(events: DataFrame, orders: DataFrame) -> DataFrame:
         "actual_delivery_timestamp",
         "cancelled_at",
     )
-    ev = unique_events(events).join(o, "order_id")
+    copy = F.struct("received_at", "partner_id", "event_type", "event_timestamp")
+    ev = events.repartition("order_id").groupBy("order_id", "event_id").agg(F.min(copy).alias("e"))
+    ev = ev.select("order_id", "event_id", "e.*").join(o, "order_id")
     step = Window.partitionBy("order_id").orderBy("event_timestamp", "event_id")
     ev = ev.withColumn("_step", F.row_number().over(step))
     per_order = ev.groupBy("order_id").agg(

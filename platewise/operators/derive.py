@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.contracts import TAX_RATES
-from platewise.functions import broadcast_if_small, delivered, elapsed_minutes, midnight
+from platewise.functions import delivered, elapsed_minutes, midnight
 from platewise.operators import sqltext as q
 from platewise.operators.orders import order_issue_counts, order_refunds
 
@@ -79,17 +79,21 @@ FROM p
 """
 
 
+DAY_PARTS = 16
+
+
 def promotion_days(promotions: DataFrame) -> DataFrame:
     """Each promotion repeated once per calendar day of its validity, start to end inclusive.
 
     Turns the interval test into an equi-join on the order date; each order then
-    meets only the promotions live on its day.  The day list is broadcast when
-    its row count is within the broadcast bound; past it the join shuffles on
-    the day and adaptive execution splits the busiest days.
+    meets only the promotions live on its day.  Every day is repeated for ``DAY_PARTS``
+    parts of its orders, so that a catalogue too large to broadcast still does not bring
+    all orders of a day into one task.
     """
     return promotions.where(F.col("start_date") <= F.col("end_date")).select(
-        "*", F.explode(F.sequence("start_date", "end_date")).alias("_day")
-    )
+        "*",
+        F.explode(F.sequence("start_date", "end_date")).alias("_day"),
+    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(DAY_PARTS - 1))).alias("_part"))
 
 
 def eligible_promotions(orders: DataFrame, promotions: DataFrame, keep_columns: bool = False) -> DataFrame:
@@ -106,16 +110,16 @@ def eligible_promotions(orders: DataFrame, promotions: DataFrame, keep_columns:
         "subtotal",
         "discount_amount",
         F.to_date("order_timestamp").alias("_day"),
+        F.pmod(F.xxhash64("order_id"), F.lit(DAY_PARTS)).cast("int").alias("_part"),
     )
-    p = promotion_days(promotions)
-    pairs = o.join(broadcast_if_small(p), "_day").where(
+    pairs = o.join(promotion_days(promotions), ["_day", "_part"]).where(
         (F.col("order_timestamp") >= midnight("start_date"))
         & (F.col("order_timestamp") <= midnight("end_date"))
         & F.col("minimum_order_value").isNotNull()
         & (F.col("minimum_order_value") <= F.col("subtotal"))
     )
     if keep_columns:
-        return pairs.drop("_day")
+        return pairs.drop("_day", "_part")
     return pairs.select("order_id", "promotion_id")
 
 
@@ -413,10 +417,8 @@ def assign_zones(diners: DataFrame, cities: DataFrame, cell_degrees: str = "0.02
     unknown city give a null zone; ``matches_stored`` compares with the stored zone.
     """
     a = diner_addresses(diners)
-    c = broadcast_if_small(
-        cities.select(
-            "city_id", F.col("latitude").alias("_clat"), F.col("longitude").alias("_clon")
-        )
+    c = cities.select(
+        "city_id", F.col("latitude").alias("_clat"), F.col("longitude").alias("_clon")
     )
     step = _dec(cell_degrees)
     j = a.join(c, "city_id", "left")

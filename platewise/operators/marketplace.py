@@ -2,8 +2,7 @@
 
 Every operator aggregates the fact table by an id first and attaches names
 afterwards, so joins see one row per market or city.  Markets and cities form a
-small catalogue (a few dozen rows), so it is broadcast once its row count is
-checked; a catalogue past the bound is joined by shuffle instead.
+small catalogue (a few dozen rows), which Spark broadcasts by its measured size.
 """
 
 from __future__ import annotations
@@ -11,19 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions import broadcast_if_small, cancelled, delivered, exact_mean, pct, ratio, round2
+from platewise.functions import cancelled, delivered, exact_mean, pct, ratio, round2
 from platewise.operators import derive as derive_sql
 from platewise.operators import sqltext as q
 
 
 def market_names(cities: DataFrame) -> DataFrame:
     """``market_id → country``; all cities of a market carry the same name."""
-    return broadcast_if_small(cities.groupBy("market_id").agg(F.min("country").alias("country")))
+    return cities.groupBy("market_id").agg(F.min("country").alias("country"))
 
 
 def city_names(cities: DataFrame) -> DataFrame:
-    """``city_id → city_name, country`` for the broadcast side of a join."""
-    return broadcast_if_small(cities.select("city_id", "city_name", "country"))
+    """``city_id → city_name, country`` for the small side of a join."""
+    return cities.select("city_id", "city_name", "country")
 
 
 def _order_health(orders: DataFrame, key: str) -> DataFrame:

@@ -153,24 +153,6 @@ def order_issue_counts(issues: DataFrame) -> DataFrame:
     return issues.groupBy("order_id").agg(F.count(F.lit(1)).alias("issue_rows"))
 
 
-def unique_events(events: DataFrame) -> DataFrame:
-    """Delivery events with redelivered copies of an event_id collapsed to one row.
-
-    Copies differ only in ``received_at``; the earliest receipt is kept.
-    """
-    return events.groupBy("event_id").agg(
-        F.min(F.struct("received_at", "order_id", "partner_id", "event_type", "event_timestamp"))
-        .alias("e")
-    ).select(
-        "event_id",
-        "e.order_id",
-        "e.partner_id",
-        "e.event_type",
-        "e.event_timestamp",
-        "e.received_at",
-    )
-
-
 MILESTONES = {
     "accepted_at": "RESTAURANT_ACCEPTED",
     "requested_at": "PARTNER_REQUESTED",

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import (
-    broadcast_if_small,
     delivered,
     exact_mean,
     midnight,
@@ -36,7 +35,7 @@ def _with_group(orders: DataFrame, redemptions: DataFrame) -> DataFrame:
 def redemption_mix(redemptions: DataFrame, promotions: DataFrame) -> DataFrame:
     """Redemptions by promotion type and discount type: rows, distinct orders, share of
     all redemptions and total discount."""
-    p = broadcast_if_small(promotions.select("promotion_id", "promotion_type", "discount_type"))
+    p = promotions.select("promotion_id", "promotion_type", "discount_type")
     g = (
         redemptions.join(p, "promotion_id")
         .groupBy("promotion_type", "discount_type")
@@ -301,14 +300,12 @@ def redemption_audit(
         "subtotal",
         F.col("discount_amount").alias("_order_discount"),
     )
-    p = broadcast_if_small(
-        promotions.select(
-            "promotion_id",
-            F.lit(True).alias("_promo"),
-            "start_date",
-            "end_date",
-            "minimum_order_value",
-        )
+    p = promotions.select(
+        "promotion_id",
+        F.lit(True).alias("_promo"),
+        "start_date",
+        "end_date",
+        "minimum_order_value",
     )
     j = redemptions.join(o, "order_id", "left").join(p, "promotion_id", "left")
     rules = [

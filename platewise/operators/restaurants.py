@@ -9,7 +9,7 @@ no per-restaurant row is ever joined to a global table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import delivered, demand_window, minutes_crossed, pct, ratio, round2
@@ -223,9 +223,9 @@ SEGMENTS = (
 )
 
 
-def restaurant_thresholds(metrics: DataFrame, accuracy: int | None = None, **specs) -> Row:
-    """Several percentiles over the restaurant rows, computed in one pass and
-    returned as constants (``name=(column, fraction)``).
+def restaurant_thresholds(metrics: DataFrame, accuracy: int | None = None, **specs) -> dict[str, Column]:
+    """Several percentiles over the restaurant rows (``name=(column, fraction)``), as scalar
+    subqueries of one aggregation: nothing runs before the plan that uses them.
 
     Exact interpolated percentiles by default; their buffer keeps one counter per
     distinct value, which is small for order counts but grows with the number of
@@ -238,7 +238,8 @@ def restaurant_thresholds(metrics: DataFrame, accuracy: int | None = None, **spe
             return F.percentile(c, fraction)
         return F.percentile_approx(c, fraction, accuracy)
 
-    return metrics.agg(*[one(c, f).alias(name) for name, (c, f) in specs.items()]).first()
+    found = metrics.agg(*[one(c, f).alias(name) for name, (c, f) in specs.items()])
+    return {name: found.select(name).scalar() for name in specs}
 
 
 def restaurant_segments(metrics: DataFrame, accuracy: int | None = None) -> DataFrame:

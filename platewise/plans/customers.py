@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import customers as cust
+from platewise.operators import lifecycle
 from platewise.operators import restaurants as rest
 from platewise.operators import retention as ret
 from platewise.operators.orders import (
@@ -146,3 +147,13 @@ def cohort_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 def quoted_prep_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return rest.quoted_prep_accuracy(m.current_orders, m.restaurant_status, m.delivery_events)
+
+
+def diner_churn(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return lifecycle.diner_churn(m.current_orders, m.diners)
+
+
+def late_streak_retention(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return lifecycle.late_streak_retention(m.current_orders, m.ratings)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.operators import delivery as dlv
 from platewise.operators import economics as eco
 from platewise.operators import experience as exp
+from platewise.operators import lifecycle
 from platewise.operators import promotions as promo
 from platewise.operators.orders import first_delivered_orders
 from platewise.sources import Marketplace
@@ -189,3 +190,18 @@ def loss_drivers(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_incrementality(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return promo.promotion_incrementality(m.current_orders, m.redemptions)
+
+
+def promotion_payback(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return lifecycle.promotion_payback(m.current_orders, m.promotions, m.redemptions, m.financials)
+
+
+def city_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return lifecycle.city_bottlenecks(m.current_orders, m.cities, m.delivery_events, m.restaurant_status, m.restaurants)
+
+
+def delivery_cost_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return lifecycle.delivery_cost_by_distance(m.current_orders, m.delivery_events, m.financials)

@@ -13,11 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.contracts import TABLE_NAMES
+from platewise.operators import lifecycle
 from platewise.quality import audit
 from platewise.session import checkpoint_folder
 from platewise.sources import Marketplace
 from platewise.sources import ingest
-from platewise.sources import derived
+from platewise.sources import derived, exchange
 from platewise.sources.upserts import merge_order_batch, read_current_orders
 from platewise.streaming import events, live
 
@@ -86,3 +87,16 @@ def order_mart(spark: SparkSession, folder: str) -> DataFrame:
     derived.store_financials(Marketplace(spark, folder, redemptions_table=known["redemptions_table"]), known["financials_table"])
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return derived.store_order_mart(Marketplace(spark, folder, **known), f"{run}/mart", f"order_mart_{uuid.uuid4().hex}", buckets)
+
+
+def exchange_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange.exchange_tables(Marketplace(spark, folder), run_folder(spark, "csv"))
+
+
+def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the margin of every order as its month closed, and compare it with today's."""
+    m = Marketplace(spark, folder)
+    tables = (m.food_orders, m.promotions, m.refunds, m.order_issues)
+    path = f"{run_folder(spark, 'month_end')}/closed"
+    lifecycle.closed_margins(*tables).write.partitionBy("month").parquet(path)
+    return lifecycle.month_end_close(spark.read.parquet(path), *tables)

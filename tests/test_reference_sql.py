@@ -5,6 +5,7 @@ repeated keys."""
 import pytest
 
 from platewise.operators import customers, delivery, derive, economics, experience
+from platewise.operators import lifecycle
 from platewise.operators import marketplace as mk
 from platewise.operators import orders, promotions, restaurants, retention
 from platewise.plans import customers as pc
@@ -13,7 +14,7 @@ from platewise.plans import operations as po
 from platewise.plans import quality as pq
 from platewise.plans import sinks as ps
 from platewise.quality import checks
-from platewise.sources import ingest, upserts
+from platewise.sources import exchange, ingest, upserts
 from platewise.streaming import events, live
 from tests.compare import assert_same
 
@@ -131,6 +132,12 @@ CASES = [
     (po.late_stage_attribution, delivery.LATE_STAGE_ATTRIBUTION_SQL),
     (po.loss_drivers, economics.LOSS_DRIVERS_SQL),
     (pq.check_user_dates, checks.CHECK_USER_DATES_SQL),
+    (ps.exchange_csv_tables, exchange.EXCHANGE_TABLES_SQL),
+    (pc.diner_churn, lifecycle.DINER_CHURN_SQL),
+    (pc.late_streak_retention, lifecycle.LATE_STREAK_RETENTION_SQL),
+    (po.promotion_payback, lifecycle.PROMOTION_PAYBACK_SQL),
+    (po.city_bottlenecks, lifecycle.CITY_BOTTLENECKS_SQL),
+    (po.delivery_cost_by_distance, lifecycle.DELIVERY_COST_BY_DISTANCE_SQL),
 ]
 
 

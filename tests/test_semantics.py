@@ -214,30 +214,6 @@ def test_derived_layer_checks_flag_hand_made_faults(spark):
     assert [tuple(r) for r in checks.dq_redemption_pairs(red).collect()] == [(1, 5, 2)]
 
 
-def test_broadcast_is_requested_only_within_the_row_bound(spark):
-    import contextlib
-    import io
-
-    from platewise.functions import broadcast_if_small
-
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    side = spark.range(5).withColumnRenamed("id", "k")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(facts.join(broadcast_if_small(side, max_rows=5), "k"))
-        fallback = plan(facts.join(broadcast_if_small(side, max_rows=4), "k"))
-        assert "BroadcastHashJoin" not in fallback and "SortMergeJoin" in fallback
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
 def test_an_unknown_discount_type_redeems_nothing(spark):
     orders = table(spark, "food_orders", [dict(order_id=1, subtotal=Decimal("40.00"), discount_amount=Decimal("9.00"))])
     promotions = table(spark, "promotions", [

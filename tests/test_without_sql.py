@@ -2,8 +2,10 @@
 against exact answers within their stated error, or by injected faults."""
 
 import bisect
+import datetime as dt
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -150,3 +152,39 @@ def test_publishing_is_withheld_while_validation_fails(spark, odd):
     rows = ps.publish_validated_tables(spark, odd).collect()
     assert rows and not any(r.published for r in rows)
     assert sum(r.violations for r in rows) > 0
+
+
+def brute_force_month_end(folder):
+    """Each month's margins from the tables as they were at its close, and as they are now."""
+    from platewise.operators.derive import BUILD_ORDER_FINANCIALS_SQL
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW promotions AS SELECT * FROM read_parquet('{folder}/promotions.parquet')")
+    told = {"food_orders": "updated_at", "refunds": "refund_timestamp", "order_issues": "reported_at"}
+    last = con.execute(f"SELECT max(order_timestamp) FROM read_parquet('{folder}/food_orders.parquet')").fetchone()[0]
+
+    def margins(before):
+        for t, at in told.items():
+            con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet') WHERE {at} < TIMESTAMP '{before}'")
+        return con.execute(
+            f"SELECT order_id, market_id, date_trunc('month', order_timestamp)::DATE, contribution_margin "
+            f"FROM ({CURRENT_ORDERS_SQL}) JOIN ({BUILD_ORDER_FINANCIALS_SQL}) USING (order_id)").fetchall()
+
+    found = defaultdict(dict)
+    for order, market, month, margin in margins("2100-01-01"):
+        found[market, month].setdefault(order, [None, None])[1] = margin
+    for n in range(2024 * 12, last.year * 12 + last.month):
+        month = dt.date(n // 12, n % 12 + 1, 1)
+        for order, market, placed, margin in margins(dt.date((n + 1) // 12, (n + 1) % 12 + 1, 1)):
+            if placed == month:
+                found[market, month].setdefault(order, [None, None])[0] = margin
+    con.close()
+    total = lambda values: sum((v for v in values if v is not None), Decimal(0))
+    for (market, month), orders in found.items():
+        then, now = zip(*orders.values())
+        yield (market, month, len(then) - then.count(None), total(then), len(now) - now.count(None), total(now),
+               total(now) - total(then), sum(a != b for a, b in orders.values()))
+
+
+def test_month_end_close_equals_the_tables_of_each_close(spark, odd):
+    assert {tuple(r) for r in ps.month_end_close(spark, odd).collect()} == set(brute_force_month_end(odd))
