@@ -54,7 +54,7 @@ class Phrases:
     def __init__(self, texts: list[bytes], langs: list[str], bits: int):
         self.words = find_words(texts, CLASSES)
         data, self.mask = self.words.data, np.uint64((1 << bits) - 1)
-        self.powers = _powers(1 << max(21, len(data).bit_length()))
+        self.powers = _powers(1 << max(20, len(data).bit_length()))
         self.seed = np.array([_seed(lang) for lang in langs], np.uint64)[self.words.text]
         terms = data.astype(np.uint64) + np.uint64(1)
         self.wide = np.cumsum(np.append(np.uint64(0), terms * self.powers[0][: len(data)]), dtype=np.uint64)
@@ -89,7 +89,7 @@ def _count(df: DataFrame, lengths: range, frequent: np.ndarray | None, bits: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, langs = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-            for rows, texts in text_groups(batch.column(2), 1 << 20):
+            for rows, texts in text_groups(batch.column(2), 1 << 19):
                 phrases = Phrases(texts, langs[rows], bits)
                 for n in lengths:
                     first = phrases.of_length(n, shared.value)
