@@ -1,11 +1,10 @@
-"""Jobs over a folder of exports: audit checks, the audit suite and the validation suite."""
+"""Jobs over a folder of exports: audit checks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.contracts import TABLE_NAMES
-from platewise.quality import audit
 from platewise.quality import checks as c
 from platewise.sources import Marketplace
 
@@ -132,19 +131,6 @@ def dq_missing_financials(spark: SparkSession, folder: str) -> DataFrame:
     return c.dq_missing_financials(m.current_orders, m.financials)
 
 
-def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    m = Marketplace(spark, folder)
-    return audit.data_quality_audit(_tables(m), m.current_orders)
-
-
-def marketplace_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Schema presence (from file footers) plus every row and relationship rule."""
-    m = Marketplace(spark, folder)
-    return audit.schema_violations(spark, folder).unionByName(
-        audit.marketplace_validation(_tables(m), m.current_orders, m.financials, m.redemptions)
-    )
-
-
 def check_user_dates(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return c.check_user_dates(m.diners, m.cities)

@@ -39,11 +39,23 @@ def current_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_current_orders(spark, path)
 
 
-def publish_validated_tables(spark: SparkSession, folder: str) -> DataFrame:
-    m = Marketplace(spark, folder)
-    report = audit.schema_violations(spark, folder).unionByName(
+def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current orders once, and count what breaks each audit check."""
+    m = derived.store_orders(Marketplace(spark, folder), f"{run_folder(spark, 'audit')}/orders")
+    return audit.data_quality_audit({t: m.table(t) for t in TABLE_NAMES}, m.current_orders)
+
+
+def marketplace_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Write orders and what derives from them once, and count what breaks each rule: declared
+    columns (from file footers), rows and relationships."""
+    m = derived.store_order_tables(Marketplace(spark, folder), run_folder(spark, "validation"))
+    return audit.schema_violations(spark, folder).unionByName(
         audit.marketplace_validation({t: m.table(t) for t in TABLE_NAMES}, m.current_orders, m.financials, m.redemptions)
     )
+
+
+def publish_validated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    report = marketplace_validation(spark, folder)
     return ingest.publish_tables(spark, folder, run_folder(spark, "published"), report)
 
 
@@ -80,13 +92,11 @@ def build_order_financials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Write financials and redemptions, then the wide order table from them, and return it."""
+    """Write orders, redemptions and financials, then the wide order table from them, and return it."""
     run = run_folder(spark, "order_mart")
-    derived.store_redemptions(Marketplace(spark, folder), f"{run}/redemptions")
-    known = {"redemptions_table": f"{run}/redemptions", "financials_table": f"{run}/financials"}
-    derived.store_financials(Marketplace(spark, folder, redemptions_table=known["redemptions_table"]), known["financials_table"])
+    market = derived.store_order_tables(Marketplace(spark, folder), run)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return derived.store_order_mart(Marketplace(spark, folder, **known), f"{run}/mart", f"order_mart_{uuid.uuid4().hex}", buckets)
+    return derived.store_order_mart(market, f"{run}/mart", f"order_mart_{uuid.uuid4().hex}", buckets)
 
 
 def exchange_csv_tables(spark: SparkSession, folder: str) -> DataFrame:

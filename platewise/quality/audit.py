@@ -252,8 +252,7 @@ def marketplace_validation(
     )
 
     address_owner = diner_addresses(diners).select("address_id", F.col("user_id").alias("_address_user"))
-    courier_home = couriers.select(F.col("partner_id").alias("delivery_partner_id"), F.col("city_id").alias("_pc"), F.col("market_id").alias("_pm"))
-    order_rows = orders.join(address_owner, "address_id", "left").join(courier_home, "delivery_partner_id", "left")
+    order_rows = orders.join(address_owner, "address_id", "left")
     frames.append(
         rule_counts(
             order_rows,
@@ -266,16 +265,12 @@ def marketplace_validation(
                 "order_totals": c.order_totals_rule(),
                 "negative_amounts": c.negative_amounts_rule(),
                 "address_of_user": F.col("_address_user").isNull() | (F.col("_address_user") != F.col("user_id")),
-                "courier_geography": F.col("delivery_partner_id").isNotNull()
-                & (F.col("_pc").isNull() | (F.col("_pc") != F.col("city_id")) | (F.col("_pm") != F.col("market_id"))),
             },
         )
     )
+    frames.append(_courier_geography(orders, couriers))
     frames.append(_single(c.dq_order_geography(orders, diners, restaurants), "food_orders", "order_geography"))
     frames.append(_count(c.dq_orders_without_items(orders, tables["order_lines"]), "food_orders", "has_items"))
-    frames.append(
-        _count(orders.select("order_id").join(tables["delivery_events"].select("order_id"), "order_id", "left_anti"), "food_orders", "has_events")
-    )
     frames.append(
         rule_counts(
             tables["order_lines"],
@@ -296,7 +291,12 @@ def marketplace_validation(
             {**_not_null("delivery_events"), "event_type": _vocabulary("event_type", EVENT_TYPES)},
         )
     )
-    frames.append(_count(event_sequence_check(tables["delivery_events"], orders).where(~F.col("no_events")), "delivery_events", "lifecycle_sequence"))
+    frames.append(
+        rule_counts(
+            event_sequence_check(tables["delivery_events"], orders), "",
+            {"has_events": F.col("no_events"), "lifecycle_sequence": ~F.col("no_events")},
+        ).withColumn("table_name", F.when(F.col("rule") == "has_events", "food_orders").otherwise("delivery_events"))
+    )
     frames.append(_single(c.dq_event_partners(tables["delivery_events"], orders, couriers), "delivery_events", "courier_geography"))
     frames.append(rule_counts(tables["ratings"], "ratings", _not_null("ratings")))
     frames.append(_single(c.check_rating_links(tables["ratings"], orders, diners), "ratings", "rating_links"))
@@ -363,6 +363,21 @@ def marketplace_validation(
     return _union([f.select("table_name", "rule", F.col("violations").cast("bigint")) for f in frames])
 
 
+def _courier_geography(orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Orders whose courier is unknown or works elsewhere.
+
+    Orders are counted per courier, city and market first: an account that holds a large share
+    of them meets the couriers as a few rows.
+    """
+    home = couriers.select(F.col("partner_id").alias("delivery_partner_id"), F.col("city_id").alias("_pc"), F.col("market_id").alias("_pm"))
+    served = orders.where("delivery_partner_id IS NOT NULL").groupBy("delivery_partner_id", "city_id", "market_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    wrong = F.col("_pc").isNull() | (F.col("_pc") != F.col("city_id")) | (F.col("_pm") != F.col("market_id"))
+    found = served.join(home, "delivery_partner_id", "left").agg(F.coalesce(F.sum(F.when(wrong, F.col("n"))), F.lit(0)))
+    return _single(found, "food_orders", "courier_geography")
+
+
 def _copies_rule(df: DataFrame, table: str) -> DataFrame:
     """Rows sharing the key that are not exact copies of each other.
 

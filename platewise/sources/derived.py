@@ -12,6 +12,27 @@ from platewise.operators.orders import order_mart
 from platewise.sources.tables import Marketplace
 
 
+def store_orders(market: Marketplace, path: str) -> Marketplace:
+    """Write the current orders to ``path``.
+
+    The marketplace returned reads them from there: for jobs that go over the orders many times,
+    which would otherwise reduce the whole feed each time.
+    """
+    market.current_orders.write.parquet(path)
+    return Marketplace(market.spark, market.folder, orders_table=path)
+
+
+def store_order_tables(market: Marketplace, path: str) -> Marketplace:
+    """Write the current orders, their redemptions and financials under ``path``, each from the
+    one before, and return the marketplace that reads them."""
+    known = {"orders_table": f"{path}/orders_table"}
+    store_orders(market, known["orders_table"])
+    for name, store in (("redemptions_table", store_redemptions), ("financials_table", store_financials)):
+        store(Marketplace(market.spark, market.folder, **known), f"{path}/{name}")
+        known[name] = f"{path}/{name}"
+    return Marketplace(market.spark, market.folder, **known)
+
+
 def store_redemptions(market: Marketplace, path: str) -> DataFrame:
     """Write the promotion that each discounted order redeemed, and return the written table."""
     market.redemptions.write.parquet(path)

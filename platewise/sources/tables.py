@@ -43,16 +43,19 @@ class Marketplace:
     on order_id).  When a current-order table is maintained by upsert (see
     :mod:`platewise.sources.upserts`), pass its path as ``current_orders_table``
     and every report reads that table instead. Redemptions and financials are read from
-    ``redemptions_table`` and ``financials_table`` if these paths are given.
+    ``redemptions_table`` and ``financials_table`` if these paths are given, and orders from
+    ``orders_table``, which holds one row for each.
     """
 
     def __init__(self, spark: SparkSession, folder: str, current_orders_table: str | None = None,
-                 redemptions_table: str | None = None, financials_table: str | None = None):
+                 redemptions_table: str | None = None, financials_table: str | None = None,
+                 orders_table: str | None = None):
         self.spark = spark
         self.folder = folder
         self.current_orders_table = current_orders_table
         self.redemptions_table = redemptions_table
         self.financials_table = financials_table
+        self.orders_table = orders_table
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -69,6 +72,8 @@ class Marketplace:
 
     @cached_property
     def current_orders(self) -> DataFrame:
+        if self.orders_table:
+            return self.spark.read.schema(schema_of("food_orders")).parquet(self.orders_table)
         if self.current_orders_table:
             from platewise.sources.upserts import read_current_orders
 

@@ -122,7 +122,7 @@ def test_foreign_keys_match_brute_force(spark, odd):
 
 
 def test_audit_agrees_with_the_single_checks(spark, odd):
-    audit = {r.check_name: r.violations for r in pq.data_quality_audit(spark, odd).collect()}
+    audit = {r.check_name: r.violations for r in ps.data_quality_audit(spark, odd).collect()}
     assert audit["order_totals"] == pq.dq_order_totals(spark, odd).first()[0]
     assert audit["terminal_events"] == pq.dq_terminal_events(spark, odd).first()[0]
     assert audit["duplicate_items"] == pq.dq_duplicate_items(spark, odd).count()
@@ -131,7 +131,7 @@ def test_audit_agrees_with_the_single_checks(spark, odd):
 
 
 def test_validation_reports_every_table_and_finds_the_dirty_rows(spark, odd):
-    report = pq.marketplace_validation(spark, odd).collect()
+    report = ps.marketplace_validation(spark, odd).collect()
     tables = {r.table_name for r in report}
     assert {"cities", "diners", "restaurants", "couriers", "food_orders", "order_lines", "delivery_events",
             "restaurant_status", "ratings", "order_issues", "refunds", "promotions", "order_financials"} <= tables
@@ -146,6 +146,11 @@ def test_validation_reports_every_table_and_finds_the_dirty_rows(spark, odd):
     assert by_rule[("food_orders", "not_null:user_id")] == null_users
     assert sum(v for (t, r), v in by_rule.items() if t == "food_orders" and r.startswith("not_null:")) >= null_users
     assert all(v == 0 for (t, r), v in by_rule.items() if r == "schema_columns")
+    unserved = _fetch(odd, f"WITH cur AS ({CURRENT_ORDERS_SQL}) SELECT count(*) FROM cur LEFT JOIN couriers p ON partner_id = delivery_partner_id "
+                           "WHERE delivery_partner_id IS NOT NULL AND (partner_id IS NULL OR p.city_id != cur.city_id OR p.market_id != cur.market_id)")
+    assert by_rule[("food_orders", "courier_geography")] == unserved[0][0]
+    silent = _fetch(odd, "SELECT count(DISTINCT order_id) FROM food_orders WHERE order_id NOT IN (SELECT order_id FROM delivery_events)")
+    assert by_rule[("food_orders", "has_events")] == silent[0][0]
 
 
 def test_publishing_is_withheld_while_validation_fails(spark, odd):
