@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions import (
     delivered,
+    demand_window,
     exact_mean,
     midnight,
     pct,
@@ -404,3 +405,56 @@ s AS (SELECT market_id, count(*) AS promoted_pairs, count(expected) AS matched_p
       FROM w LEFT JOIN o USING (m, market_id, before, n) WHERE promoted > 0 GROUP BY market_id)
 SELECT *, CASE WHEN incremental_orders > 0 THEN promotion_cost::DOUBLE / incremental_orders END AS cost_per_incremental_order FROM s
 """
+
+
+def promotion_return_by_type(
+    orders: DataFrame, restaurants: DataFrame, promotions: DataFrame, redemptions: DataFrame, financials: DataFrame
+) -> DataFrame:
+    """Promotion types ranked by the margin of their orders over organic orders of the same
+    market, restaurant price band and demand window.
+
+    Orders are summed per restaurant before they meet its price band, and each stratum's
+    organic mean is one row before promoted orders meet it.
+    """
+    used = redemptions.join(promotions.select("promotion_id", "promotion_type"), "promotion_id").select("order_id", "promotion_type")
+    summed = (
+        orders.select("order_id", "market_id", "restaurant_id", demand_window().alias("window"))
+        .join(financials.select("order_id", "contribution_margin"), "order_id")
+        .join(used, "order_id", "left")
+        .groupBy("market_id", "restaurant_id", "window", "promotion_type")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("contribution_margin").alias("margin"))
+    )
+    known = restaurants.select("restaurant_id", "price_band", F.lit(True).alias("known"))
+    rows = summed.join(known, "restaurant_id", "left").groupBy("market_id", "price_band", "known", "window", "promotion_type").agg(
+        F.sum("n").alias("n"), F.sum("margin").alias("margin")
+    )
+    stratum = ["market_id", "price_band", "window"]
+    organic = rows.where("promotion_type IS NULL AND known").select(*stratum, (F.col("margin").cast("double") / F.col("n")).alias("organic"))
+    matched = F.col("organic").isNotNull()
+    mean = lambda c: F.try_divide(F.sum(F.when(matched, c)), F.sum(F.when(matched, F.col("n"))))
+    found = rows.where("promotion_type IS NOT NULL").join(organic, stratum, "left").groupBy("promotion_type").agg(
+        F.sum("n").alias("promoted_orders"),
+        F.coalesce(F.sum(F.when(matched, F.col("n"))), F.lit(0)).alias("matched_orders"),
+        mean(F.col("margin").cast("double")).alias("promoted_margin"),
+        mean(F.col("n") * F.col("organic")).alias("organic_margin"),
+    )
+    gap = F.col("promoted_margin") - F.col("organic_margin")
+    # A window over one row for each promotion type.
+    rank = F.row_number().over(Window.orderBy(F.col("margin_gap").desc_nulls_last(), "promotion_type"))
+    return found.withColumn("margin_gap", gap).withColumn("return_rank", F.when(gap.isNotNull(), rank))
+
+
+PROMOTION_RETURN_BY_TYPE_SQL = f"""
+WITH {_RED}, {derive.FINANCIALS},
+o AS (SELECT cur.market_id, r.restaurant_id AS known, price_band, contribution_margin AS m, promotion_type AS t,
+             CASE WHEN hour(order_timestamp) BETWEEN 11 AND 14 OR hour(order_timestamp) BETWEEN 18 AND 21 THEN 'PEAK' ELSE 'NON_PEAK' END AS w
+      FROM cur JOIN fin USING (order_id) LEFT JOIN restaurants r USING (restaurant_id) LEFT JOIN red USING (order_id)
+      LEFT JOIN promotions USING (promotion_id)),
+s AS (SELECT market_id, price_band, w, avg(m) AS organic FROM o WHERE t IS NULL AND known IS NOT NULL GROUP BY ALL),
+g AS (SELECT t AS promotion_type, count(*) AS promoted_orders, count(organic) AS matched_orders,
+             avg(m) FILTER (WHERE organic IS NOT NULL) AS promoted_margin, avg(organic) AS organic_margin
+      FROM o LEFT JOIN s USING (market_id, price_band, w) WHERE t IS NOT NULL GROUP BY t)
+SELECT *, promoted_margin - organic_margin AS margin_gap,
+       CASE WHEN organic_margin IS NOT NULL THEN row_number() OVER (ORDER BY promoted_margin - organic_margin DESC NULLS LAST, promotion_type) END::INT AS return_rank
+FROM g
+"""

@@ -205,3 +205,8 @@ def city_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_cost_by_distance(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return lifecycle.delivery_cost_by_distance(m.current_orders, m.delivery_events, m.financials)
+
+
+def promotion_return_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return promo.promotion_return_by_type(m.current_orders, m.restaurants, m.promotions, m.redemptions, m.financials)

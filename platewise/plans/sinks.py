@@ -11,9 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.contracts import TABLE_NAMES
-from platewise.operators import lifecycle
+from platewise.operators import lifecycle, preparation
 from platewise.quality import audit
 from platewise.session import checkpoint_folder
 from platewise.sources import Marketplace
@@ -110,3 +111,15 @@ def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'month_end')}/closed"
     lifecycle.closed_margins(*tables).write.partitionBy("month").parquet(path)
     return lifecycle.month_end_close(spark.read.parquet(path), *tables)
+
+
+def predict_prep_minutes(spark: SparkSession, folder: str, cutoff: str = preparation.DEFAULT_CUTOFF) -> DataFrame:
+    """Train and store the preparation model, then predict every order placed since the cutoff."""
+    m = Marketplace(spark, folder)
+    path = run_folder(spark, "preparation")
+    preparation.train_prep_model(m.food_orders, m.delivery_events, path, cutoff)
+    placed = m.current_orders.where(F.col("order_timestamp") >= F.lit(cutoff).cast("timestamp_ntz"))
+    found = preparation.predict_prep_minutes(spark, placed, path)
+    return found.join(preparation.prep_minutes(m.delivery_events), "order_id", "left").select(
+        "order_id", "restaurant_id", "predicted_minutes", "actual_minutes"
+    )

@@ -134,6 +134,7 @@ CASES = [
     (pq.check_user_dates, checks.CHECK_USER_DATES_SQL),
     (ps.exchange_csv_tables, exchange.EXCHANGE_TABLES_SQL),
     (pc.diner_churn, lifecycle.DINER_CHURN_SQL),
+    (po.promotion_return_by_type, promotions.PROMOTION_RETURN_BY_TYPE_SQL),
     (pc.late_streak_retention, lifecycle.LATE_STREAK_RETENTION_SQL),
     (po.promotion_payback, lifecycle.PROMOTION_PAYBACK_SQL),
     (po.city_bottlenecks, lifecycle.CITY_BOTTLENECKS_SQL),

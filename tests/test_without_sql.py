@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from platewise.contracts import DELIVERED_LIFECYCLE
 from platewise.plans import operations as po
@@ -193,3 +194,34 @@ def brute_force_month_end(folder):
 
 def test_month_end_close_equals_the_tables_of_each_close(spark, odd):
     assert {tuple(r) for r in ps.month_end_close(spark, odd).collect()} == set(brute_force_month_end(odd))
+
+
+def test_preparation_times_are_predicted_from_the_past(spark, odd, tmp_path):
+    folder = odd.removesuffix("odd") + "sf0.1"
+    rows = ps.predict_prep_minutes(spark, folder).toPandas()
+    assert rows.order_id.is_unique and (rows.predicted_minutes >= 0).all()
+    known = rows.dropna()
+    guess = _fetch(folder, f"""WITH cur AS ({CURRENT_ORDERS_SQL}), e AS (
+        SELECT order_id, min(event_timestamp) FILTER (WHERE event_type = 'RESTAURANT_ACCEPTED') AS a,
+               min(event_timestamp) FILTER (WHERE event_type = 'ORDER_PICKED_UP') AS p FROM delivery_events GROUP BY order_id)
+        SELECT avg(date_diff('minute', a, p)) FROM cur JOIN e USING (order_id) WHERE order_timestamp < '2025-10-01'""")[0][0]
+    error = (known.actual_minutes - known.predicted_minutes).abs().mean()
+    assert error <= 0.95 * (known.actual_minutes - guess).abs().mean()
+
+
+def test_predictions_rest_on_nothing_later(spark, odd, tmp_path):
+    """The same predictions follow when all that was recorded after the cutoff is another story."""
+    from platewise.operators import preparation
+    from platewise.sources.tables import Marketplace
+
+    m = Marketplace(spark, odd)
+    cutoff = F.lit(preparation.DEFAULT_CUTOFF).cast("timestamp_ntz")
+    other = m.delivery_events.withColumn("event_type", F.when(F.col("received_at") < cutoff, F.col("event_type")).otherwise("ORDER_PLACED"))
+    placed = m.current_orders.where(F.col("order_timestamp") >= cutoff).select(
+        "order_id", "restaurant_id", "order_timestamp", "promised_delivery_timestamp")
+    found = []
+    for i, events in enumerate((m.delivery_events, other)):
+        preparation.train_prep_model(m.food_orders, events, str(tmp_path / str(i)))
+        predicted = preparation.predict_prep_minutes(spark, placed, str(tmp_path / str(i)))
+        found.append({r.order_id: r.predicted_minutes for r in predicted.collect()})
+    assert found[0] == pytest.approx(found[1]) and found[0]
