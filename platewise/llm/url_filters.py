@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import _parse_datatype_string
 
 from platewise.llm.rows import pages
 
-#: Rule lists up to this length are broadcast; longer ones are joined by a shuffle.
-BROADCAST_RULES = 50_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -35,9 +35,22 @@ def site_rule(site: str, verdict: str) -> Rule:
     return Rule(site, verdict, pattern, tuple(words), True)
 
 
-def word_rule(word: str) -> Rule:
-    """Block urls that have this word in their host or path."""
-    return Rule(word, "block", f"(?i)(^|[^a-z0-9]){word}([^a-z0-9]|$)", (word,))
+def pattern_rule(pattern: str, verdict: str = "block") -> Rule:
+    """A rule as filter lists write them, for a host and path in any case.
+
+    ``*`` stands for any characters, ``^`` for one that is no letter or digit, or either end.
+    ``||`` in front begins at the host or below one of its dots, ``|`` in front or behind holds
+    at that end. Words that the pattern leaves open at a side may go on in a url and do not
+    count as words of the rule.
+    """
+    front = re.match(r"\|{0,2}", pattern)[0]
+    body = pattern[len(front) :].removesuffix("|")
+    end = pattern[len(front) + len(body) :]
+    parts = {"*": ".*", "^": "([^a-z0-9]|^|$)"}
+    regex = {"||": r"^([^/]*\.)?", "|": "^", "": ""}[front] + "".join(parts.get(c) or re.escape(c) for c in body)
+    edged = (front and "^" or "*") + body.lower() + (end and "^" or "*")
+    words = re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", edged)
+    return Rule(pattern, verdict, f"(?is){regex}" + ("$" if end else ""), tuple(words))
 
 
 #: What a general crawl leaves out or lets in by site.
@@ -49,7 +62,7 @@ SITES = [
 ]
 #: Words of gambling, adult and spam sites.
 WORDS = [
-    word_rule(w)
+    pattern_rule(f"^{w}^")
     for w in ("adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "nude", "poker",
               "porn", "replica", "sex", "slots", "torrent", "viagra", "warez", "xxx")
 ]
@@ -86,22 +99,24 @@ def judge_urls(df: DataFrame, rules: list[Rule], key: str = "page_id", url: str
         "at", F.coalesce(F.nullif(F.concat("host", "path"), F.lit("")), own)
     )
     fields = "name string, verdict string, pattern string, words array<string>, site boolean"
-    listed = spark.createDataFrame([(r.name, r.verdict, r.pattern, list(r.words), r.site) for r in rules], fields)
-    small = F.broadcast if len(rules) <= BROADCAST_RULES else (lambda x: x)
+    columns = zip(*((r.name, r.verdict, r.pattern, list(r.words), r.site) for r in rules)) if rules else [()] * 5
+    kinds = to_arrow_schema(_parse_datatype_string(fields))
+    # Of a local table Spark knows the size, and so how best to join it.
+    listed = spark.createDataFrame(pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.types)], kinds.names))
 
     split = F.array_distinct(F.split(F.lower("at"), "[^a-z0-9]+"))
     found = rows.select("at").distinct().select("at", F.explode(split).alias("word"))
     wanted = listed.select("name", F.explode("words").alias("word"))
-    seen = found.join(small(wanted.select("word").distinct()), "word").groupBy("word").count()
+    seen = found.join(wanted.select("word").distinct(), "word").groupBy("word").count()
     rarest = (
         wanted.join(seen, "word", "left")
         .groupBy("name")
         .agg(F.min_by("word", F.struct(F.coalesce("count", F.lit(0)), "word")).alias("word"))
     )
-    index = listed.drop("words").join(small(rarest), "name")
+    index = listed.drop("words").join(rarest, "name")
     precedence = F.struct(~F.col("site"), -F.length("name"), "name")
     best = (
-        found.join(small(index), "word")
+        found.join(index, "word")
         .where(F.regexp_like("at", F.col("pattern")))
         .groupBy("at")
         .agg(F.min_by(F.struct("name", "verdict", "site"), precedence).alias("best"))

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import time
 from collections import Counter, defaultdict
 
@@ -119,6 +120,43 @@ def test_urls_are_judged_by_their_longest_rule(spark):
     assert rows(found, "page_id", "host", "path", "rule", "verdict") == want
 
 
+@pytest.mark.parametrize("pattern, fits, misses, words", [
+    ("/ads/*", ["a.com/ads/x", "a.com/x/ads/"], ["a.com/ads", "a.com/loads/"], ("ads",)),
+    ("||shop.com^", ["shop.com/x", "eu.Shop.com"], ["myshop.com/", "a.com/shop.com"], ("shop", "com")),
+    ("|www.*/track|", ["www.a.b/track"], ["www.a.b/track/", "x.www.a/track"], ("www", "track")),
+    ("banner*.gif", ["a.com/banner12.gif"], ["a.com/ban.gif"], ()),
+    ("^bet^", ["bet.com", "a.com/bet", "a.com/x-BET-y"], ["a.com/better"], ("bet",)),
+])
+def test_pattern_rules_and_their_words(pattern, fits, misses, words):
+    rule = url_filters.pattern_rule(pattern)
+    assert rule.words == words
+    assert all(re.search(rule.pattern, u) for u in fits) and not any(re.search(rule.pattern, u) for u in misses)
+
+
+def test_urls_fetch_the_rules_that_fit_by_brute_force(spark):
+    pick = random.Random(9)
+    part = lambda: pick.choice(["ads", "bet", "shop", "news", "a1", "x"])
+    urls = ["http://" + ".".join(part() for _ in range(2)) + "/" + pick.choice("/-.").join(part() for _ in range(3)) for _ in range(150)]
+    patterns = {f"{pick.choice(['', '|', '||', '*'])}{part()}{pick.choice('/.^*')}{part()}{pick.choice(['', '^', '/', '|'])}" for _ in range(60)}
+    rules = [r for r in map(url_filters.pattern_rule, sorted(patterns)) if r.words]
+    best = lambda u: min((r.name for r in rules if re.search(r.pattern, u.removeprefix("http://"))), key=lambda n: (-len(n), n), default=None)
+    df = spark.createDataFrame([*enumerate(urls), (0, urls[0])], "page_id long, url string")
+    want = Counter((i, best(u), "block" if best(u) else "allow") for i, u in [*enumerate(urls), (0, urls[0])])
+    assert len(rules) > 20 and rows(url_filters.judge_urls(df, rules), "page_id", "pattern", "verdict") == want
+    assert url_filters.judge_urls(df.limit(0), rules).count() == 0 and url_filters.judge_urls(df, []).count() == len(urls) + 1
+
+
+def test_empty_tables_and_digests(spark, odd_texts, empty, library):
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    ids = {t: library.encode(t or "").ids for _, t in ODD_TEXTS}
+    want = Counter((k, len(ids[t]), sha(np.array(ids[t], "<u4").tobytes()), sha((t or "").encode())) for k, t in ODD_TEXTS)
+    assert rows(bpe.token_digests(odd_texts), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == want
+    assert bpe.token_digests(empty).count() == 0
+    assert near_duplicates.near_duplicates(empty).count() == 0
+    found = near_duplicates.near_duplicates(odd_texts)
+    assert found.count() == len(ODD_TEXTS) and found.where("doc_id = 8").agg(F.min("class_size")).first()[0] == 3
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""),
     ("<nav><a>Home</a></nav><article><h1>On tea</h1><p>Tea &amp; milk.<p>Hot</article><footer>Imprint</footer>", "On tea Tea & milk. Hot"),
