@@ -96,17 +96,18 @@ def accepted_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
     )
 
 
-def ingest_report(spark: SparkSession, out: str) -> DataFrame:
-    """Per table: rows read, accepted and quarantined, read back from the written output."""
+def ingest_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Per table: the rows of its export in ``folder``, and those accepted and quarantined as read
+    back from ``out``. A row that was lost on the way shows as a difference."""
     frames = []
     for t in TABLE_NAMES:
         written = spark.read.schema(_ingested_schema(t)).parquet(f"{out.rstrip('/')}/{t}")
+        source = spark.read.parquet(table_path(folder, t)).agg(F.count(F.lit(1)))
         frames.append(
             written.agg(
-                F.count(F.lit(1)).alias("rows_read"),
                 F.count_if(F.col("ingest_status") == "accepted").alias("rows_accepted"),
                 F.count_if(F.col("ingest_status") == "quarantined").alias("rows_quarantined"),
-            ).select(F.lit(t).alias("table_name"), "rows_read", "rows_accepted", "rows_quarantined")
+            ).select(F.lit(t).alias("table_name"), source.scalar().alias("rows_read"), "rows_accepted", "rows_quarantined")
         )
     report = frames[0]
     for f in frames[1:]:
@@ -117,7 +118,7 @@ def ingest_report(spark: SparkSession, out: str) -> DataFrame:
 def ingest_raw_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Ingest all twelve exports from ``folder`` into ``out`` and return the counts."""
     run_writes([lambda t=t: ingest_table(spark, folder, t, out) for t in TABLE_NAMES])
-    return ingest_report(spark, out)
+    return ingest_report(spark, folder, out)
 
 
 def publish_tables(

@@ -175,6 +175,7 @@ def test_approximate_thresholds_keep_segments_whole(spark, sf001):
     metrics = restaurant_order_metrics(m.restaurants, m.current_orders)
     exact = restaurants.restaurant_thresholds(metrics, None, p90=("orders", 0.9), median=("orders", 0.5))
     approx = restaurants.restaurant_thresholds(metrics, 10000, p90=("orders", 0.9), median=("orders", 0.5))
+    exact, approx = (spark.range(1).select(*(c.alias(name) for name, c in t.items())).first() for t in (exact, approx))
     counts = sorted(r.orders for r in metrics.select("orders").collect())
     # a sketch returns an observed value next to the interpolated one
     for name in ("p90", "median"):
