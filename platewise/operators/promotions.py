@@ -429,7 +429,8 @@ def promotion_return_by_type(
         F.sum("n").alias("n"), F.sum("margin").alias("margin")
     )
     stratum = ["market_id", "price_band", "window"]
-    organic = rows.where("promotion_type IS NULL AND known").select(*stratum, (F.col("margin").cast("double") / F.col("n")).alias("organic"))
+    organic_mean = (F.col("margin").cast("double") / F.col("n")).alias("organic")
+    organic = rows.where("promotion_type IS NULL AND known").select(*stratum, organic_mean)
     matched = F.col("organic").isNotNull()
     mean = lambda c: F.try_divide(F.sum(F.when(matched, c)), F.sum(F.when(matched, F.col("n"))))
     found = rows.where("promotion_type IS NOT NULL").join(organic, stratum, "left").groupBy("promotion_type").agg(

@@ -640,7 +640,9 @@ DQ_MISSING_FINANCIALS_SQL = _derived_sql(
 SIGNUP_PERIOD = ("2022-01-01", "2025-12-31")
 
 
-def check_user_dates(diners: DataFrame, cities: DataFrame, first_day: str = SIGNUP_PERIOD[0], last_day: str = SIGNUP_PERIOD[1]) -> DataFrame:
+def check_user_dates(
+    diners: DataFrame, cities: DataFrame, first_day: str = SIGNUP_PERIOD[0], last_day: str = SIGNUP_PERIOD[1]
+) -> DataFrame:
     """How many diners break each rule on signup, ride-service and membership dates.
 
     ``first_day`` and ``last_day`` bound the signup period; midnight after the last day still
