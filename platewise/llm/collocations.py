@@ -148,13 +148,21 @@ def _read(df: DataFrame, frequent: DataFrame, lengths: range, bits: int) -> Data
 
 
 def frequent_phrases(
-    df: DataFrame, least: int = 10, words: int = 3, bits: int = 64, table_bits: int = 1 << 27, key: str = "doc_id", text: str = "text", lang: str = "lang"
+    df: DataFrame,
+    least: int = 10,
+    words: int = 3,
+    bits: int = 64,
+    table_bits: int = 1 << 27,
+    key: str = "doc_id",
+    text: str = "text",
+    lang: str = "lang",
 ) -> DataFrame:
     """All phrases of up to ``words`` words with ``least`` occurrences or more, per language:
     lang, phrase, words, n. The empty phrase occurs once for each word of its language.
 
     Phrases of three words or more are counted only if their parts may be frequent, by a table
     of ``table_bits`` bits (a power of two); a table that is too small costs time, not results.
+    Fingerprints have ``bits`` bits; phrases that share one are told apart by a second hash.
     """
     at, name = F.xxhash64(key, text).alias("at"), F.coalesce(lang, F.lit("und")).alias("lang")
     docs = df.select(at, name, F.col(text).alias("text"))
