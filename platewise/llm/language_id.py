@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from platewise.llm.rows import documents, map_rows
 from platewise.llm.scratch import stored
 
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 #: Languages that share one set of tables.
 TOGETHER = 8
 
@@ -106,7 +106,7 @@ def train(
     df: DataFrame,
     texts_per_language: int = 600,
     depth: int = 4,
-    table_mb: int = 64,
+    table_mb: int = 24,
     key: str = "doc_id",
     text: str = "text",
     lang: str = "lang",

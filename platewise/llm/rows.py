@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +12,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+#: Caches that workers fill, and the work that they were last filled for.
+_caches: list[Callable] = []
+_work: list[str] = []
+
+
+def kept_by_worker(make: Callable) -> Callable:
+    """Cache what ``make`` returns in each worker, until the worker turns to other work."""
+    cached = lru_cache(maxsize=1)(make)
+    _caches.append(cached)
+    return cached
+
+
+def begin(work: str) -> None:
+    """Free what this worker has kept for other work, before a task starts."""
+    if _work != [work]:
+        _work[:] = [work]
+        for cached in _caches:
+            cached.cache_clear()
+
+
 def map_rows(
     df: DataFrame, keys: list[str | Column], value: str | Column, make: Callable, schema: str
 ) -> DataFrame:
@@ -30,6 +51,7 @@ def map_rows(
     out = StructType(rows.schema.fields[:kept] + fields.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin(f"{make.__module__}.{make.__qualname__}")
         of = make()
         for batch in batches:
             values = pc.struct_field(batch.column(keys.index(key)), inner) if inside else batch.column(kept)

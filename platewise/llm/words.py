@@ -10,11 +10,12 @@ import json
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
 from struct import pack
 
 from tokenizers import Tokenizer
 
+from platewise.llm.rows import kept_by_worker
+
 #: A space before a character that no Unicode version calls white space.
 _BREAK = re.compile(" (?=[!-~¡-ᙿ⺀-⿯぀-﷿])")
 _TAIL = ".,;:!?#*$%&|<>"
@@ -129,7 +130,7 @@ def packed(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def id_encoder(file: str) -> TextEncoder:
     """Encodes to packed ids. One for each worker and tokenizer, so tasks share its words."""
     t = Tokenizer.from_str(file)
