@@ -1,15 +1,15 @@
 """Live totals over orders that still change.
 
 An order counts in one total at a time. When a later version or a late event moves it, what it
-had added before is taken back. The stream's state holds the latest facts about each order;
-each batch stores how much it changed each total, and reading adds the changes up.
+had added before is taken back. Every batch appends what its rows tell about orders to a plain
+Parquet log, looks up there what was known about these orders before, and stores how much that
+changes each total; reading adds the changes up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +18,6 @@ from platewise.functions import status
 from platewise.operators import sqltext as q
 from platewise.streaming.events import table_stream
 
-#: Stands for a fact that has not arrived.
-UNKNOWN = -(2**63)
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -27,51 +25,49 @@ def _micros(time: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(time))
 
 
-def changes(rows: DataFrame, key: str, facts: list[tuple[list[str], list[str]]]) -> DataFrame:
-    """What each batch of a stream changes in the latest facts about each key.
+def changes(log: DataFrame, key: str, number: int) -> DataFrame:
+    """What the batch ``number`` changes in the latest facts about each key.
 
-    A fact has columns that rank it and columns that hold its values, all of type bigint; of
-    facts of one kind the greatest rank counts. Null ranks mean that a row does not tell that
-    fact. Returned are the values of all facts, with ``change`` -1 for what was known about a
-    key before and 1 for what is known now.
+    Besides ``key`` and ``batch``, each column of the log is one kind of fact: a struct that
+    begins with what ranks it, or null where a row does not tell it. The greatest counts.
+    Returned are the facts with ``change`` -1 for what was known about a key before (all null
+    for a new key) and 1 for what is known now. Of earlier batches only rows about the keys of
+    this one are sorted.
     """
-    columns = [c for ranks, values in facts for c in (*ranks, *values)]
-    kinds, at = [], 0
-    for ranks, values in facts:
-        kinds.append((at, at + len(ranks), at + len(ranks) + len(values)))
-        at += len(ranks) + len(values)
-
-    def update(_, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        before = tuple(state.get) if state.exists else None
-        now = list(before or [UNKNOWN] * len(columns))
-        for batch in batches:
-            for row in batch[columns].to_numpy().tolist():
-                for start, ranked, end in kinds:
-                    if row[start:ranked] > now[start:ranked]:
-                        now[start:end] = row[start:end]
-        if tuple(now) != before:
-            state.update(tuple(now))
-            found = [(1, *now)] if before is None else [(-1, *before), (1, *now)]
-            yield pd.DataFrame(found, columns=["change", *columns])
-
-    known = rows.select(key, *(F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in columns))
-    schema = ", ".join(f"{c} BIGINT" for c in columns)
-    return known.groupBy(key).applyInPandasWithState(update, f"change BIGINT, {schema}", schema, "append", "NoTimeout")
-
-
-def store_totals(found: DataFrame, total: Callable[[DataFrame], DataFrame], path: str, every: str | None) -> StreamingQuery:
-    """Store how much each batch of changes adds to each total, under ``path``.
+    facts = [c for c in log.columns if c not in (key, "batch")]
+    new, old = log.where(F.col("batch") == number), F.col("batch") < number
+    touched = new.select(F.col(key).alias("touched"))
+    earlier = log.where(old).join(touched, F.col(key).eqNullSafe(F.col("touched")), "left_semi")
+    latest = new.union(earlier).groupBy(key).agg(
+        F.struct(*(F.max(F.when(old, F.col(c))).alias(c) for c in facts)).alias("before"),
+        F.struct(*(F.max(c).alias(c) for c in facts)).alias("now"),
+    )
+    sides = [
+        F.struct(F.lit(change).alias("change"), *(F.col(f"{side}.{c}").alias(c) for c in facts))
+        for change, side in ((-1, "before"), (1, "now"))
+    ]
+    return latest.where(~F.col("before").eqNullSafe(F.col("now"))).select(F.inline(F.array(*sides)))
+
+
+def store_totals(rows: DataFrame, key: str, total: Callable[[DataFrame], DataFrame], path: str,
+                 every: str | None) -> StreamingQuery:
+    """Store how much each batch of a stream of facts adds to each total, under ``path``.
 
     Without ``every`` the query ends once all that has arrived is counted; with it, such as
-    ``1 minute``, it goes on. A batch that is repeated after a stop stores the same rows under
-    the same number once more, which :func:`read_totals` passes over.
+    ``1 minute``, it goes on. A batch that is repeated after a stop is compared with the batches
+    before it only, and stores the same rows under the same number once more, which
+    :func:`read_totals` passes over.
     """
+    spark, facts = rows.sparkSession, f"{path}/facts"
 
     def store(batch: DataFrame, number: int) -> None:
-        total(batch).withColumn("batch", F.lit(number).cast("bigint")).write.mode("append").parquet(f"{path}/totals")
+        numbered = batch.withColumn("batch", F.lit(number).cast("bigint"))
+        numbered.write.mode("append").parquet(facts)
+        found = changes(spark.read.schema(numbered.schema).parquet(facts), key, number)
+        total(found).withColumn("batch", F.lit(number).cast("bigint")).write.mode("append").parquet(f"{path}/totals")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = found.writeStream.foreachBatch(store).option("checkpointLocation", f"{path}/checkpoint").trigger(**trigger).start()
+    query = rows.writeStream.foreachBatch(store).option("checkpointLocation", f"{path}/checkpoint").trigger(**trigger).start()
     if not every:
         query.awaitTermination()
     return query
@@ -86,37 +82,29 @@ def read_totals(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 def _daily_totals(found: DataFrame) -> DataFrame:
     counted = lambda kind: F.sum(F.when(F.col("outcome") == kind, F.col("change")).otherwise(0))
-    return found.groupBy("market_id", "day").agg(
+    return found.where("version is not null").select("change", "version.*").groupBy("market_id", "order_date").agg(
         F.sum("change").alias("orders"),
-        counted(1).alias("delivered_orders"),
-        counted(2).alias("cancelled_orders"),
-        F.sum(F.col("change") * F.col("cents")).alias("cents"),
+        counted("DELIVERED").alias("delivered_orders"),
+        counted("CANCELLED").alias("cancelled_orders"),
+        F.sum(F.col("change") * F.col("total_paid")).alias("total_paid"),
     )
 
 
 def keep_daily_sales(spark: SparkSession, folder: str, path: str, files_per_batch: int | None = None,
                      every: str | None = None) -> StreamingQuery:
     """Count the order feed in ``folder`` into daily sales per market, kept under ``path``."""
-    outcome = F.when(status() == "DELIVERED", 1).when(status() == "CANCELLED", 2).otherwise(0)
-    versions = table_stream(spark, folder, "food_orders", files_per_batch).select(
-        "order_id",
-        _micros("updated_at").alias("version"),
-        F.col("market_id").cast("bigint").alias("market_id"),
-        F.unix_date(F.to_date("order_timestamp")).cast("bigint").alias("day"),
-        outcome.cast("bigint").alias("outcome"),
-        (F.col("total_paid") * 100).cast("bigint").alias("cents"),
+    version = F.struct(
+        "updated_at", "market_id", F.to_date("order_timestamp").alias("order_date"), status().alias("outcome"), "total_paid"
     )
-    facts = [(["version"], ["market_id", "day", "outcome", "cents"])]
-    return store_totals(changes(versions, "order_id", facts), _daily_totals, path, every)
+    versions = table_stream(spark, folder, "food_orders", files_per_batch).select("order_id", version.alias("version"))
+    return store_totals(versions, "order_id", _daily_totals, path, every)
 
 
 def daily_sales(spark: SparkSession, path: str) -> DataFrame:
     """Orders, their outcomes and the amount paid per market and day, as counted so far."""
-    return read_totals(spark, path, ["market_id", "day"]).select(
-        F.col("market_id").cast("int").alias("market_id"),
-        F.date_from_unix_date(F.col("day").cast("int")).alias("order_date"),
-        "orders", "delivered_orders", "cancelled_orders",
-        (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("total_paid"),
+    return read_totals(spark, path, ["market_id", "order_date"]).select(
+        "market_id", "order_date", "orders", "delivered_orders", "cancelled_orders",
+        F.col("total_paid").cast("decimal(18,2)").alias("total_paid"),
     )
 
 
@@ -124,7 +112,8 @@ WINDOW_MINUTES = 15
 
 
 def _late_totals(found: DataFrame) -> DataFrame:
-    both = found.where((F.col("city_id") != UNKNOWN) & (F.col("delivered") != UNKNOWN))
+    both = found.select("change", "version.city_id", "version.promised", "delivery.delivered")
+    both = both.where("city_id is not null and delivered is not null")
     window = F.floor(F.col("promised") / (WINDOW_MINUTES * 60_000_000)).alias("window")
     late = F.when(F.col("delivered") > F.col("promised"), F.col("change")).otherwise(0)
     return both.groupBy("city_id", window).agg(F.sum("change").alias("delivered_orders"), F.sum(late).alias("late_orders"))
@@ -137,31 +126,22 @@ def keep_late_orders(spark: SparkSession, folder: str, path: str, files_per_batc
     An order is delivered when its delivery event received first says so. Both streams may
     bring news of an order in any order.
     """
-    nothing = F.lit(None).cast("bigint")
-    versions = table_stream(spark, folder, "food_orders", files_per_batch).select(
-        "order_id",
-        _micros("updated_at").alias("version"),
-        F.col("city_id").cast("bigint").alias("city_id"),
-        _micros("promised_delivery_timestamp").alias("promised"),
-        *(nothing.alias(c) for c in ("received", "event", "delivered")),
+    version = F.struct("updated_at", "city_id", _micros("promised_delivery_timestamp").alias("promised"))
+    versions = table_stream(spark, folder, "food_orders", files_per_batch).select("order_id", version.alias("version"))
+    delivery = F.struct(
+        (-_micros("received_at")).alias("received"), (-F.col("event_id")).alias("event"), _micros("event_timestamp").alias("delivered")
     )
     events = table_stream(spark, folder, "delivery_events", files_per_batch)
-    deliveries = events.where(F.col("event_type") == "ORDER_DELIVERED").select(
-        "order_id",
-        *(nothing.alias(c) for c in ("version", "city_id", "promised")),
-        (-_micros("received_at")).alias("received"),
-        (-F.col("event_id")).alias("event"),
-        _micros("event_timestamp").alias("delivered"),
-    )
-    facts = [(["version"], ["city_id", "promised"]), (["received", "event"], ["delivered"])]
-    return store_totals(changes(versions.unionByName(deliveries), "order_id", facts), _late_totals, path, every)
+    deliveries = events.where(F.col("event_type") == "ORDER_DELIVERED").select("order_id", delivery.alias("delivery"))
+    both = versions.unionByName(deliveries, allowMissingColumns=True)
+    return store_totals(both, "order_id", _late_totals, path, every)
 
 
 def late_orders(spark: SparkSession, path: str) -> DataFrame:
     """Delivered and late orders per city and 15-minute window of promised time, as counted so far."""
     start = F.timestamp_add("MINUTE", (F.col("window") * WINDOW_MINUTES).cast("int"), F.expr(_EPOCH))
     return read_totals(spark, path, ["city_id", "window"]).select(
-        F.col("city_id").cast("int").alias("city_id"), start.alias("window_start"), "delivered_orders", "late_orders"
+        "city_id", start.alias("window_start"), "delivered_orders", "late_orders"
     )
 
 

@@ -257,3 +257,13 @@ def test_late_orders_follow_both_feeds(spark, tmp_path):
     _land(spark, folder, "food_orders", [dict(order_id=2, city_id=7, promised_delivery_timestamp=minutes(15))], 2)
     _land(spark, folder, "delivery_events", [delivery(1, 3, 20, 45), delivery(3, 4, 20, 45)], 2)
     assert windows() == {(1, minutes(15), 1, 0), (7, minutes(15), 1, 0)}
+
+
+def test_live_totals_are_found_without_a_call_per_order(spark, tmp_path):
+    """Spark's own joins and aggregates compare versions, so a large feed costs no Python time."""
+    facts = "order_id BIGINT, version STRUCT<updated_at: INT, total: INT>, batch BIGINT"
+    log = spark.createDataFrame([(1, (1, 10), 0), (2, (1, 5), 0), (None, (1, 7), 0), (1, (2, 30), 1), (2, (0, 9), 1), (None, (3, 8), 1)], facts)
+    log.write.parquet(str(tmp_path / "log"))
+    found = live.changes(spark.read.parquet(str(tmp_path / "log")), "order_id", 1)
+    assert sorted((r.change, *r.version) for r in found.collect()) == [(-1, 1, 7), (-1, 1, 10), (1, 2, 30), (1, 3, 8)]
+    assert "Python" not in _plan(found) and "Pandas" not in _plan(found)
