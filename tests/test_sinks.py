@@ -267,3 +267,11 @@ def test_live_totals_are_found_without_a_call_per_order(spark, tmp_path):
     found = live.changes(spark.read.parquet(str(tmp_path / "log")), "order_id", 1)
     assert sorted((r.change, *r.version) for r in found.collect()) == [(-1, 1, 7), (-1, 1, 10), (1, 2, 30), (1, 3, 8)]
     assert "Python" not in _plan(found) and "Pandas" not in _plan(found)
+
+
+def test_daily_sales_count_orders_with_missing_facts(spark, tmp_path):
+    folder, run = str(tmp_path / "feed"), str(tmp_path / "run")
+    _land(spark, folder, "food_orders", [dict(order_id=1, updated_at=None), dict(order_id=2, market_id=None, total_paid=None)], 1)
+    live.keep_daily_sales(spark, folder, run)
+    assert {tuple(r) for r in live.daily_sales(spark, run).collect()} == {
+        (1, T0.date(), 1, 1, 0, Decimal("23.00")), (None, T0.date(), 1, 1, 0, None)}
