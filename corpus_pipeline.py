@@ -52,8 +52,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into sequences of 1024 tokens. A null or empty text is its end mark alone."""
-    return packing.pack(packing.token_pieces(docs))
+    """Pack what is left into sequences of 1024 tokens. A null or empty text is its end mark alone.
+
+    Pieces are stored first. Else each task would have two Python workers, one to encode and one
+    to pack, and an executor would hold the words of the first while later stages use the second.
+    """
+    return packing.pack(stored(packing.token_pieces(docs), "pieces"))
 
 
 STAGES = [

@@ -60,6 +60,8 @@ def map_rows(
             yield pa.RecordBatch.from_arrays(
                 batch.columns[:kept] + [pa.array(c, k) for c, k in zip(columns, kinds)], names=out.names
             )
+        # A worker may wait long for its next task; Arrow would keep the memory of freed batches.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, out)
 

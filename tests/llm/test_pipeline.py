@@ -47,3 +47,12 @@ def test_stages_drop_what_they_are_for_and_keep_the_columns(spark, odd):
     tokens = sum(len(library.encode(r.text, add_special_tokens=False).ids) + 1 for r in kept["repeats"])
     assert sum(r.length for r in kept["packing"]) == tokens
     assert len(pieces) <= 1.05 * -(-tokens // 1024)
+
+
+def test_encoding_and_packing_do_not_share_a_task(spark, odd, monkeypatch):
+    """Two Python functions in one task take two workers, and twice the memory."""
+    monkeypatch.setattr(corpus_pipeline.packing, "pack", lambda items: items)
+    docs = corpus_pipeline.documents(spark, odd)
+    items = corpus_pipeline.packed(spark, docs, odd)
+    assert "MapInArrow" not in items._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id for r in items.collect()} == {r.doc_id for r in docs.collect()}
